@@ -1,0 +1,30 @@
+"""Small projection helpers used to build the staged and derived tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_except(df: DataFrame, drop: Sequence[str], derived: Mapping[str, Column]) -> DataFrame:
+    """Keeps every column but ``drop``, then appends ``derived`` (a replaced column moves to
+    the end). One projection."""
+    kept = [c for c in df.columns if c not in set(drop) and c not in derived]
+    return df.select(*kept, *[col.alias(name) for name, col in derived.items()])
+
+
+def select_extend(df: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+    """Keeps every column and appends computed ones."""
+    return df.withColumns(dict(derived))
+
+
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*columns)
+
+
+def scope_filter(df: DataFrame, where: str | Column) -> DataFrame:
+    """Rows for which a condition is true (NULL counts as false)."""
+    cond = F.expr(where) if isinstance(where, str) else where
+    return df.where(F.coalesce(cond, F.lit(False)))

@@ -169,3 +169,19 @@ def register_table_at(spark: SparkSession, name: str, path: str, schema_ddl: str
         f"CREATE TABLE {quote_name(name)} ({schema_ddl}) USING parquet "
         f"LOCATION {sql_string(path)}"
     )
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder (Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts: a table folder as it is, a single file as a
+    pattern that matches only that file."""
+    if is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path

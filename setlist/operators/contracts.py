@@ -50,16 +50,14 @@ def contract_from_table(contract: DataFrame, model: str) -> list[ContractColumn]
     rows = (
         contract.where(contract["model"] == model)
         .select("ordinal", "column_name", "data_type", "description")
-        .distinct()
         .limit(MAX_CONTRACT_COLUMNS + 1)
         .collect()
     )
     if len(rows) > MAX_CONTRACT_COLUMNS:
         raise ValueError("the contract table is too large to be configuration")
-    return sorted(
-        (ContractColumn(r.ordinal, r.column_name, r.data_type, r.description) for r in rows),
-        key=lambda c: (c.ordinal, c.column_name),
-    )
+    # Repeated rows are copies; dropping them here avoids a shuffle for a tiny table.
+    unique = dict.fromkeys(ContractColumn(*r) for r in rows)
+    return sorted(unique, key=lambda c: (c.ordinal, c.column_name))
 
 
 def contract_schema(columns: Sequence[ContractColumn]) -> T.StructType:

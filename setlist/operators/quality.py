@@ -57,18 +57,15 @@ class Rule:
 def rules_from_table(rules: DataFrame) -> list[Rule]:
     """Reads a rules table (check_id, column_name, rule, min_value, max_value, expression,
     scope, severity) into ``Rule`` values, ordered by check_id."""
-    rows = (
-        rules.select(
-            "check_id", "column_name", "rule", "min_value", "max_value", "expression", "scope",
-            "severity",
-        )
-        .distinct()
-        .limit(MAX_RULES + 1)
-        .collect()
+    fields = (
+        "check_id", "column_name", "rule", "min_value", "max_value", "expression", "scope",
+        "severity",
     )
+    rows = rules.select(*fields).limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"more than {MAX_RULES} rules; the rules table is not configuration")
-    out = [Rule(**r.asDict()) for r in rows]
+    # Repeated rows are copies; dropping them here avoids a shuffle for a tiny table.
+    out = [Rule(**dict(zip(fields, r))) for r in dict.fromkeys(tuple(r) for r in rows)]
     ids = [r.check_id for r in out]
     if len(set(ids)) != len(ids):
         raise ValueError("check_id repeats with different settings in the rules table")

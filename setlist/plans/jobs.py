@@ -43,11 +43,12 @@ from setlist.operators.quantiles import (
 from setlist.plans.derived import mau_growth, playlist_ratios
 from setlist.plans.gating import gated_ratio_build
 from setlist.plans.landing import (
+    collect_status,
     file_layout,
     ingest_landed_files,
     landed_header_drift,
-    landed_rows,
     landed_status,
+    parse_landing,
     landed_text_rows,
     read_if_exists,
 )
@@ -76,6 +77,11 @@ FAILURES_TABLE = "playlist_check_failures"
 CLEAN_TABLE = "playlist_clean"
 QUARANTINE_TABLE = "playlist_quarantine"
 
+REPORT_SCHEMA = (
+    "check_id bigint, column_name string, rule string, severity string, failures bigint, "
+    "status string"
+)
+
 SOURCE_DESCRIPTION = "Playlist usage snapshots: one row per playlist per loaded file."
 STAGED_DESCRIPTION = (
     "Staged playlists: usage counters with parsed title tokens and ranked genres and moods."
@@ -325,11 +331,12 @@ def landed_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured checks over the staged rows of the loadable arrived files only;
     nothing is written."""
     layout, columns = _layout(spark, tables_dir)
-    lines = read_table(spark, tables_dir, LANDED)
-    status = landed_status(lines, layout)
-    loadable = [r.file_name for r in status.where(F.col("status") == "loaded").collect()]
-    rows = landed_rows(lines, layout, columns, dt.datetime.now(dt.timezone.utc), loadable)
-    return check_report(stage_playlists(rows), _rules(spark, tables_dir))
+    landing = parse_landing(read_table(spark, tables_dir, LANDED), layout)
+    loadable = [f for f, s, _, _ in collect_status(landing.status()) if s == "loaded"]
+    rows = landing.rows(layout, columns, dt.datetime.now(dt.timezone.utc), loadable)
+    report = check_report(stage_playlists(rows), _rules(spark, tables_dir)).collect()
+    landing.release()
+    return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 # Gated builds

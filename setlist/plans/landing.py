@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -24,10 +25,12 @@ from setlist.sources.delimited import (
     bind_fields,
     file_status,
     header_drift,
+    headers,
     parse_lines,
+    status_from_bound,
     typed_rows,
 )
-from setlist.sources.tables import append_rows
+from setlist.sources.tables import append_rows, spread
 
 # The arrived-file report is collected to the driver; refuse batches beyond this size.
 MAX_FILES_PER_RUN = 1_000_000
@@ -43,7 +46,7 @@ def file_layout(source_contract: Sequence[ContractColumn]) -> FileLayout:
 
 def landed_status(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """file_name, status, reason, data_rows for every arrived file."""
-    return file_status(parse_lines(lines), layout)
+    return file_status(parse_lines(spread(lines)), layout)
 
 
 def landed_header_drift(lines: DataFrame, layout: FileLayout) -> DataFrame:
@@ -53,10 +56,23 @@ def landed_header_drift(lines: DataFrame, layout: FileLayout) -> DataFrame:
 def landed_text_rows(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Every data line of every file as named text fields: file_name, line_no and the file
     columns, quoting undone and missing-value spellings NULL, no conversion."""
-    bound = bind_fields(parse_lines(lines), layout)
+    bound = bind_fields(parse_lines(spread(lines)), layout)
     return bound.select("file_name", "line_no", *layout.columns)
 
 
+def source_rows(
+    bound: DataFrame, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime
+) -> DataFrame:
+    """Typed source rows from bound data lines, in source column order, with the file name
+    as load identifier and one load time for the run."""
+    typed = typed_rows(bound, layout)
+    meta = {
+        LOADED_AT: F.lit(loaded_at).cast("timestamp"),
+        LOAD_ID: F.col("file_name"),
+    }
+    return typed.select(*[(meta[c] if c in meta else F.col(c)).alias(c) for c in source_columns])
+
+
 def landed_rows(
     lines: DataFrame,
     layout: FileLayout,
@@ -64,16 +80,39 @@ def landed_rows(
     loaded_at: dt.datetime,
     files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Typed source rows of the given files (all files when None), in source column order,
-    with the file name as load identifier and one load time for the run."""
+    """Typed source rows of the given files (all files when None)."""
     if files is not None:
         lines = lines.where(F.col("file_name").isin(list(files)))
-    typed = typed_rows(bind_fields(parse_lines(lines), layout), layout)
-    meta = {
-        LOADED_AT: F.lit(loaded_at).cast("timestamp"),
-        LOAD_ID: F.col("file_name"),
-    }
-    return typed.select(*[(meta[c] if c in meta else F.col(c)).alias(c) for c in source_columns])
+    return source_rows(bind_fields(parse_lines(lines), layout), layout, source_columns, loaded_at)
+
+
+@dataclass
+class ParsedLanding:
+    """Arrived files parsed and bound once; the bound lines stay persisted while a job
+    derives the per-file status and the rows to load from them."""
+
+    head: DataFrame
+    bound: DataFrame
+
+    def status(self) -> DataFrame:
+        return status_from_bound(self.bound, self.head)
+
+    def rows(
+        self, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime,
+        files: Sequence[str],
+    ) -> DataFrame:
+        chosen = self.bound.where(F.col("file_name").isin(list(files)))
+        return source_rows(chosen, layout, source_columns, loaded_at)
+
+    def release(self) -> None:
+        self.bound.unpersist()
+
+
+def parse_landing(lines: DataFrame, layout: FileLayout) -> ParsedLanding:
+    parsed = parse_lines(spread(lines))
+    head = headers(parsed, layout)
+    bound = bind_fields(parsed, layout, head).persist(StorageLevel.MEMORY_AND_DISK)
+    return ParsedLanding(head, bound)
 
 
 def collect_status(status: DataFrame) -> list[tuple[str, str, str | None, int]]:
@@ -130,12 +169,16 @@ def ingest_landed_files(
     ``existing`` is the current source content used to skip files loaded before (default:
     what is already at ``target_path``). Rejected files add nothing and are reported."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    status = collect_status(landed_status(lines, layout))
-    loadable = [f for f, s, _, _ in status if s == "loaded"]
-    if existing is None:
-        existing = read_if_exists(spark, target_path)
-    skipped = already_loaded(existing, loadable)
-    todo = [f for f in loadable if f not in skipped]
-    if todo:
-        append_rows(landed_rows(lines, layout, source_columns, loaded_at, todo), target_path)
+    landing = parse_landing(lines, layout)
+    try:
+        status = collect_status(landing.status())
+        loadable = [f for f, s, _, _ in status if s == "loaded"]
+        if existing is None:
+            existing = read_if_exists(spark, target_path)
+        skipped = already_loaded(existing, loadable)
+        todo = [f for f in loadable if f not in skipped]
+        if todo:
+            append_rows(landing.rows(layout, source_columns, loaded_at, todo), target_path)
+    finally:
+        landing.release()
     return IngestResult(loaded_at, status, todo, sorted(skipped))

@@ -24,7 +24,7 @@ from setlist.layout import MISSING_VALUE_SPELLINGS
 # up to the next tab. A quoted field that does not end at a tab is read as plain text.
 FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^\t]*+)\t'
 QUOTED_PATTERN = r'\A"(?:[^"]++|"")*+"\z'
-WHOLE_NUMBER_PATTERN = r"\A[+-]?[0-9]+(?:\.0*)?\z"
+WHOLE_NUMBER_PATTERN = r"\A([+-]?[0-9]+)(?:\.0*)?\z"
 
 INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
 
@@ -105,13 +105,16 @@ def _sized_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
 
 
 def bind_fields(
-    parsed: DataFrame, layout: FileLayout, max_broadcast_files: int = BROADCAST_MAX_FILES
+    parsed: DataFrame,
+    layout: FileLayout,
+    head: DataFrame | None = None,
+    max_broadcast_files: int = BROADCAST_MAX_FILES,
 ) -> DataFrame:
     """Data lines (non-blank, after the header) with one text column per declared column,
     missing-value spellings as NULL, plus per-line flags ``bad_field_count`` and
     ``bad_integer``. A column absent from the header, or past the end of a short line, is
     NULL; unknown columns are ignored."""
-    head = _sized_broadcast(headers(parsed, layout), max_broadcast_files)
+    head = _sized_broadcast(head if head is not None else headers(parsed, layout), max_broadcast_files)
     data = parsed.where((F.col("line_no") > 1) & ~F.col("is_blank"))
     joined = data.join(head, "file_name", "left")
     values = {
@@ -123,7 +126,6 @@ def bind_fields(
     bad_int = F.lit(False)
     for c in layout.integer_columns:
         v = values[c]
-        bad_int = bad_int | F.coalesce(v.isNotNull() & ~v.rlike(WHOLE_NUMBER_PATTERN), F.lit(False))
         bad_int = bad_int | F.coalesce(v.isNotNull() & _to_integer(v).isNull(), F.lit(False))
     return joined.select(
         "file_name",
@@ -135,26 +137,27 @@ def bind_fields(
 
 
 def _to_integer(value: Column) -> Column:
-    """Whole-number text as bigint, NULL when it does not fit."""
-    return F.regexp_replace(value, r"\.0*\z", "").try_cast("bigint")
+    """Whole-number text (a trailing ``.0`` allowed) as bigint; NULL when the text is not a
+    whole number or does not fit."""
+    digits = F.regexp_extract(value, WHOLE_NUMBER_PATTERN, 1)
+    return F.when(digits != "", digits).try_cast("bigint")
 
 
-def file_status(
-    parsed: DataFrame, layout: FileLayout, max_broadcast_files: int = BROADCAST_MAX_FILES
-) -> DataFrame:
-    """One row per file: file_name, status (``loaded``/``rejected``), reason and data_rows.
+def status_from_bound(bound: DataFrame, head: DataFrame) -> DataFrame:
+    """One row per file: file_name, status (``loaded``/``rejected``), reason and data_rows,
+    from the headers and the bound data lines.
 
     reason is the first that applies of a declared column missing from the header, an
     unknown header column, a data line whose field count differs from the header's, and an
     integer field that is not a whole number."""
-    head = headers(parsed, layout)
-    bound = bind_fields(parsed, layout, max_broadcast_files)
     per_file = bound.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_rows"),
         F.max(F.col("bad_field_count").cast("int")).alias("_bad_count"),
         F.max(F.col("bad_integer").cast("int")).alias("_bad_int"),
     )
-    files = head.join(per_file, "file_name", "left")
+    files = head.select("file_name", "missing_columns", "unknown_columns").join(
+        per_file, "file_name", "left"
+    )
     reason = (
         F.when(F.size("missing_columns") > 0, F.lit("missing_column"))
         .when(F.size("unknown_columns") > 0, F.lit("unknown_column"))
@@ -169,6 +172,14 @@ def file_status(
     )
 
 
+def file_status(
+    parsed: DataFrame, layout: FileLayout, max_broadcast_files: int = BROADCAST_MAX_FILES
+) -> DataFrame:
+    """Per-file status of parsed lines; see ``status_from_bound``."""
+    head = headers(parsed, layout)
+    return status_from_bound(bind_fields(parsed, layout, head, max_broadcast_files), head)
+
+
 def header_drift(parsed: DataFrame, layout: FileLayout) -> DataFrame:
     """One row per (file_name, column_name): ``missing`` for a declared column absent from
     the header, ``extra`` for a header column not declared."""

@@ -185,3 +185,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input that has fewer splits than the session has cores over all of them
+    (one round-robin shuffle of a small input). An input with enough splits, as any large
+    one has, is returned unchanged, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -80,7 +80,9 @@ def test_staged_schema_and_no_shuffle(spark, sf001):
         "playlist_genre:array<struct<genre:string,genre_rank:bigint>>,"
         "playlist_mood:array<struct<mood:string,mood_rank:bigint>>>"
     )
-    plan = staged._jdf.queryExecution().executedPlan().toString()
+    # Staging itself is one projection: no shuffle and no Python.
+    source = staged.sparkSession.read.parquet(f"{sf001}/playlist_summary.parquet")
+    plan = stage_playlists(source)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
 
 

@@ -205,3 +205,33 @@ def typed_rows(bound: DataFrame, layout: FileLayout) -> DataFrame:
         else:
             out.append(v.try_cast(t).alias(c))
     return bound.select("file_name", "line_no", *out)
+
+
+def read_delimited_files(spark, path: str) -> DataFrame:
+    """Arrived tab-separated files under ``path`` (a file, folder or pattern) as rows of
+    (file_name, line_no, line), the shape the loader parses. Each file is read by one task,
+    the same unit the loader accepts or rejects, so very large files should be split before
+    they land; their lines spread over all tasks afterwards."""
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    )
+    lines = raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
+    return lines.select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
+
+
+def write_delimited_files(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes rows as tab-separated files with a header; fields holding a tab or a quote are
+    quoted with doubled quotes, NULL is written empty and white space is kept as it is."""
+    (
+        df.write.mode(mode)
+        .option("sep", "\t")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

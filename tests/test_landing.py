@@ -194,3 +194,37 @@ def test_broken_file_is_rejected_whole(spark, tmp_path):
     stored = spark.read.parquet(target)
     assert stored.count() == 3
     assert stored.where("meta_integration_identifier = 'index.txt'").first()["streams"] == 3
+
+
+def test_delimited_file_round_trip(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from setlist.plans.landing import parse_landing
+    from setlist.sources.delimited import read_delimited_files, write_delimited_files
+
+    contract = contract_from_table(spark.read.parquet(f"{sf001}/contract_columns.parquet"), "source")
+    layout, columns = file_layout(contract), [c.column_name for c in contract]
+    source = spark.read.parquet(f"{sf001}/playlist_summary.parquet").select(*layout.columns)
+    folder = str(tmp_path / "files")
+    write_delimited_files(source.repartition(3), folder)
+    lines = read_delimited_files(spark, f"{folder}/*.csv")
+    landing = parse_landing(lines, layout)
+    status = landing.status().collect()
+    assert len(status) == 3 and {r.status for r in status} == {"loaded"}
+    stamp = dt.datetime(2026, 7, 8, tzinfo=dt.timezone.utc)
+    back = landing.rows(layout, columns, stamp, [r.file_name for r in status]).select(*layout.columns)
+
+    def blank_to_null(df):
+        # Text equal to a missing-value spelling (the empty string, NA, ...) reads back as NULL.
+        return df.select(
+            *[F.when(~F.col(c).isin(*MISSING_VALUE_SPELLINGS), F.col(c)).alias(c)
+              if t == "string" else F.col(c)
+              for c, t in zip(layout.columns, layout.types)]
+        )
+
+    assert rows_of(blank_to_null(back)) == rows_of(blank_to_null(source))
+    landing.release()
+
+
+def rows_of(df):
+    return Counter(tuple(r) for r in df.collect())

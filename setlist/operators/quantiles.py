@@ -2,8 +2,9 @@
 
 Quantiles come from Spark's mergeable percentile sketch (``percentile_approx``), built
 partially on every task and merged once, so no task sees more than its own split. The
-limit is then applied as a scalar subquery: the filter side never joins or broadcasts
-anything but one value.
+limits of one sketch pass (one value per column, a single row) are then applied as
+literals: a second pass filters or counts against constants, which also reach the Parquet
+scan as pushed filters. No join and no repeated sketch pass is needed.
 """
 
 from __future__ import annotations
@@ -56,22 +57,30 @@ def bucket_boundaries(
     ).select(F.col("bucket_index").cast("bigint"), "boundary")
 
 
+def column_limits(
+    df: DataFrame, columns: Sequence[str], quantile: float = 0.99,
+    accuracy: int = DEFAULT_ACCURACY, legacy_offset: bool = False,
+) -> dict[str, object]:
+    """One approximate quantile per column from a single sketch pass; None for a column
+    without non-NULL values. Only this one row reaches the driver."""
+    p = quantile_fraction(quantile, legacy_offset)
+    row = df.agg(*[F.percentile_approx(c, p, accuracy).alias(c) for c in columns]).first()
+    return {c: row[c] for c in columns}
+
+
+def _literal(value: object, like: DataFrame, column: str) -> Column:
+    return F.lit(value).cast(like.schema[column].dataType)
+
+
 def right_tail_outliers(
     df: DataFrame, column: str, quantile: float = 0.99, accuracy: int = DEFAULT_ACCURACY,
     legacy_offset: bool = False,
 ) -> DataFrame:
     """Rows whose value is strictly above the column's approximate quantile, with all their
     columns plus ``q_limit``. NULL values never qualify; an all-NULL column flags nothing."""
-    limit = df.agg(quantile_limit(column, quantile, accuracy, legacy_offset)).scalar()
-    return df.where(F.col(column) > limit).withColumn("q_limit", limit)
-
-
-def _limits(df: DataFrame, columns: Sequence[str], quantile: float, accuracy: int) -> Column:
-    """A scalar subquery: struct of one approximate quantile per column, one sketch pass."""
-    p = quantile_fraction(quantile)
-    return df.agg(
-        F.struct(*[F.percentile_approx(c, p, accuracy).alias(c) for c in columns])
-    ).scalar()
+    limit = column_limits(df, [column], quantile, accuracy, legacy_offset)[column]
+    q_limit = _literal(limit, df, column)
+    return df.where(F.col(column) > q_limit).withColumn("q_limit", q_limit)
 
 
 def metric_limits(
@@ -80,7 +89,8 @@ def metric_limits(
 ) -> DataFrame:
     """Per column: column_name, non_null_rows, q_limit and above_limit (exact count of rows
     strictly above the limit). One sketch pass for all columns, one counting pass."""
-    limits = _limits(df, columns, quantile, accuracy)
+    found = column_limits(df, columns, quantile, accuracy)
+    limits = {c: _literal(found[c], df, c) for c in columns}
     counts = df.agg(
         *[F.count(c).alias(f"_n_{i}") for i, c in enumerate(columns)],
         *[F.count_if(F.col(c) > limits[c]).alias(f"_a_{i}") for i, c in enumerate(columns)],
@@ -104,25 +114,24 @@ def outliers_by_column(
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """One row per (column, row) whose value is strictly above that column's limit:
-    column_name, the ``carry`` columns, value and q_limit."""
-    limits = _limits(df, columns, quantile, accuracy)
-    # The limits become a column first: subqueries may not appear inside lambda functions.
-    with_limits = df.select(*carry, *columns, limits.alias("_lim"))
-    lim = F.col("_lim")
+    column_name, the ``carry`` columns, value and q_limit. Rows above no limit are
+    filtered out before the per-column fan-out."""
+    found = column_limits(df, columns, quantile, accuracy)
+    limits = {c: _literal(found[c], df, c) for c in columns}
     any_above = F.lit(False)
     for c in columns:
-        any_above = any_above | F.coalesce(F.col(c) > lim[c], F.lit(False))
+        any_above = any_above | F.coalesce(F.col(c) > limits[c], F.lit(False))
     entries = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(c).cast("bigint").alias("value"),
-                lim[c].cast("bigint").alias("q_limit"),
+                limits[c].cast("bigint").alias("q_limit"),
             )
             for c in columns
         ]
     )
-    flagged = with_limits.where(any_above).select(
+    flagged = df.where(any_above).select(
         *carry, F.inline(F.filter(entries, lambda s: s["value"] > s["q_limit"]))
     )
     return flagged.select("column_name", *carry, "value", "q_limit")

@@ -234,14 +234,14 @@ def publish_documented_source(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows above the approximate 0.99 quantile of monthly_stream30s."""
-    return right_tail_outliers(_staged(spark, tables_dir), "monthly_stream30s", 0.99)
+    staged = stage_playlists(_source_spread(spark, tables_dir))
+    return right_tail_outliers(staged, "monthly_stream30s", 0.99)
 
 
 def outliers_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outlier check with the quantile read as an offset into 10,000 buckets."""
-    return right_tail_outliers(
-        _staged(spark, tables_dir), "monthly_stream30s", 0.99, legacy_offset=True
-    )
+    staged = stage_playlists(_source_spread(spark, tables_dir))
+    return right_tail_outliers(staged, "monthly_stream30s", 0.99, legacy_offset=True)
 
 
 def monthly_stream30s_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,3 +98,46 @@ def test_staging_keeps_every_row_and_extra_columns(spark, sf001):
     staged = stage_playlists(source, ("premium_mau",))
     assert staged.count() == source.count()
     assert staged.columns[-1] == "premium_mau"
+
+
+def test_ratio_plan_has_no_shuffle_or_python(spark, sf001):
+    from setlist.layout import PREMIUM_COLUMNS
+    from setlist.plans.derived import playlist_ratios
+
+    source = spark.read.parquet(f"{sf001}/playlist_summary.parquet")
+    plan = playlist_ratios(stage_playlists(source, PREMIUM_COLUMNS))._jdf.queryExecution()
+    text = plan.executedPlan().toString()
+    assert "Exchange" not in text and "Python" not in text
+
+
+RATIO_CASES = [
+    # mau, previous mau, premium, previous premium -> share, previous share, growth, premium growth
+    ((100, 80, 25, 10), (0.25, 0.125, 0.25, 1.5)),
+    ((0, 50, 0, 5), (None, 0.1, -1.0, -1.0)),
+    ((10, 0, 5, 0), (0.5, None, None, None)),
+    ((None, 4, 1, None), (None, None, None, None)),
+    ((4, 4, 8, 8), (2.0, 2.0, 0.0, 0.0)),
+    ((-1, 2, 3, -3), (-3.0, -1.5, -1.5, -2.0)),
+]
+
+
+@pytest.mark.parametrize("values,expected", RATIO_CASES)
+def test_ratios(spark, values, expected):
+    from setlist.plans.derived import playlist_ratios
+
+    df = spark.createDataFrame(
+        [values], "mau bigint, mau_previous_month bigint, premium_mau bigint, premium_mau_previous_month bigint"
+    )
+    row = playlist_ratios(df).first()
+    assert (
+        row.mau_premium_ratio, row.mau_previous_month_premium_ratio, row.mau_growth_ratio,
+        row.premium_mau_growth_ratio,
+    ) == expected
+
+
+def test_ratios_refuse_missing_premium_columns(spark):
+    from setlist.plans.derived import playlist_ratios
+
+    df = spark.createDataFrame([(1, 1)], "mau bigint, mau_previous_month bigint")
+    with pytest.raises(ValueError, match="premium_mau"):
+        playlist_ratios(df)

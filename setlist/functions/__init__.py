@@ -3,6 +3,7 @@
 from setlist.functions.labels import distinct_entries, drop_placeholders, pack_ranked, ranked_labels
 from setlist.functions.ratios import growth_ratio, safe_divide, share_ratio
 from setlist.functions.text import (
+    distinct_tokens,
     drop_blank_tokens,
     is_json_string_body,
     json_unescape,
@@ -15,6 +16,7 @@ from setlist.functions.text import (
 
 __all__ = [
     "distinct_entries",
+    "distinct_tokens",
     "drop_blank_tokens",
     "drop_placeholders",
     "growth_ratio",

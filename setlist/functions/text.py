@@ -75,10 +75,15 @@ def drop_blank_tokens(arr: Column | str) -> Column:
     return F.filter(_col(arr), lambda t: t != "")
 
 
+def distinct_tokens(arr: Column | str) -> Column:
+    """Keeps the first occurrence of each token (case-sensitive)."""
+    return F.array_distinct(_col(arr))
+
+
 def parse_token_list(col: Column | str) -> Column:
     """The staged ``playlist_tokens`` array: decoded, de-bracketed, split, trimmed, non-blank
     and distinct in first-occurrence order (case-sensitive). Never NULL: NULL or undecodable
     text gives an empty array."""
     pieces = split_tokens(strip_brackets(json_unescape(col)))
-    tokens = F.array_distinct(drop_blank_tokens(trim_tokens(pieces)))
+    tokens = distinct_tokens(drop_blank_tokens(trim_tokens(pieces)))
     return F.coalesce(tokens, F.array().cast("array<string>"))

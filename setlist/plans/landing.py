@@ -35,6 +35,21 @@ from setlist.sources.tables import append_rows, spread
 # The arrived-file report is collected to the driver; refuse batches beyond this size.
 MAX_FILES_PER_RUN = 1_000_000
 
+# File lists up to this length filter as literals (pushed to the scan); longer lists become a
+# semi join, broadcast while the list is short enough to be a small table.
+LITERAL_FILTER_MAX = 1_000
+BROADCAST_NAMES_MAX = 100_000
+
+
+def keep_files(df: DataFrame, files: Sequence[str], column: str = "file_name") -> DataFrame:
+    """Rows of ``df`` whose ``column`` is one of ``files``."""
+    files = list(files)
+    if len(files) <= LITERAL_FILTER_MAX:
+        return df.where(F.col(column).isin(files))
+    names = df.sparkSession.createDataFrame([(f,) for f in files], f"`{column}` string")
+    side = F.broadcast(names) if len(files) <= BROADCAST_NAMES_MAX else names
+    return df.join(side, column, "left_semi")
+
 
 def file_layout(source_contract: Sequence[ContractColumn]) -> FileLayout:
     """The file columns: the source contract without the load metadata columns."""
@@ -82,7 +97,7 @@ def landed_rows(
 ) -> DataFrame:
     """Typed source rows of the given files (all files when None)."""
     if files is not None:
-        lines = lines.where(F.col("file_name").isin(list(files)))
+        lines = keep_files(lines, files)
     return source_rows(bind_fields(parse_lines(lines), layout), layout, source_columns, loaded_at)
 
 
@@ -101,7 +116,7 @@ class ParsedLanding:
         self, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime,
         files: Sequence[str],
     ) -> DataFrame:
-        chosen = self.bound.where(F.col("file_name").isin(list(files)))
+        chosen = keep_files(self.bound, files)
         return source_rows(chosen, layout, source_columns, loaded_at)
 
     def release(self) -> None:
@@ -127,12 +142,7 @@ def already_loaded(existing: DataFrame | None, files: Sequence[str]) -> set[str]
     identifier reaches the Parquet scan)."""
     if existing is None or not files:
         return set()
-    found = (
-        existing.where(F.col(LOAD_ID).isin(list(files)))
-        .select(LOAD_ID)
-        .distinct()
-        .collect()
-    )
+    found = keep_files(existing.select(LOAD_ID), files, LOAD_ID).distinct().collect()
     return {r[0] for r in found}
 
 

@@ -228,3 +228,13 @@ def test_delimited_file_round_trip(spark, sf001, tmp_path):
 
 def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
+
+
+def test_keep_files_literal_and_join_paths_agree(spark):
+    from setlist.plans import landing
+
+    df = spark.createDataFrame([(f"f{i}",) for i in range(3000)], "file_name string")
+    few = [f"f{i}" for i in range(0, 3000, 7)]
+    many = [f"f{i}" for i in range(0, 3000, 2)] + ["absent"]
+    assert {r[0] for r in landing.keep_files(df, few).collect()} == set(few)
+    assert {r[0] for r in landing.keep_files(df, many).collect()} == set(many) - {"absent"}

@@ -54,6 +54,7 @@ from setlist.plans.landing import (
 )
 from setlist.plans.staging import malformed_token_lists, stage_playlists
 from setlist.sources.tables import (
+    catalog_name,
     column_listing,
     document_table,
     new_run_dir,
@@ -168,12 +169,12 @@ def quarantine_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = with_failed_checks(source, _rules(spark, tables_dir))
     path = publish_table(routed, "playlist_routed", partition_by=("quarantined",))
     source_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)
-    register_table_at(spark, CLEAN_TABLE, f"{path}/quarantined=false", source_ddl)
+    clean, quarantine = catalog_name(spark, CLEAN_TABLE), catalog_name(spark, QUARANTINE_TABLE)
+    register_table_at(spark, clean, f"{path}/quarantined=false", source_ddl)
     register_table_at(
-        spark, QUARANTINE_TABLE, f"{path}/quarantined=true",
-        source_ddl + ", failed_checks array<bigint>",
+        spark, quarantine, f"{path}/quarantined=true", source_ddl + ", failed_checks array<bigint>"
     )
-    return spark.table(QUARANTINE_TABLE).select(KEY, OWNER, "failed_checks", LOAD_ID, LOADED_AT)
+    return spark.table(quarantine).select(KEY, OWNER, "failed_checks", LOAD_ID, LOADED_AT)
 
 
 def duplicate_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,9 +225,10 @@ def publish_documented_source(spark: SparkSession, tables_dir: str) -> DataFrame
     """Registers the source data as a catalog table without rewriting it, stores the
     declared descriptions, and lists them."""
     docs = {c.column_name: c.description for c in _contract(spark, tables_dir, "source")}
-    register_external_table(spark, SOURCE, table_path(tables_dir, SOURCE))
-    document_table(spark, SOURCE, SOURCE_DESCRIPTION, docs)
-    return column_listing(spark, SOURCE)
+    table = catalog_name(spark, SOURCE)
+    register_external_table(spark, table, table_path(tables_dir, SOURCE))
+    document_table(spark, table, SOURCE_DESCRIPTION, docs)
+    return column_listing(spark, table)
 
 
 # Quantiles and outliers

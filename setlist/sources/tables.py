@@ -57,6 +57,9 @@ def sql_string(text: str) -> str:
 
 
 def quote_name(name: str) -> str:
+    """Quotes one identifier; an already quoted, qualified name is returned as it is."""
+    if name.startswith("`") and name.endswith("`"):
+        return name
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -134,6 +137,20 @@ def column_listing(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, COLUMN_LISTING_SCHEMA)
 
 
+CATALOG_DATABASE = "setlist"
+
+
+def catalog_name(spark: SparkSession, name: str, database: str = CATALOG_DATABASE) -> str:
+    """``database.name`` for a published table, creating the database (located under the
+    shared work folder) on first use, so published tables never collide with a caller's
+    own tables or views."""
+    location = f"{work_dir(spark)}/setlist/catalog/{database}.db"
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {sql_string(location)}"
+    )
+    return f"{quote_name(database)}.{quote_name(name)}"
+
+
 def published_tables_dir(spark: SparkSession) -> str:
     """Where published tables keep their versions, under the shared work folder."""
     return f"{work_dir(spark)}/setlist/tables"
@@ -154,7 +171,7 @@ def publish_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if not partition_by:
-        register_external_table(spark, name, path)
+        register_external_table(spark, catalog_name(spark, name), path)
     return path
 
 

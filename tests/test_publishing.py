@@ -31,21 +31,21 @@ def test_gate_publishes_clean_and_keeps_table_on_error(spark, sf001, tmp_path):
     root = str(tmp_path / "tables")
     report = gated_ratio_build(clean, rules, contract, "gate_ratios", root).collect()
     assert len(report) == 39 and all(r.published for r in report)
-    assert spark.table("gate_ratios").count() == clean.count()
-    before = _location(spark, "gate_ratios")
+    assert spark.table("setlist.gate_ratios").count() == clean.count()
+    before = _location(spark, "setlist.gate_ratios")
 
     # Warnings alone still publish: NULL counters only break warn-level checks.
     warn_only = clean.withColumn("n_artists", F.lit(None).cast("bigint"))
     warned = gated_ratio_build(warn_only, rules, contract, "gate_ratios", root).collect()
     assert all(r.published for r in warned)
     assert {r.status for r in warned if r.check_id == 33} == {"warn"}
-    published = _location(spark, "gate_ratios")
+    published = _location(spark, "setlist.gate_ratios")
     assert published != before
 
     # The full history repeats keys, an error: the existing table stays as it was.
     blocked = gated_ratio_build(source, rules, contract, "gate_ratios", root).collect()
     assert not any(r.published for r in blocked)
-    assert _location(spark, "gate_ratios") == published
+    assert _location(spark, "setlist.gate_ratios") == published
 
 
 def test_gate_refuses_a_broken_contract(spark, sf001, tmp_path):
@@ -53,7 +53,7 @@ def test_gate_refuses_a_broken_contract(spark, sf001, tmp_path):
     wrong = contract + [ContractColumn(99, "not_there", "string")]
     with pytest.raises(ContractError):
         gated_ratio_build(source, rules, wrong, "never_written", str(tmp_path))
-    assert not spark.catalog.tableExists("never_written")
+    assert not spark.catalog.tableExists("setlist.never_written")
 
 
 def test_documented_source_and_staging(spark, sf001):
@@ -67,7 +67,7 @@ def test_documented_source_and_staging(spark, sf001):
             assert listing[name].ordinal == c.ordinal
             assert listing[name].data_type == c.data_type
     # Documenting the source never rewrites it.
-    assert spark.table("playlist_summary").count() == spark.read.parquet(
+    assert spark.table("setlist.playlist_summary").count() == spark.read.parquet(
         f"{sf001}/playlist_summary.parquet"
     ).count()
 
@@ -75,5 +75,14 @@ def test_documented_source_and_staging(spark, sf001):
 def test_quarantine_splits_every_row(spark, sf01):
     quarantined = jobs.quarantine_error_rows(spark, sf01)
     total = spark.read.parquet(f"{sf01}/playlist_summary.parquet").count()
-    assert spark.table("playlist_clean").count() + quarantined.count() == total
+    assert spark.table("setlist.playlist_clean").count() + quarantined.count() == total
     assert quarantined.where(F.size("failed_checks") == 0).count() == 0
+
+
+def test_published_tables_do_not_clash_with_caller_views(spark, sf001):
+    # A caller's own view of the same name is left alone.
+    spark.range(3).createOrReplaceTempView("playlist_summary")
+    listing = jobs.publish_documented_source(spark, sf001).collect()
+    assert len(listing) == 29
+    assert spark.table("playlist_summary").count() == 3
+    spark.catalog.dropTempView("playlist_summary")

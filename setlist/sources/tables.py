@@ -204,9 +204,20 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads an input that has fewer splits than the session has cores over all of them
-    (one round-robin shuffle of a small input). An input with enough splits, as any large
-    one has, is returned unchanged, so no shuffle is added at scale."""
+# Inputs up to this estimated size may be spread over all cores before CPU-heavy parsing.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (file sizes for a scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spreads a small input (at most ``max_bytes`` by the optimizer's estimate) that has
+    fewer splits than the session has cores over all of them, with one round-robin shuffle.
+    Any larger input is returned unchanged, so no shuffle is ever added at scale."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores or estimated_bytes(df) > max_bytes:
+        return df
+    return df.repartition(cores)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from setlist.plans import jobs
+from setlist.streaming import runs
 from tests.oracle import assert_same_rows, sql_text
 
 JOBS = {
@@ -21,6 +22,16 @@ JOBS = {
     "landed_header_drift": jobs.landed_drift,
     "landed_file_status": jobs.landed_file_status,
     "landed_rows_as_text": jobs.landed_as_text,
+    "landed_check_report": jobs.landed_check_report,
+    "gated_ratio_build": jobs.gated_build,
+    "daily_refresh": jobs.daily_refresh,
+}
+
+# A stream's final result equals the batch job's over the same input.
+STREAMS = {
+    "stream_stage_playlists": (runs.stage, "stage_playlists"),
+    "stream_check_report": (runs.check_report, "playlist_check_report"),
+    "stream_check_failures_per_load": (runs.check_failures_per_load, "check_failures_per_load"),
 }
 
 
@@ -31,6 +42,14 @@ def test_job_matches_reference_sql(spark, name, scale, request):
     assert_same_rows(JOBS[name](spark, tables), tables, sql_text(name))
 
 
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_matches_reference_sql(spark, name, scale, request):
+    tables = request.getfixturevalue(scale)
+    run, sql = STREAMS[name]
+    assert_same_rows(run(spark, tables), tables, sql_text(sql))
+
+
 def test_check_report_fires_on_dirty_history(spark, sf01):
     report = {r.check_id: r for r in jobs.check_report_all(spark, sf01).collect()}
     assert len(report) == 39

@@ -25,6 +25,17 @@ JOBS = {
     "landed_check_report": jobs.landed_check_report,
     "gated_ratio_build": jobs.gated_build,
     "daily_refresh": jobs.daily_refresh,
+    "latest_playlist_snapshot": jobs.latest_snapshot,
+    "latest_playlist_ratios": jobs.latest_ratios,
+    "check_report_latest_snapshot": jobs.check_report_current,
+    "publish_documented_source": jobs.publish_documented_source,
+    "publish_documented_staging": jobs.publish_documented_staging,
+    # Exact-rank quantiles; the sketch is exact while n is well below its accuracy.
+    "right_tail_outliers": jobs.outliers,
+    "right_tail_outliers_legacy": jobs.outliers_legacy,
+    "metric_quantile_limits": jobs.metric_quantile_limits,
+    "outliers_all_metrics": jobs.outliers_all_metrics,
+    "monthly_stream30s_quantiles": jobs.monthly_stream30s_deciles,
 }
 
 # A stream's final result equals the batch job's over the same input.
@@ -32,6 +43,7 @@ STREAMS = {
     "stream_stage_playlists": (runs.stage, "stage_playlists"),
     "stream_check_report": (runs.check_report, "playlist_check_report"),
     "stream_check_failures_per_load": (runs.check_failures_per_load, "check_failures_per_load"),
+    "stream_latest_playlist_snapshot": (runs.latest_snapshot, "latest_playlist_snapshot"),
 }
 
 

@@ -52,7 +52,7 @@ files AS (
     FROM header h LEFT JOIN line_flags l USING (file_name)
     GROUP BY h.file_name, h.header
 ),
-judged AS (
+graded AS (
     SELECT f.file_name, f.data_rows,
         CASE
             WHEN len(list_filter(e.cols, lambda c: NOT list_contains(f.names, c))) > 0 THEN 'missing_column'
@@ -114,7 +114,7 @@ landed_rows AS (
         TRY_CAST(regexp_extract(monthly_stream30s, '^([+-]?[0-9]+)', 1) AS BIGINT) AS monthly_stream30s,
         TRY_CAST(regexp_extract(monthly_owner_stream30s, '^([+-]?[0-9]+)', 1) AS BIGINT) AS monthly_owner_stream30s
     FROM text_rows
-    WHERE file_name IN (SELECT file_name FROM judged WHERE reason IS NULL)
+    WHERE file_name IN (SELECT file_name FROM graded WHERE reason IS NULL)
 ),
 checked_rows AS (
     SELECT playlist_uri, owner, streams, stream30s, dau, wau, mau, mau_previous_month, mau_both_months, users, skippers, owner_country, n_tracks, n_local_tracks, n_artists, n_albums, monthly_stream30s, monthly_owner_stream30s FROM playlist_summary

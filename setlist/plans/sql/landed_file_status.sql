@@ -54,7 +54,7 @@ files AS (
     FROM header h LEFT JOIN line_flags l USING (file_name)
     GROUP BY h.file_name, h.header
 ),
-judged AS (
+graded AS (
     SELECT f.file_name, f.data_rows,
         CASE
             WHEN len(list_filter(e.cols, lambda c: NOT list_contains(f.names, c))) > 0 THEN 'missing_column'
@@ -66,4 +66,4 @@ judged AS (
 )
 SELECT file_name, CASE WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END AS status,
     reason, data_rows::BIGINT AS data_rows
-FROM judged
+FROM graded

@@ -177,12 +177,12 @@ def freshness_stream(
     time is streaming state. ``now`` fixes the judging instant (default: each batch's time)."""
     state = stream.agg(F.max(LOADED_AT).alias("max_loaded_at"))
 
-    def judge(s: DataFrame) -> DataFrame:
+    def grade(s: DataFrame) -> DataFrame:
         age, status = freshness_status(F.col("max_loaded_at"), now)
         return s.select("max_loaded_at", age.alias("age_seconds"), status.alias("status"))
 
     writer = state.writeStream.outputMode("complete").foreachBatch(
-        _overwrite_each_batch(judge, status_path)
+        _overwrite_each_batch(grade, status_path)
     )
     return _start(writer, checkpoint, available_now)
 

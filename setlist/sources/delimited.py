@@ -207,11 +207,22 @@ def typed_rows(bound: DataFrame, layout: FileLayout) -> DataFrame:
     return bound.select("file_name", "line_no", *out)
 
 
-def read_delimited_files(spark, path: str) -> DataFrame:
+# A landed file is read by one task; larger files must be split before they land.
+MAX_FILE_BYTES = 1 << 30
+
+
+def read_delimited_files(spark, path: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Arrived tab-separated files under ``path`` (a file, folder or pattern) as rows of
-    (file_name, line_no, line), the shape the loader parses. Each file is read by one task,
-    the same unit the loader accepts or rejects, so very large files should be split before
-    they land; their lines spread over all tasks afterwards."""
+    (file_name, line_no, line), the shape the loader parses.
+
+    Each file is read by one task, the same unit the loader accepts or rejects, and its lines
+    spread over all tasks afterwards. File sizes are checked first from the file listing
+    (no content is read), and a file above ``max_file_bytes`` is refused."""
+    listing = spark.read.format("binaryFile").load(path).select("path", "length")
+    too_big = listing.where(F.col("length") > max_file_bytes).limit(5).collect()
+    if too_big:
+        names = ", ".join(f"{r.path} ({r.length} bytes)" for r in too_big)
+        raise ValueError(f"files above {max_file_bytes} bytes must be split before loading: {names}")
     raw = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )

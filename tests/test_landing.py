@@ -238,3 +238,14 @@ def test_keep_files_literal_and_join_paths_agree(spark):
     many = [f"f{i}" for i in range(0, 3000, 2)] + ["absent"]
     assert {r[0] for r in landing.keep_files(df, few).collect()} == set(few)
     assert {r[0] for r in landing.keep_files(df, many).collect()} == set(many) - {"absent"}
+
+
+def test_oversized_files_are_refused(spark, tmp_path):
+    from setlist.sources.delimited import read_delimited_files
+
+    folder = tmp_path / "big"
+    folder.mkdir()
+    (folder / "a.txt").write_text("playlist_uri\n" + "x\n" * 100)
+    with pytest.raises(ValueError, match="must be split"):
+        read_delimited_files(spark, str(folder), max_file_bytes=10)
+    assert read_delimited_files(spark, str(folder)).count() == 102

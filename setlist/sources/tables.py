@@ -217,7 +217,13 @@ def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     """Spreads a small input (at most ``max_bytes`` by the optimizer's estimate) that has
     fewer splits than the session has cores over all of them, with one round-robin shuffle.
     Any larger input is returned unchanged, so no shuffle is ever added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or estimated_bytes(df) > max_bytes:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+        size = estimated_bytes(df)
+    except Exception:
+        # Sessions without JVM access (Spark Connect) expose neither; keep the input as it is.
+        return df
+    if splits >= cores or size > max_bytes:
         return df
     return df.repartition(cores)

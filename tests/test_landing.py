@@ -249,3 +249,20 @@ def test_oversized_files_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="must be split"):
         read_delimited_files(spark, str(folder), max_file_bytes=10)
     assert read_delimited_files(spark, str(folder)).count() == 102
+
+
+def test_resume_appends_only_new_files(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{sf001}/landed_lines.parquet")
+    contract = contract_from_table(spark.read.parquet(f"{sf001}/contract_columns.parquet"), "source")
+    layout, columns = file_layout(contract), [c.column_name for c in contract]
+    first_file, second_file = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    target = str(tmp_path / "source")
+    one = ingest_landed_files(spark, lines.where(F.col("file_name") == first_file), layout, columns, target)
+    both = ingest_landed_files(spark, lines, layout, columns, target)
+    assert one.appended == [first_file]
+    assert both.appended == [second_file] and both.skipped == [first_file]
+    stored = spark.read.parquet(target).groupBy("meta_integration_identifier").count().collect()
+    expected = {f: n for f, s, _, n in both.status}
+    assert {r[0]: r[1] for r in stored} == expected

@@ -227,3 +227,30 @@ def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     if splits >= cores or size > max_bytes:
         return df
     return df.repartition(cores)
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (Hadoop file system); empty when it is absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def latest_version(
+    spark: SparkSession, path: str, prefix: str = "batch_id=", below: int | None = None
+) -> str | None:
+    """The complete version folder (``<prefix><n>`` with a ``_SUCCESS`` marker) with the
+    highest n under ``path`` (only n < ``below`` when given), or None."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    versions = []
+    for name in list_folders(spark, path):
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")
+            n = int(name[len(prefix):])
+            if (below is None or n < below) and marker.getFileSystem(conf).exists(marker):
+                versions.append(n)
+    return f"{path}/{prefix}{max(versions)}" if versions else None

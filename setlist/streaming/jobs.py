@@ -19,7 +19,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +30,7 @@ from setlist.operators.quality import Rule, in_scope, violation
 from setlist.plans.landing import ingest_landed_files
 from setlist.plans.staging import stage_playlists
 from setlist.sources.delimited import FileLayout
-from setlist.sources.tables import stream_path
+from setlist.sources.tables import latest_version, stream_path
 
 REPORT_SCHEMA = "check_id bigint, column_name string, rule string, severity string, failures bigint, status string"
 
@@ -132,25 +133,83 @@ def check_report_stream(
     return _start(writer, checkpoint, available_now)
 
 
+LOAD_BUCKETS = 256
+TOUCHED_BROADCAST_MAX = 100_000
+
+
+def _load_bucket() -> Column:
+    return F.pmod(F.xxhash64(*LOAD_KEYS), F.lit(LOAD_BUCKETS))
+
+
 def check_failures_per_load_stream(
     stream: DataFrame, rules: Sequence[Rule], report_path: str, checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Per-load check counts, kept current as loads stream in; a load's rows may span
-    batches and a reloaded file is a separate load."""
+    batches and a reloaded file is a separate load.
+
+    No streaming state holds the history. Each batch writes its own partial counts per
+    (load, uniqueness value) under ``report_path/_partials``, partitioned by a bucket of the
+    load and the batch id (a replayed batch overwrites exactly its own partitions). Then only
+    the loads the batch touched are recounted, from their buckets, and a new version of the
+    small per-load report is written under ``report_path/_versions``. Per-batch work follows
+    the touched loads, not the length of the history. ``read_versioned_report`` reads the
+    newest version."""
     rules = list(rules)
-    state = _key_state(stream, rules, LOAD_KEYS)
+    partials_path = f"{report_path}/_partials"
+    versions_path = f"{report_path}/_versions"
 
-    def per_load(s: DataFrame) -> DataFrame:
-        report = _report_from_state(s, rules, LOAD_KEYS)
-        return report.select(*LOAD_KEYS, "check_id", "failures", "status")
-
-    writer = state.writeStream.outputMode("complete").foreachBatch(
-        _overwrite_each_batch(per_load, report_path)
-    )
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Rebalancing by bucket writes few files per bucket; a hot load's bucket is split
+        # over several tasks by adaptive execution rather than written by one.
+        partials = (
+            _key_state(batch, rules, LOAD_KEYS)
+            .withColumns({"load_bucket": _load_bucket(), "batch_id": F.lit(batch_id)})
+            .hint("rebalance", "load_bucket")
+        )
+        partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
+        (
+            partials.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_bucket", "batch_id")
+            .parquet(partials_path)
+        )
+        touched = partials.select(*LOAD_KEYS, "load_bucket").distinct().collect()
+        loads = partials.select(*LOAD_KEYS).distinct()
+        stored = spark.read.parquet(partials_path)
+        buckets = sorted({r.load_bucket for r in touched})
+        relevant = stored.where(
+            F.col("load_bucket").isin(buckets) & (F.col("batch_id") <= batch_id)
+        ).drop("load_bucket", "batch_id")
+        keys = [c for c in relevant.columns if not c.startswith("_")]
+        sums = [F.sum(c).alias(c) for c in relevant.columns if c.startswith("_")]
+        merged = relevant.groupBy(*keys).agg(*sums)
+        fresh = _report_from_state(merged, rules, LOAD_KEYS).select(
+            *LOAD_KEYS, "check_id", "failures", "status"
+        )
+        # The touched loads were counted above, so their size is known before broadcasting.
+        loads = F.broadcast(loads) if len(touched) <= TOUCHED_BROADCAST_MAX else loads
+        fresh = fresh.join(loads, list(LOAD_KEYS), "left_semi")
+        previous = latest_version(spark, versions_path, below=batch_id)
+        if previous is not None:
+            kept = spark.read.parquet(previous).join(loads, list(LOAD_KEYS), "left_anti")
+            fresh = kept.unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(f"{versions_path}/batch_id={batch_id}")
+        partials.unpersist()
+
+    writer = stream.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now)
 
 
+def read_versioned_report(spark: SparkSession, report_path: str, schema: str) -> DataFrame:
+    """The newest complete version of a report kept by ``check_failures_per_load_stream``."""
+    found = latest_version(spark, f"{report_path}/_versions")
+    if found is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(found)
+
+
 def latest_snapshot_stream(
     stream: DataFrame, current_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

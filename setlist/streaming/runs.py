@@ -17,6 +17,10 @@ from setlist.sources.tables import new_run_dir, read_table, table_path
 from setlist.streaming import jobs as stream_jobs
 
 SOURCE = "playlist_summary"
+PER_LOAD_SCHEMA = (
+    "meta_integration_identifier string, meta_change_timestamp timestamp, check_id bigint, "
+    "failures bigint, status string"
+)
 
 
 def _source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def check_failures_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         _source_stream(spark, tables_dir), _rules(spark, tables_dir), f"{run}/report",
         f"{run}/checkpoint",
     ).awaitTermination()
-    return spark.read.parquet(f"{run}/report")
+    return stream_jobs.read_versioned_report(spark, f"{run}/report", PER_LOAD_SCHEMA)
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

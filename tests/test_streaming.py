@@ -71,7 +71,8 @@ def test_stream_check_failures_per_load(spark, source, rules, tmp_path):
     out, ck = str(tmp_path / "report"), str(tmp_path / "ck")
     run_twice(spark, source, tmp_path, lambda s: sj.check_failures_per_load_stream(s, rules, out, ck))
     expected = check_report_by(source, rules, ("meta_integration_identifier", "meta_change_timestamp"))
-    assert rows(spark.read.parquet(out)) == rows(expected)
+    got = sj.read_versioned_report(spark, out, "x string")
+    assert rows(got.select(*expected.columns)) == rows(expected)
 
 
 def test_stream_latest_snapshot(spark, source, tmp_path):

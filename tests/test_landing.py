@@ -163,6 +163,7 @@ def test_broken_file_is_rejected_whole(spark, tmp_path):
         "source",
     )
     layout = file_layout(contract)
+    # Made-up files for the test: one good file and one of each way a file can break.
     header = "\t".join(layout.columns)
     good = "\t".join("1" if c in layout.integer_columns else "x" for c in layout.columns)
     bad = good.replace("1", "2.5", 1)
@@ -245,6 +246,7 @@ def test_oversized_files_are_refused(spark, tmp_path):
 
     folder = tmp_path / "big"
     folder.mkdir()
+    # A made-up landed file, small but above the limit set for the test.
     (folder / "a.txt").write_text("playlist_uri\n" + "x\n" * 100)
     with pytest.raises(ValueError, match="must be split"):
         read_delimited_files(spark, str(folder), max_file_bytes=10)

@@ -39,6 +39,7 @@ from setlist.operators.quantiles import (
     outliers_by_column,
     right_tail_outliers,
 )
+from setlist.plans.current import refresh_current
 from setlist.plans.derived import mau_growth, playlist_ratios
 from setlist.plans.gating import gated_ratio_build
 from setlist.plans.landing import (
@@ -268,9 +269,12 @@ def outliers_all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upserts the load history into the current table (newest row per playlist)."""
-    current = merge_latest(None, _source(spark, tables_dir))
-    return spark.read.parquet(publish_table(current, CURRENT_TABLE))
+    """Upserts the loads not merged yet into the current table (newest row per playlist)
+    and returns the table."""
+    path = refresh_current(
+        spark, _source(spark, tables_dir), CURRENT_TABLE, table_path(tables_dir, SOURCE)
+    )
+    return spark.read.parquet(path)
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:

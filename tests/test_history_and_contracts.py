@@ -90,3 +90,32 @@ def test_contract_jobs_find_no_problem(spark, scale, request):
     tables = request.getfixturevalue(scale)
     assert jobs.source_contract(spark, tables).count() == 0
     assert jobs.staging_contract(spark, tables).count() == 0
+
+
+def test_current_table_merges_only_new_loads(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from setlist.plans.current import refresh_current
+
+    source = spark.read.parquet(f"{sf001}/playlist_summary.parquet")
+    times = sorted(r[0] for r in source.select("meta_change_timestamp").distinct().collect())
+    cut = times[len(times) // 2]
+    history = str(tmp_path / "history")
+    # The source grows by appends: first the older loads, then the newer ones.
+    source.where(F.col("meta_change_timestamp") < cut).write.parquet(history)
+    first = refresh_current(spark, spark.read.parquet(history), "current_test", history)
+    source.where(F.col("meta_change_timestamp") >= cut).write.mode("append").parquet(history)
+    grown = spark.read.parquet(history)
+    second = refresh_current(spark, grown, "current_test", history)
+    assert first != second
+    expected = sorted(tuple(r) for r in latest_rows(source).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(second).collect()) == expected
+    # With nothing new, the table stays as it is; a rerun gives the same table.
+    assert refresh_current(spark, grown, "current_test", history).rstrip("/").endswith(
+        second.rstrip("/").split("/")[-1]
+    )
+    # The second refresh read only the new loads: the time filter reaches the scan.
+    props = {r[0]: r[1] for r in spark.sql("SHOW TBLPROPERTIES setlist.current_test").collect()}
+    through = int(props["setlist.merged_through_micros"])
+    newest = grown.agg(F.max(F.unix_micros("meta_change_timestamp"))).first()[0]
+    assert through == newest

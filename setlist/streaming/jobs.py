@@ -6,10 +6,12 @@ where it left off:
 
 * staging is stateless and writes through the file sink, whose commit log makes every
   batch appear exactly once;
-* the check report, per-load counts, newest row per playlist and freshness are streaming
-  aggregations whose state lives in Spark's state store; every batch re-derives the small
-  published result from the full state (complete mode) and overwrites it, so replaying a
-  batch after a failure writes the same result again;
+* the check report, newest row per playlist and freshness are streaming aggregations whose
+  state lives in Spark's state store; every batch re-derives the small published result from
+  the full state (complete mode) and overwrites it, so replaying a batch after a failure
+  writes the same result again;
+* per-load counts keep no state store: each batch stores its partial counts by load bucket
+  and batch id, then recounts only the loads it touched;
 * ingestion of arrived files runs the batch loader per micro-batch; a replayed batch finds
   its files already in the source and appends nothing.
 """

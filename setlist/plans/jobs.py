@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from setlist.layout import (
     KEY,
@@ -351,6 +352,22 @@ def landed_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def landed_failing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the arrived files break the row checks, before they are appended: one row per
+    (row-level check, failing data row of a loadable file) with the file and line it came
+    from and the failed value."""
+    layout, columns = _layout(spark, tables_dir)
+    landing = parse_landing(read_table(spark, tables_dir, LANDED), layout)
+    loadable = [f for f, s, _, _ in collect_status(landing.status()) if s == "loaded"]
+    rows = landing.rows(
+        layout, columns, dt.datetime.now(dt.timezone.utc), loadable, extra=("line_no",)
+    )
+    failing = failing_rows(rows, _rules(spark, tables_dir), (LOAD_ID, "line_no", KEY))
+    return failing.select(
+        "check_id", "severity", F.col(LOAD_ID).alias("file_name"), "line_no", KEY, "failed_value"
+    )
+
+
 # Gated builds
 
 

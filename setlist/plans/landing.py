@@ -76,16 +76,20 @@ def landed_text_rows(lines: DataFrame, layout: FileLayout) -> DataFrame:
 
 
 def source_rows(
-    bound: DataFrame, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime
+    bound: DataFrame, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Typed source rows from bound data lines, in source column order, with the file name
-    as load identifier and one load time for the run."""
+    as load identifier and one load time for the run; ``extra`` columns of the bound lines
+    (such as line_no) are kept at the end."""
     typed = typed_rows(bound, layout)
     meta = {
         LOADED_AT: F.lit(loaded_at).cast("timestamp"),
         LOAD_ID: F.col("file_name"),
     }
-    return typed.select(*[(meta[c] if c in meta else F.col(c)).alias(c) for c in source_columns])
+    return typed.select(
+        *[(meta[c] if c in meta else F.col(c)).alias(c) for c in source_columns], *extra
+    )
 
 
 def landed_rows(
@@ -114,10 +118,10 @@ class ParsedLanding:
 
     def rows(
         self, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime,
-        files: Sequence[str],
+        files: Sequence[str], extra: Sequence[str] = (),
     ) -> DataFrame:
         chosen = keep_files(self.bound, files)
-        return source_rows(chosen, layout, source_columns, loaded_at)
+        return source_rows(chosen, layout, source_columns, loaded_at, extra)
 
     def release(self) -> None:
         self.bound.unpersist()

@@ -23,6 +23,7 @@ JOBS = {
     "landed_file_status": jobs.landed_file_status,
     "landed_rows_as_text": jobs.landed_as_text,
     "landed_check_report": jobs.landed_check_report,
+    "landed_failing_rows": jobs.landed_failing_rows,
     "gated_ratio_build": jobs.gated_build,
     "daily_refresh": jobs.daily_refresh,
     "latest_playlist_snapshot": jobs.latest_snapshot,

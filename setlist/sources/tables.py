@@ -97,8 +97,14 @@ def register_external_table(spark: SparkSession, name: str, path: str) -> None:
         table = spark.catalog.getTable(name)
         if table.tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {sql_string(path)}")
-        spark.sql(f"REFRESH TABLE {quote_name(name)}")
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            # Same columns: re-point the table in one catalog change.
+            spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {sql_string(path)}")
+            spark.sql(f"REFRESH TABLE {quote_name(name)}")
+            return
+        # Other columns: the catalog entry is replaced; an external table's files stay.
+        spark.sql(f"DROP TABLE {quote_name(name)}")
+        spark.sql(f"CREATE TABLE {quote_name(name)} USING parquet LOCATION {sql_string(path)}")
     else:
         spark.sql(
             f"CREATE TABLE {quote_name(name)} USING parquet LOCATION {sql_string(path)}"

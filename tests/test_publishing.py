@@ -96,3 +96,13 @@ def test_spread_only_touches_small_inputs(spark, sf001):
     assert spread(small).rdd.getNumPartitions() == max(cores, small.rdd.getNumPartitions())
     # Above the size bound the input keeps its splits: no shuffle is added.
     assert spread(small, max_bytes=0).rdd.getNumPartitions() == small.rdd.getNumPartitions()
+
+
+def test_republishing_with_other_columns(spark, tmp_path):
+    from setlist.sources.tables import publish_table
+
+    root = str(tmp_path / "tables")
+    publish_table(spark.range(3).withColumnRenamed("id", "a"), "shape_test", root)
+    publish_table(spark.range(2).selectExpr("id AS b", "'x' AS c"), "shape_test", root)
+    assert spark.table("setlist.shape_test").columns == ["b", "c"]
+    assert spark.table("setlist.shape_test").count() == 2

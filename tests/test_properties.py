@@ -79,3 +79,42 @@ def test_report_counts_equal_standalone_checks(spark, odd):
         else:
             n = check_expression(staged, r.column_name, r.expression, r.scope).count()
         assert report[r.check_id] == n, r
+
+
+def test_report_with_several_unique_and_scoped_rules(spark):
+    from collections import Counter
+
+    from setlist.operators.quality import Rule, check_report_by
+
+    # A made-up table and rules covering scoped and unscoped uniqueness on two columns.
+    rows = [
+        ("g1", "a", "x", 1), ("g1", "a", "x", None), ("g1", "b", "y", 3), ("g1", None, "y", 4),
+        ("g2", "a", "z", 5), ("g2", "c", "z", -1), ("g2", "c", None, 7), ("g2", "c", "w", 8),
+    ]
+    df = spark.createDataFrame(rows, "g string, a string, b string, n bigint")
+    rules = [
+        Rule(1, "a", "unique"),
+        Rule(2, "b", "unique", scope="a != 'a'"),
+        Rule(3, "n", "not_null", severity="warn"),
+        Rule(4, "n", "values_between", min_value=0),
+        Rule(5, "a", "length_between", min_value=1, max_value=1, scope="n > 2"),
+    ]
+
+    def brute(part):
+        def dupes(col, keep):
+            c = Counter(r[col] for r in part if r[col] is not None and keep(r))
+            return sum(1 for v in c.values() if v > 1)
+        return {
+            1: dupes(1, lambda r: True),
+            2: dupes(2, lambda r: r[1] is not None and r[1] != "a"),
+            3: sum(1 for r in part if r[3] is None),
+            4: sum(1 for r in part if r[3] is not None and r[3] < 0),
+            5: sum(1 for r in part if r[1] is not None and r[3] is not None and r[3] > 2 and len(r[1]) != 1),
+        }
+
+    overall = {r.check_id: r.failures for r in check_report(df, rules).collect()}
+    assert overall == brute(rows)
+    grouped = {(r.g, r.check_id): r.failures for r in check_report_by(df, rules, ["g"]).collect()}
+    for g in ("g1", "g2"):
+        expected = brute([r for r in rows if r[0] == g])
+        assert {k: grouped[(g, k)] for k in expected} == expected

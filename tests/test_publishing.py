@@ -106,3 +106,17 @@ def test_republishing_with_other_columns(spark, tmp_path):
     publish_table(spark.range(2).selectExpr("id AS b", "'x' AS c"), "shape_test", root)
     assert spark.table("setlist.shape_test").columns == ["b", "c"]
     assert spark.table("setlist.shape_test").count() == 2
+
+
+def test_append_doubles_and_replace_does_not(spark, tmp_path):
+    from setlist.sources.tables import append_rows, publish_table
+
+    rows = spark.range(5)
+    target = str(tmp_path / "appended")
+    append_rows(rows, target)
+    append_rows(rows, target)
+    assert spark.read.parquet(target).count() == 10
+    root = str(tmp_path / "tables")
+    publish_table(rows, "replace_test", root)
+    publish_table(rows, "replace_test", root)
+    assert spark.table("setlist.replace_test").count() == 5

@@ -10,7 +10,7 @@ The input is read twice (to check and to write); it is assumed not to change in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,26 +27,47 @@ GATED_REPORT_SCHEMA = (
 )
 
 
-def gated_ratio_build(
-    source: DataFrame,
+def gated_publish(
+    checked: DataFrame,
+    contract: Sequence[ContractColumn],
     rules: Sequence[Rule],
-    staging_contract: Sequence[ContractColumn],
-    table: str = "playlist_ratios",
+    build: Callable[[], DataFrame],
+    table: str,
     root: str | None = None,
 ) -> DataFrame:
-    """Checks staging and, when no error-level check fails, replaces the ratio table.
-
-    Raises ``ContractError`` (writing nothing) when staging breaks its contract. Returns the
-    check report with ``published`` on every row."""
-    spark = source.sparkSession
-    staged = stage_playlists(source)
-    enforce_contract("staged playlists", staged.schema, staging_contract)
-    rows = check_report(staged, rules).collect()
+    """Publishes ``build()`` as the table ``table`` only when ``checked`` holds its contract
+    and no error-level rule fails; warnings never block.
+
+    Raises ``ContractError`` (writing nothing) on a contract mismatch. Otherwise returns the
+    check report with ``published`` on every row; when not published an existing table stays
+    untouched and none is created. ``build`` is called only when publishing."""
+    spark = checked.sparkSession
+    enforce_contract(table, checked.schema, contract)
+    rows = check_report(checked, rules).collect()
     published = not any(r.severity == "error" and r.failures > 0 for r in rows)
     if published:
-        publish_table(playlist_ratios(stage_playlists(source, PREMIUM_COLUMNS)), table, root)
+        publish_table(build(), table, root)
     report = [
         (r.check_id, r.column_name, r.rule, r.severity, r.failures, r.status, published)
         for r in sorted(rows, key=lambda r: r.check_id)
     ]
     return spark.createDataFrame(report, GATED_REPORT_SCHEMA)
+
+
+def gated_ratio_build(
+    source: DataFrame,
+    rules: Sequence[Rule],
+    staging_contract: Sequence[ContractColumn],
+    table: str = "playlist_ratios",
+    root: str | None = None,
+) -> DataFrame:
+    """Checks staging and, when no error-level check fails, replaces the ratio table with
+    staged rows plus premium columns and ratios. See ``gated_publish``."""
+    return gated_publish(
+        stage_playlists(source),
+        staging_contract,
+        rules,
+        lambda: playlist_ratios(stage_playlists(source, PREMIUM_COLUMNS)),
+        table,
+        root,
+    )

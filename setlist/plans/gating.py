@@ -42,7 +42,7 @@ def gated_publish(
     check report with ``published`` on every row; when not published an existing table stays
     untouched and none is created. ``build`` is called only when publishing."""
     spark = checked.sparkSession
-    enforce_contract(table, checked.schema, contract)
+    enforce_contract(f"the input checked for {table}", checked.schema, contract)
     rows = check_report(checked, rules).collect()
     published = not any(r.severity == "error" and r.failures > 0 for r in rows)
     if published:

@@ -75,6 +75,17 @@ def landed_text_rows(lines: DataFrame, layout: FileLayout) -> DataFrame:
     return bound.select("file_name", "line_no", *layout.columns)
 
 
+def audit_columns(
+    df: DataFrame, source_id: str, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Adds the load metadata: one load time for the whole load (default: now, UTC) and the
+    identifier of what was loaded, both the same on every row."""
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+    return df.withColumns(
+        {LOADED_AT: F.lit(loaded_at).cast("timestamp"), LOAD_ID: F.lit(source_id)}
+    )
+
+
 def source_rows(
     bound: DataFrame, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime,
     extra: Sequence[str] = (),

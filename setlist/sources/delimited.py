@@ -58,6 +58,17 @@ def null_missing(value: Column, spellings: Sequence[str] = MISSING_VALUE_SPELLIN
     return F.when(~value.isin(*spellings), value)
 
 
+def null_spellings(df: DataFrame, spellings: Sequence[str] = MISSING_VALUE_SPELLINGS) -> DataFrame:
+    """Turns every missing-value spelling in the string columns of ``df`` into NULL."""
+    return df.select(
+        *[
+            null_missing(F.col(f.name), spellings).alias(f.name)
+            if f.dataType.simpleString() == "string" else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def split_fields(text: Column) -> Column:
     """Tab-separated fields with quoting undone; every line has at least one field."""
     raw = F.regexp_extract_all(F.concat(text, F.lit("\t")), F.lit(FIELD_PATTERN), 1)

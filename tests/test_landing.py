@@ -268,3 +268,18 @@ def test_resume_appends_only_new_files(spark, sf001, tmp_path):
     stored = spark.read.parquet(target).groupBy("meta_integration_identifier").count().collect()
     expected = {f: n for f, s, _, n in both.status}
     assert {r[0]: r[1] for r in stored} == expected
+
+
+def test_null_spellings_and_audit_columns(spark):
+    from setlist.plans.landing import audit_columns
+    from setlist.sources.delimited import null_spellings
+
+    df = spark.createDataFrame([("NA", "x", 1), ("", "null", 2), (" NA", "n/a", 3)], "a string, b string, n bigint")
+    assert [tuple(r) for r in null_spellings(df).collect()] == [
+        (None, "x", 1), (None, None, 2), (" NA", None, 3)
+    ]
+    when = dt.datetime(2026, 7, 1, 12, tzinfo=dt.timezone.utc)
+    stamped = audit_columns(df, "playlists.tsv", when).collect()
+    assert {(r.meta_change_timestamp, r.meta_integration_identifier) for r in stamped} == {
+        (when.replace(tzinfo=None), "playlists.tsv")
+    }

@@ -207,3 +207,20 @@ def ingest_landed_files(
     finally:
         landing.release()
     return IngestResult(loaded_at, status, todo, sorted(skipped))
+
+
+def ingest_delimited_files(
+    spark: SparkSession,
+    path: str,
+    layout: FileLayout,
+    source_columns: Sequence[str],
+    target_path: str,
+    loaded_at: dt.datetime | None = None,
+) -> IngestResult:
+    """Loads tab-separated files on disk (a file, folder or pattern) into the source table at
+    ``target_path``: each file is judged whole and appended once, as ``ingest_landed_files``
+    does for landed lines."""
+    from setlist.sources.delimited import read_delimited_files
+
+    lines = read_delimited_files(spark, path)
+    return ingest_landed_files(spark, lines, layout, source_columns, target_path, loaded_at)

@@ -283,3 +283,19 @@ def test_null_spellings_and_audit_columns(spark):
     assert {(r.meta_change_timestamp, r.meta_integration_identifier) for r in stamped} == {
         (when.replace(tzinfo=None), "playlists.tsv")
     }
+
+
+def test_ingest_files_from_disk(spark, sf001, tmp_path):
+    from setlist.plans.landing import ingest_delimited_files
+    from setlist.sources.delimited import write_delimited_files
+
+    contract = contract_from_table(spark.read.parquet(f"{sf001}/contract_columns.parquet"), "source")
+    layout, columns = file_layout(contract), [c.column_name for c in contract]
+    source = spark.read.parquet(f"{sf001}/playlist_summary.parquet").select(*layout.columns)
+    folder = str(tmp_path / "files")
+    write_delimited_files(source.repartition(2), folder)
+    target = str(tmp_path / "source")
+    first = ingest_delimited_files(spark, f"{folder}/*.csv", layout, columns, target)
+    again = ingest_delimited_files(spark, f"{folder}/*.csv", layout, columns, target)
+    assert len(first.appended) == 2 and again.appended == []
+    assert spark.read.parquet(target).count() == source.count()

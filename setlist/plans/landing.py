@@ -10,6 +10,7 @@ files whose name is already in the source are skipped, and every file is appende
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ from setlist.sources.delimited import (
 )
 from setlist.sources.tables import append_rows, spread
 
+LOG = logging.getLogger(__name__)
+
 # The arrived-file report is collected to the driver; refuse batches beyond this size.
 MAX_FILES_PER_RUN = 1_000_000
 
@@ -197,6 +200,9 @@ def ingest_landed_files(
     landing = parse_landing(lines, layout)
     try:
         status = collect_status(landing.status())
+        for name, state, reason, rows in status:
+            if state == "rejected":
+                LOG.warning("rejected %s (%s, %d data rows)", name, reason, rows)
         loadable = [f for f, s, _, _ in status if s == "loaded"]
         if existing is None:
             existing = read_if_exists(spark, target_path)

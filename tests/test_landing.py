@@ -299,3 +299,24 @@ def test_ingest_files_from_disk(spark, sf001, tmp_path):
     again = ingest_delimited_files(spark, f"{folder}/*.csv", layout, columns, target)
     assert len(first.appended) == 2 and again.appended == []
     assert spark.read.parquet(target).count() == source.count()
+
+
+def test_rejected_files_are_logged(spark, caplog, tmp_path):
+    import logging
+
+    contract = contract_from_table(
+        spark.read.parquet(f"{__import__('os').environ['TEST_DATA_DIR']}/sf0.001/contract_columns.parquet"),
+        "source",
+    )
+    layout = file_layout(contract)
+    # A made-up file whose header lacks a declared column.
+    lines = spark.createDataFrame(
+        [("broken.txt", 1, "playlist_uri"), ("broken.txt", 2, "x")],
+        "file_name string, line_no bigint, line string",
+    )
+    with caplog.at_level(logging.WARNING, logger="setlist.plans.landing"):
+        result = ingest_landed_files(
+            spark, lines, layout, [c.column_name for c in contract], str(tmp_path / "t")
+        )
+    assert result.rejected == [("broken.txt", "missing_column")]
+    assert "broken.txt" in caplog.text and "missing_column" in caplog.text

@@ -5,8 +5,10 @@ after the last merge are exactly those newer than the newest load time merged so
 refresh reads only those (the time filter reaches the Parquet scan, and appended loads sit
 together in the files), merges them into the current table so that a row never replaces a
 newer one, and publishes the result as a new version. The newest merged load time and the
-source location are stored as table properties. Merging is idempotent, so a refresh that
-stops part-way and runs again gives the same table.
+source location are stored as table properties, with the source's row count: the source is
+append-only, so a source with fewer rows than at the last merge was replaced, and the table is
+rebuilt from it. Merging is idempotent, so a refresh that stops part-way and runs again gives
+the same table.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from setlist.sources.tables import catalog_name, publish_table, sql_string
 
 MERGED_THROUGH = "setlist.merged_through_micros"
 SOURCE_LOCATION = "setlist.source"
+SOURCE_ROWS = "setlist.source_rows"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -36,9 +39,12 @@ def refresh_current(
     returns the new version's path. A table built from another source is rebuilt."""
     table = catalog_name(spark, name)
     current, updates = None, source
+    source_rows = source.count()
     if spark.catalog.tableExists(table):
         props = _properties(spark, table)
-        if props.get(SOURCE_LOCATION) == source_location and MERGED_THROUGH in props:
+        same_source = props.get(SOURCE_LOCATION) == source_location
+        grown = int(props.get(SOURCE_ROWS, "-1")) <= source_rows
+        if same_source and grown and MERGED_THROUGH in props:
             through = EPOCH + dt.timedelta(microseconds=int(props[MERGED_THROUGH]))
             current = spark.table(table)
             updates = source.where(F.col(LOADED_AT) > F.lit(through))
@@ -50,7 +56,8 @@ def refresh_current(
     spark.sql(
         f"ALTER TABLE {table} SET TBLPROPERTIES ("
         f"{sql_string(MERGED_THROUGH)} = {sql_string(str(merged_through))}, "
-        f"{sql_string(SOURCE_LOCATION)} = {sql_string(source_location)})"
+        f"{sql_string(SOURCE_LOCATION)} = {sql_string(source_location)}, "
+        f"{sql_string(SOURCE_ROWS)} = {sql_string(str(source_rows))})"
     )
     return path
 

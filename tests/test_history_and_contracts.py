@@ -119,3 +119,21 @@ def test_current_table_merges_only_new_loads(spark, sf001, tmp_path):
     through = int(props["setlist.merged_through_micros"])
     newest = grown.agg(F.max(F.unix_micros("meta_change_timestamp"))).first()[0]
     assert through == newest
+
+
+def test_current_table_rebuilds_when_source_is_replaced(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from setlist.plans.current import refresh_current
+
+    source = spark.read.parquet(f"{sf001}/playlist_summary.parquet")
+    history = str(tmp_path / "history")
+    source.write.parquet(history)
+    refresh_current(spark, spark.read.parquet(history), "replaced_test", history)
+    # The source is replaced in place by a smaller, older slice: the table is rebuilt.
+    times = sorted(r[0] for r in source.select("meta_change_timestamp").distinct().collect())
+    older = source.where(F.col("meta_change_timestamp") < times[len(times) // 2])
+    older.write.mode("overwrite").parquet(history)
+    path = refresh_current(spark, spark.read.parquet(history), "replaced_test", history)
+    expected = sorted(tuple(r) for r in latest_rows(older).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == expected

@@ -5,14 +5,15 @@ and never lists the pairs of a group:
 
 1. Equal sets form one class, which its smallest document represents.
 2. Every set takes its lowest shingles in hash order, more than a linked pair can differ in.
-   A set with too many shingles there that no other set has cannot be linked and leaves.
-3. The remaining sets are indexed by single shingles of their prefix. In each bucket all
-   members are compared with the smallest one only. Two members that share nothing outside the
-   smallest set are each at least as similar to it as to each other, so nothing is lost for
-   them. All others share a further shingle: buckets of more than two sets are indexed again by
-   the combination with one more shingle outside the smallest set, and so on. Rare shingles
-   end after the first step; frequent ones grow into longer combinations.
-4. The links are merged into connected components.
+   A set with too many shingles there that no other set has cannot be linked and leaves. The
+   test is repeated with all shingles of the sets that remain.
+3. The remaining sets are indexed by their lowest shingles, in a prefix extended so far that a
+   linked pair shares more of them than it differs in. Rare shingles are indexed alone. Frequent
+   ones are indexed in combinations of two neighbours in hash order: the differences cannot
+   separate all shared neighbours, so a linked pair has a combination in common.
+4. Sets that meet in a bucket are verified in blocks of bounded size. A block returns one link
+   per set at most, enough to keep its linked sets connected.
+5. The links are merged into connected components.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlist.llm.components import connected_components, stored
@@ -30,6 +31,11 @@ from setlist.sources.tables import new_run_dir
 
 #: Share of a set examined beyond what a linked pair can differ in (step 2), in percent.
 EXTRA_PERCENT = 10
+#: A shingle in more sets than this is frequent.
+FREQUENT = 16
+#: Bounds of a block of sets that are compared with each other.
+BLOCK_SHINGLES, BLOCK_SETS = 200_000, 1000
+COLUMNS = 4096
 
 
 def may_differ(size, percent: int):
@@ -62,15 +68,63 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
 
 
-def linkable(classes: DataFrame, percent: int) -> DataFrame:
-    """The classes that may have a link: few enough of their lowest shingles are theirs alone."""
+def linkable(sets: DataFrame, percent: int, shingles: str) -> DataFrame:
+    """The ids of sets that may have a link: few enough of their ``shingles`` are theirs alone."""
     holders = (
-        classes.select("doc_id", F.explode("prefix").alias("shingle"))
+        sets.select("doc_id", F.explode(shingles).alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     )
     alone = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
     kept = F.coalesce("alone", F.lit(0)) <= F.expr(f"size - (size * {percent} + 99) div 100")
-    return classes.drop("prefix").join(alone, "doc_id", "left").where(kept).select("doc_id", "size")
+    return sets.select("doc_id", "size").join(alone, "doc_id", "left").where(kept).select("doc_id")
+
+
+def index_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``size`` and ``key``: rare shingles alone, frequent ones two by two."""
+    lacks = f"size - (size * {percent} + 99) div 100"
+    differs = f"((100 - {percent}) * size + {percent} - 1) div {percent}"
+    prefix = F.slice("shingles", F.lit(1), F.expr(f"cast({lacks} + {differs} + 2 as int)"))
+    entries = sets.select("doc_id", "size", F.explode(prefix).alias("key"))
+    held = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = entries.join(held, "key")
+    frequent = (
+        shared.where(F.col("n") > FREQUENT)
+        .groupBy("doc_id", "size").agg(F.array_sort(F.collect_list("key")).alias("keys"))
+    )
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.size("keys") - 1),
+        lambda i: F.xxhash64(F.element_at("keys", i), F.element_at("keys", i + 1)),
+    )
+    return shared.where(F.col("n") <= FREQUENT).select("doc_id", "size", "key").union(
+        frequent.where(F.size("keys") > 1).select("doc_id", "size", F.explode(pairs).alias("key"))
+    )
+
+
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect the given sets just as all their similarities do."""
+    sizes = np.array([len(x) for x in sets])
+    _, place, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[place]
+    row = np.repeat(np.arange(len(sets)), sizes)[column >= 0]
+    column = column[column >= 0]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        here = (column >= start) & (column < start + COLUMNS)
+        part = np.zeros((len(sets), COLUMNS), np.float32)
+        part[row[here], column[here] - start] = 1
+        common += part @ part.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    links, waiting = [], np.ones(len(sets), bool)
+    for first in range(len(sets)):
+        if waiting[first]:
+            waiting[first] = False
+            reached = edge = np.array([first])
+            while len(edge):
+                edge = np.flatnonzero(linked[edge].any(axis=0) & waiting)
+                waiting[edge] = False
+                reached = np.append(reached, edge)
+            links += [(int(ids[i]), int(ids[first])) for i in reached[1:]]
+    return links
 
 
 def overlap_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -78,53 +132,32 @@ def overlap_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
 
     ``sets`` holds ``doc_id``, ``size`` and ``shingles`` in ascending order, each set once.
     """
-    spark = sets.sparkSession
-    differ = F.expr(f"cast(size - (size * {percent} + 99) div 100 + 1 as int)")
+    keys = stored(index_keys(sets, percent), folder, "keys")
+    # Buckets around the same smallest set are verified together: near copies share many.
+    rank = F.shiftleft(F.col("size"), 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    centres = keys.groupBy("key").agg(
+        F.count("*").alias("n"), F.min_by("doc_id", rank).alias("centre")
+    ).where("n > 1")
+    members = stored(
+        keys.join(centres, "key").select("doc_id", "size", "centre").distinct(), folder, "members"
+    )
+    blocks = members.groupBy("centre").agg(
+        F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("blocks")
+    )
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    placed = (
+        members.join(blocks, "centre").withColumn("own", own)
+        .select("doc_id", "centre", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+        .select("doc_id", "centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
 
-    def leading(shingles: Column) -> Column:
-        return F.explode(F.slice(shingles, F.lit(1), differ))
+    def verify(block: pd.DataFrame) -> pd.DataFrame:
+        links = spanning_links(block["doc_id"].to_numpy(), block["shingles"].tolist(), percent)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    members = sets.select("doc_id", "size", leading(F.col("shingles")).alias("bucket"))
-    # The smallest set of a bucket; among equals the same one in every bucket, where possible.
-    rank = F.shiftleft(F.col("size"), 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
-    linked, level = [], 0
-    while True:
-        level += 1
-        centres = members.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min_by("doc_id", rank).alias("centre")
-        ).where("n > 1")
-        pairs = members.join(centres, "bucket").where("doc_id != centre")
-        if level == 1:  # buckets around the same set are continued together
-            pairs = pairs.groupBy("doc_id", "centre").agg(F.max("n").alias("n")).withColumn(
-                "bucket", F.col("centre")
-            )
-        else:
-            pairs = pairs.select("doc_id", "centre", "n", "bucket")
-        centre_sets = sets.select(
-            F.col("doc_id").alias("centre"), F.col("size").alias("centre_size"),
-            F.col("shingles").alias("centre_shingles"),
-        )
-        beyond = F.array_except("shingles", "centre_shingles")
-        compared = stored(
-            pairs.join(sets, "doc_id").join(centre_sets, "centre")
-            .withColumn("beyond", beyond)
-            .withColumn("common", F.col("size") - F.size("beyond"))
-            .select(
-                "doc_id", "centre", "size", "bucket",
-                (100 * F.col("common") >= percent * (F.col("size") + F.col("centre_size") - F.col("common")))
-                .alias("linked"),
-                F.when(F.col("n") > 2, F.slice("beyond", F.lit(1), differ)).alias("beyond"),
-            ),
-            folder, f"compared-{level}",
-        )
-        linked.append(f"{folder}/compared-{level}")
-        members = compared.select("doc_id", "size", "bucket", F.explode("beyond").alias("next")).select(
-            "doc_id", "size", F.xxhash64(F.lit(level), "bucket", "next").alias("bucket")
-        )
-        if members.isEmpty():
-            break
-    return spark.read.parquet(*linked).where("linked").select(
-        F.col("doc_id").alias("a"), F.col("centre").alias("b")
+    return (
+        placed.join(sets.select("doc_id", "shingles"), "doc_id")
+        .groupBy("centre", "i", "j").applyInPandas(verify, "a long, b long")
     )
 
 
@@ -156,7 +189,7 @@ def similar_groups(
         first.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same], "left_semi"
     ).dropDuplicates(["doc_id", *same])
     # An id with several texts is one document here: its first class speaks for it.
-    found = stored(linkable(classes, percent), folder, "linkable")
+    found = stored(linkable(classes, percent, "prefix"), folder, "linkable")
 
     @F.pandas_udf("array<long>")
     def shingles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -164,13 +197,17 @@ def similar_groups(
             yield pd.Series([_shingles(t, words) for t in batch], dtype=object)
 
     sets = stored(
-        docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+        docs.join(found.distinct(), "doc_id", "left_semi")
         .select("doc_id", shingles("text").alias("shingles"))
         .select("doc_id", F.size("shingles").cast("long").alias("size"), "shingles")
         .where("size > 0").dropDuplicates(["doc_id"]),
-        folder, "sets",
+        folder, "candidates",
+    )
+    # Now that all shingles are known, the same test removes what only shares a passage.
+    sets = stored(
+        sets.join(linkable(sets, percent, "shingles"), "doc_id", "left_semi"), folder, "sets"
     )
-    links = overlap_links(sets, percent, folder)
+    links = stored(overlap_links(sets, percent, folder), folder, "links")
     copies = filled.join(first, same).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(copies.where("a != b")), f"{folder}/components")
     return (

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +13,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, computed once: an expression named inside the function
     of a ``transform`` would be evaluated anew for every element."""
     return F.transform(F.array(value), body)[0]
+
+
+SLICE_ROWS = 500
+
+
+def in_slices(batches: Iterator[pd.Series], rows: int = SLICE_ROWS) -> Iterator[pd.Series]:
+    """Cuts the batches of an iterator function into smaller ones, so that a Python worker
+    holds the results of few texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setlist.llm.columns import in_slices
 from setlist.llm.components import connected_components, stored
 from setlist.llm.words import scramble, shingle_hashes
 from setlist.sources.tables import new_run_dir
@@ -52,7 +53,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     @F.pandas_udf("size long, high long, low long, prefix array<long>")
     def sign(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
+        for batch in in_slices(texts):
             rows = []
             for text in batch:
                 found = _shingles(text, words)
@@ -62,7 +63,8 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     for key in (0x243F6A8885A308D3, 0x13198A2E03707344)
                 )
                 extra = -(-len(found) * EXTRA_PERCENT // 100)
-                rows.append((len(found), high, low, found[:may_differ(len(found), percent) + extra]))
+                prefix = found[:may_differ(len(found), percent) + extra].copy()
+                rows.append((len(found), high, low, prefix))
             yield pd.DataFrame(rows, columns=["size", "high", "low", "prefix"])
 
     return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
@@ -193,7 +195,7 @@ def similar_groups(
 
     @F.pandas_udf("array<long>")
     def shingles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
+        for batch in in_slices(texts):
             yield pd.Series([_shingles(t, words) for t in batch], dtype=object)
 
     sets = stored(

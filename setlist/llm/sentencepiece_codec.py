@@ -18,13 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setlist.llm.columns import in_slices
+
 SPACE = "▁"
 #: Words with all spaces before them, and words at the start of a line.
 MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
 CUT = "\0"
 
 #: Words and pairs remembered by one task; beyond that the memory starts afresh.
-CACHE_SIZE = 600_000
+CACHE_SIZE = 200_000
 
 
 class PieceCodec:
@@ -149,20 +151,6 @@ class PieceCodec:
 
 
 CODE_SCHEMA = "ids array<int>, n_tokens long, restored boolean"
-BATCH_CHARS = 4_000_000
-
-
-def batches_by_size(texts: pd.Series, limit: int = BATCH_CHARS) -> Iterator[list[str | None]]:
-    """Cuts a series into lists of about ``limit`` characters, keeping every text whole."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text or "")
-        if size >= limit:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
 
 
 def encode_pieces(
@@ -177,11 +165,11 @@ def encode_pieces(
 
     @F.pandas_udf(CODE_SCHEMA)
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in texts:
-            rows = []
-            for batch in batches_by_size(series):
-                for value, ids in zip(batch, codec.encode(batch), strict=True):
-                    rows.append((ids, len(ids), codec.decode(ids.tolist()) == (value or "")))
+        for batch in in_slices(texts):
+            rows = [
+                (ids, len(ids), codec.decode(ids.tolist()) == (text or ""))
+                for text, ids in zip(batch, codec.encode(batch), strict=True)
+            ]
             yield pd.DataFrame(rows, columns=["ids", "n_tokens", "restored"])
 
     return df.withColumn(result, encode(F.col(text)))
@@ -194,7 +182,7 @@ def decode_pieces(
 
     @F.pandas_udf("string")
     def decode(lists: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in lists:
+        for batch in in_slices(lists):
             yield pd.Series([codec.decode(x if x is not None else ()) for x in batch], dtype=object)
 
     return df.withColumn(result, decode(F.col(ids)))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setlist.llm.columns import in_slices
 from setlist.llm.words import shingle_hashes
 
 #: Labelled texts in the index, picked by hash; one of each group of near copies.
@@ -36,7 +37,7 @@ BLOCK = 64
 PRIOR_WEIGHT = 0.5
 TOXIC_FROM = 0.3
 
-WORD_CACHE = 500_000
+WORD_CACHE = 200_000
 
 
 def word_terms(word: str) -> tuple[str, ...]:
@@ -265,7 +266,7 @@ def score_toxicity(
 
     @F.pandas_udf(TOXICITY_SCHEMA)
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
+        for batch in in_slices(texts):
             rows = []
             for value in batch:
                 counts = counter(value)

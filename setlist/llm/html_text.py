@@ -172,7 +172,6 @@ def main_text(page: str | None) -> str:
     return "\n\n".join(kept)
 
 
-@F.pandas_udf("string")
 def _main_text(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in pages:
         yield pd.Series([main_text(p) for p in batch], dtype=object)
@@ -181,4 +180,4 @@ def _main_text(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
 def extract_main_text(df: DataFrame, html: str = "html", result: str = "text") -> DataFrame:
     """Adds the main text of each whole page: its blocks with white space collapsed, joined by
     an empty line. Null, empty and text-free pages give an empty string."""
-    return df.withColumn(result, _main_text(F.col(html)))
+    return df.withColumn(result, F.pandas_udf(_main_text, "string")(F.col(html)))

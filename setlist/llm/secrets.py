@@ -146,7 +146,6 @@ def scan_text(text: str | None) -> tuple:
 SCAN_COLUMNS = ["n_assign", "n_access", "n_hex", "base_sha256", "spans", "starts", "ends"]
 
 
-@F.pandas_udf(SCAN_SCHEMA)
 def _scan(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in texts:
         yield pd.DataFrame([scan_text(t) for t in batch], columns=SCAN_COLUMNS)
@@ -160,7 +159,7 @@ def scan_secrets(df: DataFrame, text: str = "text", result: str = "secrets") ->
     ``starts`` and ``ends`` hold the same positions. Every row keeps its other columns; equal
     rows get equal results; a null or empty text has no spans.
     """
-    return df.withColumn(result, _scan(F.col(text)))
+    return df.withColumn(result, F.pandas_udf(_scan, SCAN_SCHEMA)(F.col(text)))
 
 
 def mask_text(text: str | None, mask: str = "[SECRET]") -> str | None:
@@ -177,7 +176,6 @@ def mask_text(text: str | None, mask: str = "[SECRET]") -> str | None:
     return "".join(pieces) + text[at:]
 
 
-@F.pandas_udf("string")
 def _mask(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
         yield pd.Series([mask_text(t) for t in batch], dtype=object)
@@ -186,4 +184,4 @@ def _mask(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 def mask_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     """Replaces every reported span of the text column by ``[SECRET]``; rows without one, and
     null texts, are unchanged."""
-    return df.withColumn(text, _mask(F.col(text)))
+    return df.withColumn(text, F.pandas_udf(_mask, "string")(F.col(text)))

@@ -1,67 +1,19 @@
-"""The current table: the newest row of every playlist, kept up to date by merging new loads.
+"""The current table: the newest row of every playlist, as a published table.
 
-Every load is stamped with the clock of the run that appended it, so rows of loads appended
-after the last merge are exactly those newer than the newest load time merged so far. A
-refresh reads only those (the time filter reaches the Parquet scan, and appended loads sit
-together in the files), merges them into the current table so that a row never replaces a
-newer one, and publishes the result as a new version. The newest merged load time and the
-source location are stored as table properties, with the source's row count: the source is
-append-only, so a source with fewer rows than at the last merge was replaced, and the table is
-rebuilt from it. Merging is idempotent, so a refresh that stops part-way and runs again gives
-the same table.
+Loads may be stamped in one order and committed in another, and a source may be corrected in
+place, so neither a time mark nor a row count tells what has changed. Each refresh therefore
+merges the whole source. Rows of one playlist are combined before they are shuffled.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from setlist.layout import LOADED_AT
 from setlist.operators.history import merge_latest
-from setlist.sources.tables import catalog_name, publish_table, sql_string
-
-MERGED_THROUGH = "setlist.merged_through_micros"
-SOURCE_LOCATION = "setlist.source"
-SOURCE_ROWS = "setlist.source_rows"
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def _properties(spark: SparkSession, table: str) -> dict[str, str]:
-    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-
-
-def refresh_current(
-    spark: SparkSession, source: DataFrame, name: str, source_location: str
-) -> str:
-    """Merges the loads of ``source`` not merged yet into the current table ``name`` and
-    returns the new version's path. A table built from another source is rebuilt."""
-    table = catalog_name(spark, name)
-    current, updates = None, source
-    source_rows = source.count()
-    if spark.catalog.tableExists(table):
-        props = _properties(spark, table)
-        same_source = props.get(SOURCE_LOCATION) == source_location
-        grown = int(props.get(SOURCE_ROWS, "-1")) <= source_rows
-        if same_source and grown and MERGED_THROUGH in props:
-            through = EPOCH + dt.timedelta(microseconds=int(props[MERGED_THROUGH]))
-            current = spark.table(table)
-            updates = source.where(F.col(LOADED_AT) > F.lit(through))
-    newest = updates.agg(F.max(F.unix_micros(LOADED_AT))).first()[0]
-    if newest is None and current is not None:
-        return _location(spark, table)
-    path = publish_table(merge_latest(current, updates), name)
-    merged_through = newest if newest is not None else -1
-    spark.sql(
-        f"ALTER TABLE {table} SET TBLPROPERTIES ("
-        f"{sql_string(MERGED_THROUGH)} = {sql_string(str(merged_through))}, "
-        f"{sql_string(SOURCE_LOCATION)} = {sql_string(source_location)}, "
-        f"{sql_string(SOURCE_ROWS)} = {sql_string(str(source_rows))})"
-    )
-    return path
+from setlist.sources.tables import publish_table
 
 
-def _location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return next(r.data_type for r in rows if r.col_name == "Location")
+def refresh_current(source: DataFrame, name: str) -> str:
+    """Publishes the newest row of every playlist of ``source`` as a new version of the table
+    ``name`` and returns the version's path."""
+    return publish_table(merge_latest(None, source), name)

@@ -51,7 +51,6 @@ from setlist.plans.landing import (
     landed_status,
     parse_landing,
     landed_text_rows,
-    read_if_exists,
 )
 from setlist.plans.staging import malformed_token_lists, stage_playlists
 from setlist.sources.tables import (
@@ -61,6 +60,7 @@ from setlist.sources.tables import (
     new_run_dir,
     publish_table,
     publish_view,
+    read_appended,
     read_table,
     register_external_table,
     register_table_at,
@@ -270,12 +270,8 @@ def outliers_all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upserts the loads not merged yet into the current table (newest row per playlist)
-    and returns the table."""
-    path = refresh_current(
-        spark, _source(spark, tables_dir), CURRENT_TABLE, table_path(tables_dir, SOURCE)
-    )
-    return spark.read.parquet(path)
+    """Publishes the current table (newest row per playlist) and returns it."""
+    return spark.read.parquet(refresh_current(_source(spark, tables_dir), CURRENT_TABLE))
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,17 +320,19 @@ def landed_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_text_rows(read_table(spark, tables_dir, LANDED), layout)
 
 
-def ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Appends the loadable arrived files to a source table in this run's folder, reports
-    rejected files next to it, and returns the appended rows."""
+def ingest(spark: SparkSession, tables_dir: str, source_path: str | None = None) -> DataFrame:
+    """Appends the loadable arrived files not loaded yet to the source table at
+    ``source_path`` (default: a new table in this run's folder), stores the report on all files,
+    and returns the rows of that table."""
     layout, columns = _layout(spark, tables_dir)
     run = new_run_dir(spark, "ingest")
+    source_path = source_path or f"{run}/{SOURCE}"
     result = ingest_landed_files(
-        spark, read_table(spark, tables_dir, LANDED), layout, columns, f"{run}/{SOURCE}"
+        spark, read_table(spark, tables_dir, LANDED), layout, columns, source_path
     )
     spark.createDataFrame(result.status, "file_name string, status string, reason string, data_rows bigint") \
         .write.parquet(f"{run}/landed_file_status")
-    appended = read_if_exists(spark, f"{run}/{SOURCE}")
+    appended = read_appended(spark, source_path)
     if appended is None:
         return spark.createDataFrame([], SOURCE_DDL).select(*columns)
     return appended.select(*columns)
@@ -345,10 +343,12 @@ def landed_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     nothing is written."""
     layout, columns = _layout(spark, tables_dir)
     landing = parse_landing(read_table(spark, tables_dir, LANDED), layout)
-    loadable = [f for f, s, _, _ in collect_status(landing.status()) if s == "loaded"]
-    rows = landing.rows(layout, columns, dt.datetime.now(dt.timezone.utc), loadable)
-    report = check_report(stage_playlists(rows), _rules(spark, tables_dir)).collect()
-    landing.release()
+    try:
+        loadable = [f for f, s, _, _ in collect_status(landing.status()) if s == "loaded"]
+        rows = landing.rows(layout, columns, dt.datetime.now(dt.timezone.utc), loadable)
+        report = check_report(stage_playlists(rows), _rules(spark, tables_dir)).collect()
+    finally:
+        landing.release()
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -358,7 +358,10 @@ def landed_failing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from and the failed value."""
     layout, columns = _layout(spark, tables_dir)
     landing = parse_landing(read_table(spark, tables_dir, LANDED), layout)
-    loadable = [f for f, s, _, _ in collect_status(landing.status()) if s == "loaded"]
+    try:
+        loadable = [f for f, s, _, _ in collect_status(landing.status()) if s == "loaded"]
+    finally:
+        landing.release()  # a cache left behind would hide files that arrive later
     rows = landing.rows(
         layout, columns, dt.datetime.now(dt.timezone.utc), loadable, extra=("line_no",)
     )
@@ -382,20 +385,25 @@ def gated_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, tables_dir: str, source_path: str | None = None
+) -> DataFrame:
     """The daily build: append the loadable arrived files to the source, then run the gated
-    ratio build over the whole source (history plus the new loads)."""
+    ratio build over the whole source: the history and all loads at ``source_path`` (default: a
+    new table in this run's folder)."""
     layout, columns = _layout(spark, tables_dir)
     history = _source(spark, tables_dir).select(*columns)
     run = new_run_dir(spark, "daily_refresh")
-    appended_path = f"{run}/{SOURCE}_appended"
+    appended_path = source_path or f"{run}/{SOURCE}_appended"
+    earlier = read_appended(spark, appended_path)
+    known = history if earlier is None else history.unionByName(earlier.select(*columns))
     result = ingest_landed_files(
         spark, read_table(spark, tables_dir, LANDED), layout, columns, appended_path,
-        existing=history,
+        existing=known,
     )
     spark.createDataFrame(result.status, "file_name string, status string, reason string, data_rows bigint") \
         .write.parquet(f"{run}/landed_file_status")
-    appended = read_if_exists(spark, appended_path)
+    appended = read_appended(spark, appended_path)
     source = history if appended is None else history.unionByName(appended.select(*columns))
     return gated_ratio_build(
         source, _rules(spark, tables_dir), _contract(spark, tables_dir, "staging"), RATIO_TABLE

@@ -2,9 +2,10 @@
 
 A file is judged whole: any broken header, field count or integer rejects all of it. The
 per-file report is the only thing collected to the driver (one row per arrived file). The
-rows themselves go from the landing table to the source table in one distributed write job,
-which commits all of its files or none, so a run that stops part-way can simply be run again:
-files whose name is already in the source are skipped, and every file is appended once.
+rows themselves go from the landing table to the source table in one distributed write job
+with a folder of its own. The folder counts once the job is complete, so a run that stops
+part-way can simply be run again: files of complete runs are skipped, and every file is
+appended once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from setlist.layout import LOAD_ID, LOAD_KEYS, LOADED_AT
 from setlist.operators.contracts import ContractColumn, normalize_type
@@ -31,7 +31,7 @@ from setlist.sources.delimited import (
     status_from_bound,
     typed_rows,
 )
-from setlist.sources.tables import append_rows, spread
+from setlist.sources.tables import append_rows, read_appended, spread
 
 LOG = logging.getLogger(__name__)
 
@@ -164,13 +164,6 @@ def already_loaded(existing: DataFrame | None, files: Sequence[str]) -> set[str]
     return {r[0] for r in found}
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 @dataclass(frozen=True)
 class IngestResult:
     loaded_at: dt.datetime
@@ -205,7 +198,7 @@ def ingest_landed_files(
                 LOG.warning("rejected %s (%s, %d data rows)", name, reason, rows)
         loadable = [f for f, s, _, _ in status if s == "loaded"]
         if existing is None:
-            existing = read_if_exists(spark, target_path)
+            existing = read_appended(spark, target_path)
         skipped = already_loaded(existing, loadable)
         todo = [f for f in loadable if f not in skipped]
         if todo:

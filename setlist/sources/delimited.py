@@ -49,7 +49,7 @@ class FileLayout:
 
 def unquote(field: Column) -> Column:
     """Removes enclosing double quotes and undoubles inner quotes."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'\A"(.*)"\z', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)\A"(.*)"\z', 1), '""', '"')
     return F.when(field.rlike(QUOTED_PATTERN), inner).otherwise(field)
 
 

@@ -47,8 +47,16 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Appends ``df`` to the table at ``path`` in one write job (all files or none)."""
-    df.write.mode("append").parquet(path)
+    """Appends rows to the table at ``path`` as one run in a folder of its own. The run counts
+    once Spark has marked it complete, so rows of a run that broke off are never read."""
+    df.write.parquet(f"{path}/run-{uuid.uuid4().hex}")
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all complete runs appended to ``path``; None when there is none."""
+    runs = [f"{path}/{name}" for name in list_folders(spark, path) if name.startswith("run-")]
+    complete = [run for run in runs if is_file(spark, f"{run}/_SUCCESS")]
+    return spark.read.parquet(*complete) if complete else None
 
 
 def sql_string(text: str) -> str:

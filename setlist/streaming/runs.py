@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from setlist.layout import SOURCE_DDL
 from setlist.operators.contracts import contract_from_table
 from setlist.operators.quality import rules_from_table
-from setlist.plans.landing import file_layout, read_if_exists
-from setlist.sources.tables import new_run_dir, read_table, table_path
+from setlist.plans.landing import file_layout
+from setlist.sources.tables import new_run_dir, read_appended, read_table, table_path
 from setlist.streaming import jobs as stream_jobs
 
 SOURCE = "playlist_summary"
@@ -83,17 +83,18 @@ def source_freshness(
 
 def ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the arrived files of the landing table as a stream into a source table in this
-    run's folder; returns the appended rows."""
+    run's folder; returns the appended rows. One batch takes all lines that are there, since a
+    file's lines may lie in several parts of the table and a file is judged whole."""
     run = new_run_dir(spark, "stream_ingest")
     contract = contract_from_table(read_table(spark, tables_dir, "contract_columns"), "source")
     columns = [c.column_name for c in contract]
     landing = table_path(tables_dir, "landed_lines")
-    lines = stream_jobs.read_stream(spark, landing, read_table(spark, tables_dir, "landed_lines").schema, 1)
+    lines = stream_jobs.read_stream(spark, landing, read_table(spark, tables_dir, "landed_lines").schema)
     stream_jobs.ingest_stream(
         lines, file_layout(contract), columns, f"{run}/{SOURCE}", f"{run}/file_status",
         f"{run}/checkpoint",
     ).awaitTermination()
-    appended = read_if_exists(spark, f"{run}/{SOURCE}")
+    appended = read_appended(spark, f"{run}/{SOURCE}")
     if appended is None:
         return spark.createDataFrame([], SOURCE_DDL).select(*columns)
     return appended.select(*columns)

@@ -92,48 +92,27 @@ def test_contract_jobs_find_no_problem(spark, scale, request):
     assert jobs.staging_contract(spark, tables).count() == 0
 
 
-def test_current_table_merges_only_new_loads(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-
+def current_rows(spark, source, name):
     from setlist.plans.current import refresh_current
 
-    source = spark.read.parquet(f"{sf001}/playlist_summary.parquet")
-    times = sorted(r[0] for r in source.select("meta_change_timestamp").distinct().collect())
-    cut = times[len(times) // 2]
-    history = str(tmp_path / "history")
-    # The source grows by appends: first the older loads, then the newer ones.
-    source.where(F.col("meta_change_timestamp") < cut).write.parquet(history)
-    first = refresh_current(spark, spark.read.parquet(history), "current_test", history)
-    source.where(F.col("meta_change_timestamp") >= cut).write.mode("append").parquet(history)
-    grown = spark.read.parquet(history)
-    second = refresh_current(spark, grown, "current_test", history)
-    assert first != second
-    expected = sorted(tuple(r) for r in latest_rows(source).collect())
-    assert sorted(tuple(r) for r in spark.read.parquet(second).collect()) == expected
-    # With nothing new, the table stays as it is; a rerun gives the same table.
-    assert refresh_current(spark, grown, "current_test", history).rstrip("/").endswith(
-        second.rstrip("/").split("/")[-1]
-    )
-    # The second refresh read only the new loads: the time filter reaches the scan.
-    props = {r[0]: r[1] for r in spark.sql("SHOW TBLPROPERTIES setlist.current_test").collect()}
-    through = int(props["setlist.merged_through_micros"])
-    newest = grown.agg(F.max(F.unix_micros("meta_change_timestamp"))).first()[0]
-    assert through == newest
-
-
-def test_current_table_rebuilds_when_source_is_replaced(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
+    return sorted(tuple(r) for r in spark.read.parquet(refresh_current(source, name)).collect())
 
-    from setlist.plans.current import refresh_current
+
+def test_current_table_follows_late_commits_and_corrections(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
 
     source = spark.read.parquet(f"{sf001}/playlist_summary.parquet")
-    history = str(tmp_path / "history")
-    source.write.parquet(history)
-    refresh_current(spark, spark.read.parquet(history), "replaced_test", history)
-    # The source is replaced in place by a smaller, older slice: the table is rebuilt.
     times = sorted(r[0] for r in source.select("meta_change_timestamp").distinct().collect())
-    older = source.where(F.col("meta_change_timestamp") < times[len(times) // 2])
-    older.write.mode("overwrite").parquet(history)
-    path = refresh_current(spark, spark.read.parquet(history), "replaced_test", history)
-    expected = sorted(tuple(r) for r in latest_rows(older).collect())
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == expected
+    late = F.col("meta_change_timestamp") == times[-2]
+    history = str(tmp_path / "history")
+    source.where(~late).write.parquet(history)
+    first = current_rows(spark, spark.read.parquet(history), "current_test")
+    # A load stamped before the newest one is committed after it was merged.
+    source.where(late).write.mode("append").parquet(history)
+    second = current_rows(spark, spark.read.parquet(history), "current_test")
+    assert first != second == sorted(tuple(r) for r in latest_rows(source).collect())
+    # Values are corrected in place; the number of rows stays.
+    corrected = source.withColumn("streams", F.lit(7).cast("bigint"))
+    corrected.write.mode("overwrite").parquet(history)
+    third = current_rows(spark, spark.read.parquet(history), "current_test")
+    assert third == sorted(tuple(r) for r in latest_rows(corrected).collect())

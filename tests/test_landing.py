@@ -13,6 +13,7 @@ from setlist.layout import MISSING_VALUE_SPELLINGS
 from setlist.operators.contracts import contract_from_table
 from setlist.plans import jobs
 from setlist.plans.landing import file_layout, ingest_landed_files, landed_status
+from setlist.sources.tables import read_appended
 
 WHOLE = re.compile(r"[+-]?[0-9]+(\.0*)?")
 
@@ -144,7 +145,7 @@ def test_ingest_appends_each_file_once_and_resumes(spark, sf001, tmp_path):
     target = str(tmp_path / "source")
     clock = dt.datetime(2026, 7, 8, 6, 0, tzinfo=dt.timezone.utc)
     first = ingest_landed_files(spark, lines, layout, columns, target, loaded_at=clock)
-    loaded = spark.read.parquet(target)
+    loaded = read_appended(spark, target)
     expected = sum(n for _, s, _, n in first.status if s == "loaded")
     assert loaded.count() == expected and expected > 0
     assert loaded.columns == columns
@@ -154,7 +155,7 @@ def test_ingest_appends_each_file_once_and_resumes(spark, sf001, tmp_path):
     # A second run over the same arrived files (a restart) appends nothing more.
     second = ingest_landed_files(spark, lines, layout, columns, target)
     assert second.appended == [] and sorted(second.skipped) == sorted(first.appended)
-    assert spark.read.parquet(target).count() == expected
+    assert read_appended(spark, target).count() == expected
 
 
 def test_broken_file_is_rejected_whole(spark, tmp_path):
@@ -192,7 +193,7 @@ def test_broken_file_is_rejected_whole(spark, tmp_path):
         loaded_at=dt.datetime(2026, 7, 8, tzinfo=dt.timezone.utc),
     )
     assert sorted(result.appended) == ["index.txt", "ok.txt"]
-    stored = spark.read.parquet(target)
+    stored = read_appended(spark, target)
     assert stored.count() == 3
     assert stored.where("meta_integration_identifier = 'index.txt'").first()["streams"] == 3
 
@@ -265,7 +266,7 @@ def test_resume_appends_only_new_files(spark, sf001, tmp_path):
     both = ingest_landed_files(spark, lines, layout, columns, target)
     assert one.appended == [first_file]
     assert both.appended == [second_file] and both.skipped == [first_file]
-    stored = spark.read.parquet(target).groupBy("meta_integration_identifier").count().collect()
+    stored = read_appended(spark, target).groupBy("meta_integration_identifier").count().collect()
     expected = {f: n for f, s, _, n in both.status}
     assert {r[0]: r[1] for r in stored} == expected
 
@@ -298,7 +299,7 @@ def test_ingest_files_from_disk(spark, sf001, tmp_path):
     first = ingest_delimited_files(spark, f"{folder}/*.csv", layout, columns, target)
     again = ingest_delimited_files(spark, f"{folder}/*.csv", layout, columns, target)
     assert len(first.appended) == 2 and again.appended == []
-    assert spark.read.parquet(target).count() == source.count()
+    assert read_appended(spark, target).count() == source.count()
 
 
 def test_rejected_files_are_logged(spark, caplog, tmp_path):
@@ -320,3 +321,49 @@ def test_rejected_files_are_logged(spark, caplog, tmp_path):
         )
     assert result.rejected == [("broken.txt", "missing_column")]
     assert "broken.txt" in caplog.text and "missing_column" in caplog.text
+
+
+def test_a_run_that_broke_off_is_loaded_again(spark, sf001, tmp_path):
+    """Half of a run's part files without its completion mark, as after a lost driver."""
+    source = str(tmp_path / "source")
+    whole = sorted(map(str, jobs.ingest(spark, sf001, source).collect()))
+    (run,) = (tmp_path / "source").iterdir()
+    (run / "_SUCCESS").unlink()
+    next(run.glob("part-*.parquet")).unlink()
+    assert read_appended(spark, source) is None
+    again = jobs.ingest(spark, sf001, source)
+    strip = "meta_change_timestamp"
+    assert again.drop(strip).count() == len(whole)
+
+
+def test_a_second_day_keeps_the_first(spark, sf001, tmp_path):
+    source = str(tmp_path / "source")
+    first = jobs.ingest(spark, sf001, source).count()
+    assert jobs.ingest(spark, sf001, source).count() == first > 0
+
+
+def test_files_that_arrive_after_a_failure_report_load_in_full(spark, sf001, tmp_path):
+    folder = tmp_path / "tables"
+    for name in ("landed_lines", "contract_columns", "quality_rules"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    before = jobs.ingest(spark, str(folder)).count()
+    jobs.landed_failing_rows(spark, str(folder)).count()
+    landing = f"{folder}/landed_lines.parquet"
+    name = jobs.ingest(spark, str(folder)).first()["meta_integration_identifier"]
+    lines = spark.read.parquet(landing).where(f"file_name = '{name}'")
+    later = lines.selectExpr("'later.txt' AS file_name", "line_no", "line").toPandas()
+    spark.createDataFrame(later, lines.schema).write.mode("append").parquet(landing)
+    rows = jobs.ingest(spark, str(folder))
+    added = rows.where("meta_integration_identifier = 'later.txt'").count()
+    assert added == rows.where(f"meta_integration_identifier = '{name}'").count() > 0
+    assert rows.count() == before + added
+
+
+@pytest.mark.parametrize("mark", ["\r", "\x85", "\u2028"])
+def test_quoted_fields_keep_line_separators(spark, mark):
+    from pyspark.sql import functions as F
+
+    from setlist.sources.delimited import unquote
+
+    df = spark.createDataFrame([(f'"a{mark}b"',)], "field string")
+    assert df.select(unquote(F.col("field"))).first()[0] == f"a{mark}b"

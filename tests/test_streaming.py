@@ -15,6 +15,7 @@ from setlist.operators.history import latest_rows
 from setlist.operators.quality import check_report, check_report_by, rules_from_table
 from setlist.plans.landing import file_layout, landed_rows
 from setlist.plans.staging import stage_playlists
+from setlist.sources.tables import read_appended
 from setlist.streaming import jobs as sj
 from tests.oracle import normalize
 
@@ -103,7 +104,7 @@ def test_stream_ingest_loads_each_file_once(spark, odd, tmp_path):
             f"{landing}/*"
         )
         sj.ingest_stream(stream, layout, columns, target, status, ck).awaitTermination()
-    loaded = spark.read.parquet(target)
+    loaded = read_appended(spark, target)
     stamp = dt.datetime(2026, 7, 8, tzinfo=UTC)
     expected = landed_rows(lines, layout, columns, stamp)
     # Appended rows equal the batch loader's rows, ignoring the per-batch load time.
@@ -116,3 +117,23 @@ def test_stream_ingest_loads_each_file_once(spark, odd, tmp_path):
         F.countDistinct("meta_change_timestamp").alias("n")
     )
     assert per_file.where("n > 1").count() == 0
+
+
+def test_streamed_files_are_judged_whole_when_split_over_parts(spark, odd, tmp_path):
+    """The lines of a file may lie in several parts of the landing table."""
+    from pyspark.sql import functions as F
+
+    from setlist.plans import jobs
+    from setlist.streaming import runs
+
+    folder = str(tmp_path / "tables")
+    spark.read.parquet(f"{odd}/landed_lines.parquet").repartition(4).write.parquet(
+        f"{folder}/landed_lines.parquet"
+    )
+    spark.read.parquet(f"{odd}/contract_columns.parquet").write.parquet(
+        f"{folder}/contract_columns.parquet"
+    )
+    count = F.count("*")
+    streamed = runs.ingest(spark, folder).groupBy("meta_integration_identifier").agg(count)
+    loaded = jobs.ingest(spark, folder).groupBy("meta_integration_identifier").agg(count)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, loaded.collect()))

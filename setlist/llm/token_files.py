@@ -29,8 +29,8 @@ FOOTER = "<IBI"  # frames, descriptor, magic number
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 NO_ID = -(1 << 63)  # stands for a null document id
-CACHE_SIZE = 300_000
-BATCH_ROWS = 250
+CACHE_SIZE = 50_000
+BATCH_ROWS = 100
 
 
 def checksum(data: bytes) -> int:

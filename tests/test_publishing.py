@@ -109,13 +109,13 @@ def test_republishing_with_other_columns(spark, tmp_path):
 
 
 def test_append_doubles_and_replace_does_not(spark, tmp_path):
-    from setlist.sources.tables import append_rows, publish_table
+    from setlist.sources.tables import append_rows, publish_table, read_appended
 
     rows = spark.range(5)
     target = str(tmp_path / "appended")
     append_rows(rows, target)
     append_rows(rows, target)
-    assert spark.read.parquet(target).count() == 10
+    assert read_appended(spark, target).count() == 10
     root = str(tmp_path / "tables")
     publish_table(rows, "replace_test", root)
     publish_table(rows, "replace_test", root)

@@ -12,13 +12,16 @@ are in no report, so they are never read.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ FOOTER = "<IBI"  # frames, descriptor, magic number
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 NO_ID = -(1 << 63)  # stands for a null document id
-CACHE_SIZE = 50_000
+CACHE_SIZE = 200_000
 BATCH_ROWS = 100
 
 
@@ -114,6 +117,8 @@ class TokenEncoder:
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
+        # Spark gives each task its core; threads of the tokenizer's own would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -162,7 +167,16 @@ class TokenEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str, end_id: int) -> TokenEncoder:
+    """The encoder that all tasks of one Python worker share."""
+    return TokenEncoder(tokenizer_file, end_id)
+
+
 MANIFEST = "part int, file string, n_docs long, n_tokens long"
+MANIFEST_ARROW = pa.schema(
+    [("part", pa.int32()), ("file", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]
+)
 
 
 def write_token_files(
@@ -186,27 +200,28 @@ def write_token_files(
         .withColumn("part", F.spark_partition_id())
     )
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, keys, total, part = None, [], 0, 0
         for batch in batches:
             if file is None and len(batch):
-                part = int(batch["part"].iloc[0])
+                part = batch["part"][0].as_py()
                 uri = f"{folder}/{part:06d}-{uuid.uuid4().hex}.tokens"
                 file = open_file(uri, "wb")
-                frames, encoder = FrameWriter(file), TokenEncoder(tokenizer_file, end_id)
-            keys += batch["doc_id"].astype("Int64").fillna(NO_ID).tolist()
+                frames, encoder = FrameWriter(file), worker_encoder(tokenizer_file, end_id)
+            keys.append(batch["doc_id"].fill_null(NO_ID).to_numpy(zero_copy_only=False))
             for start in range(0, len(batch), BATCH_ROWS):
-                for code in encoder.encode(batch["text"].iloc[start:start + BATCH_ROWS].tolist()):
+                for code in encoder.encode(batch["text"].slice(start, BATCH_ROWS).to_pylist()):
                     frames.add(code)
                     total += len(code) // 4
         if file is not None:
-            frames.add(np.array(keys, "<i8").tobytes())
+            ids = np.concatenate(keys).astype("<i8")
+            frames.add(ids.tobytes())
             frames.finish()
             file.close()
-            columns = ["part", "file", "n_docs", "n_tokens"]
-            yield pd.DataFrame([(part, uri, len(keys), total)], columns=columns)
+            row = {"part": [part], "file": [uri], "n_docs": [len(ids)], "n_tokens": [total]}
+            yield pa.RecordBatch.from_pydict(row, schema=MANIFEST_ARROW)
 
-    ordered.mapInPandas(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

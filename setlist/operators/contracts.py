@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 PROBLEM_SCHEMA = "column_name string, expected string, actual string, problem string"
 
-# A contract table is configuration; refuse to pull anything larger to the driver.
-MAX_CONTRACT_COLUMNS = 100_000
-
 
 class ContractError(ValueError):
     """Raised when a table does not match its enforced contract."""
@@ -50,22 +47,13 @@ def contract_from_table(contract: DataFrame, model: str) -> list[ContractColumn]
     rows = (
         contract.where(contract["model"] == model)
         .select("ordinal", "column_name", "data_type", "description")
-        .limit(MAX_CONTRACT_COLUMNS + 1)
         .collect()
     )
-    if len(rows) > MAX_CONTRACT_COLUMNS:
-        raise ValueError("the contract table is too large to be configuration")
     # Repeated rows are copies; dropping them here avoids a shuffle for a tiny table.
     unique = dict.fromkeys(ContractColumn(*r) for r in rows)
     return sorted(unique, key=lambda c: (c.ordinal, c.column_name))
 
 
-def contract_schema(columns: Sequence[ContractColumn]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(c.column_name, T.DataType.fromDDL(c.data_type), True) for c in columns]
-    )
-
-
 def schema_problems(
     schema: T.StructType, expected: Sequence[ContractColumn]
 ) -> list[tuple[str, str | None, str | None, str]]:

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 RULE_KINDS = ("not_null", "unique", "length_between", "values_between", "expression")
 SEVERITIES = ("error", "warn")
 
-# A rules table is configuration; refuse to pull anything larger to the driver.
-MAX_RULES = 10_000
-
 REPORT_COLUMNS = ("check_id", "column_name", "rule", "severity", "failures", "status")
 
 
@@ -61,9 +58,7 @@ def rules_from_table(rules: DataFrame) -> list[Rule]:
         "check_id", "column_name", "rule", "min_value", "max_value", "expression", "scope",
         "severity",
     )
-    rows = rules.select(*fields).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; the rules table is not configuration")
+    rows = rules.select(*fields).collect()
     # Repeated rows are copies; dropping them here avoids a shuffle for a tiny table.
     out = [Rule(**dict(zip(fields, r))) for r in dict.fromkeys(tuple(r) for r in rows)]
     ids = [r.check_id for r in out]

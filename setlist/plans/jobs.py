@@ -64,7 +64,6 @@ from setlist.sources.tables import (
     read_table,
     register_external_table,
     register_table_at,
-    spread,
     table_path,
 )
 
@@ -95,12 +94,6 @@ def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SOURCE)
 
 
-def _source_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The source for jobs that parse every row's tokens or fan rows out: spread over all
-    cores when it has fewer splits (a no-op for large inputs)."""
-    return spread(_source(spark, tables_dir))
-
-
 def _rules(spark: SparkSession, tables_dir: str):
     return rules_from_table(read_table(spark, tables_dir, RULES))
 
@@ -122,19 +115,19 @@ def _metric_columns(staged: DataFrame) -> list[str]:
 
 def stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the staged playlists as a view evaluated on each read and returns it."""
-    return publish_view(stage_playlists(_source_spread(spark, tables_dir)), STAGED_VIEW)
+    return publish_view(stage_playlists(_source(spark, tables_dir)), STAGED_VIEW)
 
 
 def ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the ratio table with staged rows plus premium columns and four ratios."""
-    staged = stage_playlists(_source_spread(spark, tables_dir), PREMIUM_COLUMNS)
+    staged = stage_playlists(_source(spark, tables_dir), PREMIUM_COLUMNS)
     path = publish_table(playlist_ratios(staged), RATIO_TABLE)
     return spark.read.parquet(path)
 
 
 def mau_growth_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows with month-over-month growth of monthly listeners (no premium input)."""
-    return mau_growth(stage_playlists(_source_spread(spark, tables_dir)))
+    return mau_growth(stage_playlists(_source(spark, tables_dir)))
 
 
 def malformed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +159,7 @@ def failing_check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes source rows into a clean table and a quarantine table in one write, and
     returns the quarantined rows with the checks they fail."""
-    source = _source_spread(spark, tables_dir)
+    source = _source(spark, tables_dir)
     routed = with_failed_checks(source, _rules(spark, tables_dir))
     path = publish_table(routed, "playlist_routed", partition_by=("quarantined",))
     source_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)
@@ -237,13 +230,13 @@ def publish_documented_source(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows above the approximate 0.99 quantile of monthly_stream30s."""
-    staged = stage_playlists(_source_spread(spark, tables_dir))
+    staged = stage_playlists(_source(spark, tables_dir))
     return right_tail_outliers(staged, "monthly_stream30s", 0.99)
 
 
 def outliers_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outlier check with the quantile read as an offset into 10,000 buckets."""
-    staged = stage_playlists(_source_spread(spark, tables_dir))
+    staged = stage_playlists(_source(spark, tables_dir))
     return right_tail_outliers(staged, "monthly_stream30s", 0.99, legacy_offset=True)
 
 

@@ -31,27 +31,14 @@ from setlist.sources.delimited import (
     status_from_bound,
     typed_rows,
 )
-from setlist.sources.tables import append_rows, read_appended, spread
+from setlist.sources.tables import append_rows, read_appended
 
 LOG = logging.getLogger(__name__)
 
-# The arrived-file report is collected to the driver; refuse batches beyond this size.
-MAX_FILES_PER_RUN = 1_000_000
-
-# File lists up to this length filter as literals (pushed to the scan); longer lists become a
-# semi join, broadcast while the list is short enough to be a small table.
-LITERAL_FILTER_MAX = 1_000
-BROADCAST_NAMES_MAX = 100_000
-
-
 def keep_files(df: DataFrame, files: Sequence[str], column: str = "file_name") -> DataFrame:
     """Rows of ``df`` whose ``column`` is one of ``files``."""
-    files = list(files)
-    if len(files) <= LITERAL_FILTER_MAX:
-        return df.where(F.col(column).isin(files))
     names = df.sparkSession.createDataFrame([(f,) for f in files], f"`{column}` string")
-    side = F.broadcast(names) if len(files) <= BROADCAST_NAMES_MAX else names
-    return df.join(side, column, "left_semi")
+    return df.join(names, column, "left_semi")
 
 
 def file_layout(source_contract: Sequence[ContractColumn]) -> FileLayout:
@@ -64,7 +51,7 @@ def file_layout(source_contract: Sequence[ContractColumn]) -> FileLayout:
 
 def landed_status(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """file_name, status, reason, data_rows for every arrived file."""
-    return file_status(parse_lines(spread(lines)), layout)
+    return file_status(parse_lines(lines), layout)
 
 
 def landed_header_drift(lines: DataFrame, layout: FileLayout) -> DataFrame:
@@ -74,7 +61,7 @@ def landed_header_drift(lines: DataFrame, layout: FileLayout) -> DataFrame:
 def landed_text_rows(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Every data line of every file as named text fields: file_name, line_no and the file
     columns, quoting undone and missing-value spellings NULL, no conversion."""
-    bound = bind_fields(parse_lines(spread(lines)), layout)
+    bound = bind_fields(parse_lines(lines), layout)
     return bound.select("file_name", "line_no", *layout.columns)
 
 
@@ -142,17 +129,14 @@ class ParsedLanding:
 
 
 def parse_landing(lines: DataFrame, layout: FileLayout) -> ParsedLanding:
-    parsed = parse_lines(spread(lines))
+    parsed = parse_lines(lines)
     head = headers(parsed, layout)
     bound = bind_fields(parsed, layout, head).persist(StorageLevel.MEMORY_AND_DISK)
     return ParsedLanding(head, bound)
 
 
 def collect_status(status: DataFrame) -> list[tuple[str, str, str | None, int]]:
-    rows = status.limit(MAX_FILES_PER_RUN + 1).collect()
-    if len(rows) > MAX_FILES_PER_RUN:
-        raise ValueError(f"more than {MAX_FILES_PER_RUN} files arrived in one batch")
-    return sorted((r.file_name, r.status, r.reason, r.data_rows) for r in rows)
+    return sorted((r.file_name, r.status, r.reason, r.data_rows) for r in status.collect())
 
 
 def already_loaded(existing: DataFrame | None, files: Sequence[str]) -> set[str]:

@@ -6,8 +6,7 @@ first header field is a row-number column. Fields are split on tabs outside doub
 empty lines are skipped. Columns bind by header name, never by position.
 
 Parsing is per line with JVM regular expressions, so lines of one file spread over any
-number of tasks. The per-file header is joined back to the data lines; that side has one
-row per file and is broadcast only after its row count has been checked.
+number of tasks. The per-file header, one row per file, is joined back to the data lines.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setlist.layout import MISSING_VALUE_SPELLINGS
@@ -31,9 +30,6 @@ INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
 # Status reasons, in the order they are reported when several apply.
 REASONS = ("missing_column", "unknown_column", "field_count", "bad_integer")
 
-# Files per landing batch up to which the header side is broadcast to the data lines.
-BROADCAST_MAX_FILES = 20_000
-
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -108,24 +104,16 @@ def headers(parsed: DataFrame, layout: FileLayout) -> DataFrame:
     )
 
 
-def _sized_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcasts ``small`` when a count proves it has at most ``max_rows`` rows; otherwise
-    leaves the join strategy to the planner (sort-merge with skew splitting)."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def bind_fields(
     parsed: DataFrame,
     layout: FileLayout,
     head: DataFrame | None = None,
-    max_broadcast_files: int = BROADCAST_MAX_FILES,
 ) -> DataFrame:
     """Data lines (non-blank, after the header) with one text column per declared column,
     missing-value spellings as NULL, plus per-line flags ``bad_field_count`` and
     ``bad_integer``. A column absent from the header, or past the end of a short line, is
     NULL; unknown columns are ignored."""
-    head = _sized_broadcast(head if head is not None else headers(parsed, layout), max_broadcast_files)
+    head = head if head is not None else headers(parsed, layout)
     data = parsed.where((F.col("line_no") > 1) & ~F.col("is_blank"))
     joined = data.join(head, "file_name", "left")
     values = {
@@ -183,12 +171,10 @@ def status_from_bound(bound: DataFrame, head: DataFrame) -> DataFrame:
     )
 
 
-def file_status(
-    parsed: DataFrame, layout: FileLayout, max_broadcast_files: int = BROADCAST_MAX_FILES
-) -> DataFrame:
+def file_status(parsed: DataFrame, layout: FileLayout) -> DataFrame:
     """Per-file status of parsed lines; see ``status_from_bound``."""
     head = headers(parsed, layout)
-    return status_from_bound(bind_fields(parsed, layout, head, max_broadcast_files), head)
+    return status_from_bound(bind_fields(parsed, layout, head), head)
 
 
 def header_drift(parsed: DataFrame, layout: FileLayout) -> DataFrame:
@@ -218,28 +204,30 @@ def typed_rows(bound: DataFrame, layout: FileLayout) -> DataFrame:
     return bound.select("file_name", "line_no", *out)
 
 
-# A landed file is read by one task; larger files must be split before they land.
-MAX_FILE_BYTES = 1 << 30
-
-
-def read_delimited_files(spark, path: str, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
     """Arrived tab-separated files under ``path`` (a file, folder or pattern) as rows of
     (file_name, line_no, line), the shape the loader parses.
 
-    Each file is read by one task, the same unit the loader accepts or rejects, and its lines
-    spread over all tasks afterwards. File sizes are checked first from the file listing
-    (no content is read), and a file above ``max_file_bytes`` is refused."""
-    listing = spark.read.format("binaryFile").load(path).select("path", "length")
-    too_big = listing.where(F.col("length") > max_file_bytes).limit(5).collect()
-    if too_big:
-        names = ", ".join(f"{r.path} ({r.length} bytes)" for r in too_big)
-        raise ValueError(f"files above {max_file_bytes} bytes must be split before loading: {names}")
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    A file of any size is read in splits by many tasks. Rows are numbered in reading order
+    within a split; the row counts of the splits before it, one number per split, turn that
+    into the line number. A file without any line has no rows."""
+    read = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    lines = raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    splits = read.groupBy("file_name", "split").agg(
+        F.min("place").alias("first"), F.count("*").alias("n")
+    ).select(
+        "file_name", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    line_no = F.col("before") + F.col("place") - F.col("first") + 1
+    return read.join(splits, ["file_name", "split"]).select(
+        "file_name", line_no.alias("line_no"), "line"
     )
 
 

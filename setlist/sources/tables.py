@@ -39,13 +39,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/setlist/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` as the full new content of the table at ``path`` and returns a reader
-    of the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def append_rows(df: DataFrame, path: str) -> None:
     """Appends rows to the table at ``path`` as one run in a folder of its own. The run counts
     once Spark has marked it complete, so rows of a run that broke off are never read."""
@@ -218,31 +211,6 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-# Inputs up to this estimated size may be spread over all cores before CPU-heavy parsing.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spreads a small input (at most ``max_bytes`` by the optimizer's estimate) that has
-    fewer splits than the session has cores over all of them, with one round-robin shuffle.
-    Any larger input is returned unchanged, so no shuffle is ever added at scale."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        size = estimated_bytes(df)
-    except Exception:
-        # Sessions without JVM access (Spark Connect) expose neither; keep the input as it is.
-        return df
-    if splits >= cores or size > max_bytes:
-        return df
-    return df.repartition(cores)
-
-
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (Hadoop file system); empty when it is absent."""
     jvm = spark.sparkContext._jvm

@@ -136,7 +136,6 @@ def check_report_stream(
 
 
 LOAD_BUCKETS = 256
-TOUCHED_BROADCAST_MAX = 100_000
 
 
 def _load_bucket() -> Column:
@@ -177,10 +176,10 @@ def check_failures_per_load_stream(
             .partitionBy("load_bucket", "batch_id")
             .parquet(partials_path)
         )
-        touched = partials.select(*LOAD_KEYS, "load_bucket").distinct().collect()
+        touched = partials.select("load_bucket").distinct().collect()
         loads = partials.select(*LOAD_KEYS).distinct()
         stored = spark.read.parquet(partials_path)
-        buckets = sorted({r.load_bucket for r in touched})
+        buckets = sorted(r.load_bucket for r in touched)
         relevant = stored.where(
             F.col("load_bucket").isin(buckets) & (F.col("batch_id") <= batch_id)
         ).drop("load_bucket", "batch_id")
@@ -190,8 +189,6 @@ def check_failures_per_load_stream(
         fresh = _report_from_state(merged, rules, LOAD_KEYS).select(
             *LOAD_KEYS, "check_id", "failures", "status"
         )
-        # The touched loads were counted above, so their size is known before broadcasting.
-        loads = F.broadcast(loads) if len(touched) <= TOUCHED_BROADCAST_MAX else loads
         fresh = fresh.join(loads, list(LOAD_KEYS), "left_semi")
         previous = latest_version(spark, versions_path, below=batch_id)
         if previous is not None:

@@ -232,26 +232,32 @@ def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_keep_files_literal_and_join_paths_agree(spark):
+def test_keep_files(spark):
     from setlist.plans import landing
 
     df = spark.createDataFrame([(f"f{i}",) for i in range(3000)], "file_name string")
-    few = [f"f{i}" for i in range(0, 3000, 7)]
     many = [f"f{i}" for i in range(0, 3000, 2)] + ["absent"]
-    assert {r[0] for r in landing.keep_files(df, few).collect()} == set(few)
     assert {r[0] for r in landing.keep_files(df, many).collect()} == set(many) - {"absent"}
+    assert landing.keep_files(df, []).count() == 0
 
 
-def test_oversized_files_are_refused(spark, tmp_path):
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     from setlist.sources.delimited import read_delimited_files
 
-    folder = tmp_path / "big"
-    folder.mkdir()
-    # A made-up landed file, small but above the limit set for the test.
-    (folder / "a.txt").write_text("playlist_uri\n" + "x\n" * 100)
-    with pytest.raises(ValueError, match="must be split"):
-        read_delimited_files(spark, str(folder), max_file_bytes=10)
-    assert read_delimited_files(spark, str(folder)).count() == 102
+    # Made-up files of numbered lines, read in splits far smaller than a file.
+    texts = {name: [f"{name} {i}" for i in range(1, n + 1)] for name, n in (("a", 2000), ("b", 700))}
+    for name, lines in texts.items():
+        (tmp_path / f"{name}.txt").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        read = read_delimited_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        rows = read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 2700
+    assert all(r.line == f"{r.file_name[-5]} {r.line_no}" for r in rows)
 
 
 def test_resume_appends_only_new_files(spark, sf001, tmp_path):

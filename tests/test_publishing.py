@@ -88,15 +88,6 @@ def test_published_tables_do_not_clash_with_caller_views(spark, sf001):
     spark.catalog.dropTempView("playlist_summary")
 
 
-def test_spread_only_touches_small_inputs(spark, sf001):
-    from setlist.sources.tables import spread
-
-    small = spark.read.parquet(f"{sf001}/playlist_summary.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(small).rdd.getNumPartitions() == max(cores, small.rdd.getNumPartitions())
-    # Above the size bound the input keeps its splits: no shuffle is added.
-    assert spread(small, max_bytes=0).rdd.getNumPartitions() == small.rdd.getNumPartitions()
-
 
 def test_republishing_with_other_columns(spark, tmp_path):
     from setlist.sources.tables import publish_table

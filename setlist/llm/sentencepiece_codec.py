@@ -51,11 +51,22 @@ class PieceCodec:
             self.output[i] = bytes([value])
         if any("\n" in piece for piece in self.ids):
             raise ValueError("pieces across line ends are not supported")
-        #: Lengths of the pieces that end in two given characters, longest first.
+        #: When each piece is merged, and the two pieces it is merged from.
+        self.rank = {piece: -score for piece, score in self.score.items() if len(piece) > 1}
+        self.halves = {}
+        for piece in self.rank:
+            parts = self.merge(piece, 2)
+            if len(parts) == 2:
+                self.halves[piece] = parts[0], parts[1]
+        #: Lengths of the pieces that end in three given characters, longest first; where there
+        #: are none, those that end in two.
         lengths: dict[str, set[int]] = {}
-        for piece in self.ids:
-            lengths.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {end: sorted(found - {1}, reverse=True) for end, found in lengths.items()}
+        for piece in self.halves:
+            lengths.setdefault(piece[-3:], set()).add(len(piece))
+        for end, found in lengths.items():
+            if end[1:] in self.halves:
+                found.add(2)
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.forget()
 
     def __getstate__(self) -> dict:
@@ -66,10 +77,11 @@ class PieceCodec:
         self.pairs: dict[tuple[str, str], bool] = {}
         self.codes: dict[str, bytes] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """The encoder's rule: join the neighbours that form the best piece, until none do."""
+    def merge(self, text: str, parts_left: int = 1) -> list[str]:
+        """The encoder's rule: join the neighbours that form the best piece, until none do or
+        ``parts_left`` parts are left."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > parts_left:
             scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
             best = max(scores)
             if best == -np.inf:
@@ -79,12 +91,23 @@ class PieceCodec:
         return parts
 
     def follows(self, before: str, piece: str) -> bool:
-        """True when ``before`` and ``piece``, joined, are encoded as these two pieces."""
-        known = self.pairs.get((before, piece))
-        if known is None:
-            known = self.merge(before + piece) == ([before, piece] if before else [piece])
-            self.pairs[before, piece] = known
-        return known
+        """True when ``before`` and ``piece``, joined, are encoded as these two pieces.
+
+        That is so when nothing was ever merged across their border. The merges that made the
+        two are undone, the latest first; at each step the parts that then met at the border
+        must not have been the better pair."""
+        rank, left, right, until = self.rank, before, piece, np.inf
+        while left:
+            if rank.get(left + right, np.inf) < until:
+                return False
+            made_left, made_right = rank.get(left, -1), rank.get(right, -1)
+            if made_left > made_right:
+                until, left = made_left, self.halves[left][1]
+            elif made_right >= 0:  # of equal pairs, the one further left is merged first
+                until, right = made_right + 0.5, self.halves[right][0]
+            else:
+                break
+        return True
 
     def code(self, piece: str) -> bytes:
         """The stored id of a piece; a character outside the vocabulary is spelled in bytes."""
@@ -97,7 +120,8 @@ class PieceCodec:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encodes distinct words in sorted order, reusing the states of shared prefixes."""
-        ids, lengths, pairs, follows, code = self.ids, self.lengths, self.pairs, self.follows, self.code
+        halves, lengths, pairs = self.halves, self.lengths, self.pairs
+        follows, code = self.follows, self.code
         last = [""]  # last[i]: the piece that ends the encoding of the first i characters
         previous = ""
         for word in sorted(words):
@@ -108,13 +132,16 @@ class PieceCodec:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for length in lengths.get(word[end - 2:end], ()) if end > 1 else ():
+                found = lengths.get(word[end - 3:end]) if end > 2 else None
+                for length in found or lengths.get(word[end - 2:end], ()) if end > 1 else ():
                     if length <= end:
                         piece = word[end - length:end]
-                        if piece in ids:
+                        if piece in halves:
                             pair = last[end - length], piece
                             known = pairs.get(pair)
-                            if known or known is None and follows(*pair):
+                            if known is None:
+                                known = pairs[pair] = follows(*pair)
+                            if known:
                                 last.append(piece)
                                 break
                 else:

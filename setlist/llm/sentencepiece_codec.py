@@ -10,8 +10,11 @@ search return the encoder's own merges rather than merely a likely segmentation.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,8 +28,23 @@ SPACE = "▁"
 MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
 CUT = "\0"
 
-#: Words and pairs remembered by one task; beyond that the memory starts afresh.
-CACHE_SIZE = 200_000
+#: Words and pairs remembered by one Python worker; beyond that the memory starts afresh.
+CACHE_SIZE = 600_000
+
+
+@dataclass
+class Memory:
+    """What has been learned about a model: it changes the work, never a result."""
+
+    words: dict[str, bytes] = field(default_factory=dict)
+    pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
+    codes: dict[str, bytes] = field(default_factory=dict)
+
+
+@lru_cache(maxsize=1)
+def worker_memory(model: str) -> Memory:
+    """The memory that all tasks of one Python worker share, by the model's checksum."""
+    return Memory()
 
 
 class PieceCodec:
@@ -67,15 +85,14 @@ class PieceCodec:
             if end[1:] in self.halves:
                 found.add(2)
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
-        self.forget()
+        self.checksum = hashlib.sha256(model.serialized_model_proto()).hexdigest()
+        self.memory = Memory()
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "words": {}, "pairs": {}, "codes": {}}
+        return {name: value for name, value in self.__dict__.items() if name != "memory"}
 
-    def forget(self) -> None:
-        self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.codes: dict[str, bytes] = {}
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, memory=worker_memory(state["checksum"]))
 
     def merge(self, text: str, parts_left: int = 1) -> list[str]:
         """The encoder's rule: join the neighbours that form the best piece, until none do or
@@ -111,16 +128,18 @@ class PieceCodec:
 
     def code(self, piece: str) -> bytes:
         """The stored id of a piece; a character outside the vocabulary is spelled in bytes."""
-        if piece not in self.codes:
+        codes = self.memory.codes
+        if piece not in codes:
             spelled = piece.encode("utf-8", "replace") if self.bytes else b" "
             found = self.ids.get(piece)
             ids = [self.bytes.get(b, self.unknown) for b in spelled] if found is None else [found]
-            self.codes[piece] = np.array(ids, "<i4").tobytes()
-        return self.codes[piece]
+            codes[piece] = np.array(ids, "<i4").tobytes()
+        return codes[piece]
 
     def learn(self, words: Iterable[str]) -> None:
         """Encodes distinct words in sorted order, reusing the states of shared prefixes."""
-        halves, lengths, pairs = self.halves, self.lengths, self.pairs
+        halves, lengths = self.halves, self.lengths
+        pairs, learned = self.memory.pairs, self.memory.words
         follows, code = self.follows, self.code
         last = [""]  # last[i]: the piece that ends the encoding of the first i characters
         previous = ""
@@ -151,7 +170,7 @@ class PieceCodec:
                 parts.append(code(last[end]))
                 end -= len(last[end])
             parts.reverse()
-            self.words[word] = b"".join(parts)
+            learned[word] = b"".join(parts)
             previous = word
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
@@ -164,10 +183,12 @@ class PieceCodec:
             else:
                 cut = whole.replace(SPACE, CUT + SPACE).replace("\n", CUT + "\n")
                 marked.append(cut.split(CUT)[1:])
-        if len(self.words) > CACHE_SIZE or len(self.pairs) > CACHE_SIZE:
-            self.forget()
-        self.learn({w for words in marked for w in words}.difference(self.words))
-        known = self.words.__getitem__
+        memory = self.memory
+        for known in (memory.words, memory.pairs, memory.codes):
+            if len(known) > CACHE_SIZE:
+                known.clear()
+        self.learn({w for words in marked for w in words}.difference(memory.words))
+        known = memory.words.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), "<i4") for words in marked]
 
     def decode(self, ids: Iterable[int]) -> str:

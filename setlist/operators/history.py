@@ -2,14 +2,14 @@
 
 All of them aggregate with map-side partial aggregation before the shuffle, so a key that
 holds a large share of the rows reaches its reducer as one partial row per task rather than
-as all of its rows. No window over a key is used for the same reason.
+as all of its rows. The one window over a key sees a row per load time, not the key's rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from setlist.layout import KEY, LOAD_ID, LOAD_KEYS, LOADED_AT
@@ -70,3 +70,47 @@ def repeated_loads(df: DataFrame, load_id: str = LOAD_ID, loaded_at: str = LOADE
         )
         .where(F.col("loads") > 1)
     )
+
+
+def without_reloads(
+    df: DataFrame, load_id: str = LOAD_ID, loaded_at: str = LOADED_AT
+) -> DataFrame:
+    """The rows of every file's latest load. A later load replaces earlier ones of the same
+    file whole; rows repeated within it stay repeated."""
+    newest = df.groupBy(load_id).agg(F.max(loaded_at).alias(loaded_at))
+    return df.join(newest, [load_id, loaded_at], "left_semi").select(*df.columns)
+
+
+def version_history(
+    df: DataFrame, tracked: Sequence[str], key: str = KEY, at: str = LOADED_AT
+) -> DataFrame:
+    """The versions of every non-NULL key: ``key``, ``valid_from``, ``valid_to`` (NULL while
+    current) and the ``tracked`` columns.
+
+    A version lasts while the tracked values stay equal from one load time to the next, NULL
+    counting as a value. A time at which the key's rows disagree is ignored."""
+    values = F.struct(*tracked)
+    times = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key, F.col(at).alias("valid_from"))
+        .agg(F.min(values).alias("_values"), F.max(values).alias("_other"))
+        .where(F.col("_values").eqNullSafe(F.col("_other")))
+    )
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    before = F.lag("_values").over(in_time)
+    changes = times.withColumn("_new", ~before.eqNullSafe(F.col("_values"))).where("_new")
+    return changes.select(
+        key, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "_values.*"
+    )
+
+
+def extend_history(
+    history: DataFrame, later: DataFrame, tracked: Sequence[str], key: str = KEY, at: str = LOADED_AT
+) -> DataFrame:
+    """``history`` brought up to date with rows loaded after all of its own: the current
+    version of a key goes on or is closed where its values change. Adding loads one by one
+    gives the same versions as building the history at once."""
+    current = F.col("valid_to").isNull()
+    seen = history.where(current).select(key, F.col("valid_from").alias(at), *tracked)
+    newer = version_history(seen.unionByName(later.select(key, at, *tracked)), tracked, key, at)
+    return history.where(~current).unionByName(newer)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,3 +136,64 @@ def outliers_by_column(
         *carry, F.inline(F.filter(entries, lambda s: s["value"] > s["q_limit"]))
     )
     return flagged.select("column_name", *carry, "value", "q_limit")
+
+
+@dataclass(frozen=True)
+class OutlierRule:
+    """A right-tail outlier check of one column; ``scope`` is an SQL condition on the rows it
+    looks at."""
+
+    column_name: str
+    quantile: float = 0.99
+    severity: str = "warn"
+    scope: str | None = None
+
+    @property
+    def value(self) -> Column:
+        column = F.col(self.column_name)
+        return F.when(F.expr(self.scope), column) if self.scope else column
+
+
+def outlier_rows(
+    df: DataFrame, rules: Sequence[OutlierRule], limits: Sequence[object]
+) -> DataFrame:
+    """Every (rule, failing row): the rule's column and severity, the value and its limit, and
+    the row's own columns."""
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(r.column_name).alias("column_name"), F.lit(r.severity).alias("severity"),
+                r.value.cast("double").alias("value"), F.lit(limit).cast("double").alias("q_limit"),
+            )
+            for r, limit in zip(rules, limits, strict=True)
+        ]
+    )
+    return df.select(F.inline(F.filter(entries, lambda s: s["value"] > s["q_limit"])), "*")
+
+
+def outlier_report(
+    df: DataFrame, rules: Sequence[OutlierRule], accuracy: int = DEFAULT_ACCURACY
+) -> tuple[DataFrame, list[object]]:
+    """One row per rule: column_name, severity, non_null_rows, q_limit, failures and status
+    (``pass`` at zero failures, else the severity); and the limits, in the rules' order."""
+    found = df.agg(
+        *[F.percentile_approx(r.value, r.quantile, accuracy).alias(f"_q{i}") for i, r in enumerate(rules)]
+    ).first()
+    limits = list(found)
+    counts = df.agg(
+        *[F.count(r.value).alias(f"_n{i}") for i, r in enumerate(rules)],
+        *[F.count_if(r.value > F.lit(limits[i])).alias(f"_f{i}") for i, r in enumerate(rules)],
+    )
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(r.column_name).alias("column_name"), F.lit(r.severity).alias("severity"),
+                F.col(f"_n{i}").alias("non_null_rows"),
+                F.lit(limits[i]).cast("double").alias("q_limit"),
+                F.col(f"_f{i}").alias("failures"),
+                F.when(F.col(f"_f{i}") == 0, "pass").otherwise(r.severity).alias("status"),
+            )
+            for i, r in enumerate(rules)
+        ]
+    )
+    return counts.select(F.inline(entries)), limits

@@ -22,11 +22,19 @@ from setlist.layout import (
     LOADED_AT,
     OWNER,
     PREMIUM_COLUMNS,
+    RATIO_COLUMNS,
     SOURCE_DDL,
+    STAGED_SCALARS,
 )
 from setlist.operators.contracts import contract_check, contract_from_table, schema_problems
 from setlist.operators.freshness import check_freshness
-from setlist.operators.history import duplicate_keys, merge_latest, repeated_loads
+from setlist.operators.history import (
+    duplicate_keys,
+    latest_rows,
+    repeated_loads,
+    version_history,
+    without_reloads,
+)
 from setlist.operators.quality import (
     check_report,
     check_report_by,
@@ -35,13 +43,16 @@ from setlist.operators.quality import (
     with_failed_checks,
 )
 from setlist.operators.quantiles import (
+    OutlierRule,
     bucket_boundaries,
     metric_limits,
+    outlier_report,
+    outlier_rows,
     outliers_by_column,
     right_tail_outliers,
 )
 from setlist.plans.current import refresh_current
-from setlist.plans.derived import mau_growth, playlist_ratios
+from setlist.plans.derived import label_audience, mau_growth, playlist_ratios
 from setlist.plans.gating import gated_ratio_build
 from setlist.plans.landing import (
     collect_status,
@@ -78,6 +89,13 @@ CURRENT_TABLE = "playlist_current"
 FAILURES_TABLE = "playlist_check_failures"
 CLEAN_TABLE = "playlist_clean"
 QUARANTINE_TABLE = "playlist_quarantine"
+REPAIRED_TABLE = "playlist_source_repaired"
+VERSIONS_TABLE = "playlist_versions"
+RATIO_OUTLIERS_TABLE = "playlist_ratio_outliers"
+
+#: What makes a new version of a playlist.
+VERSIONED_COLUMNS = (OWNER, "owner_country", "n_tracks", "playlist_tokens")
+RATIO_RULES = tuple(OutlierRule(column) for column in RATIO_COLUMNS)
 
 REPORT_SCHEMA = (
     "check_id bigint, column_name string, rule string, severity string, failures bigint, "
@@ -156,9 +174,9 @@ def failing_check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(publish_table(rows, FAILURES_TABLE))
 
 
-def quarantine_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routes source rows into a clean table and a quarantine table in one write, and
-    returns the quarantined rows with the checks they fail."""
+def route_rows(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Routes source rows into a clean table and a quarantine table in one write: a row is
+    clean when it breaks no error-level row check. Returns the names of the two tables."""
     source = _source(spark, tables_dir)
     routed = with_failed_checks(source, _rules(spark, tables_dir))
     path = publish_table(routed, "playlist_routed", partition_by=("quarantined",))
@@ -168,9 +186,22 @@ def quarantine_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_table_at(
         spark, quarantine, f"{path}/quarantined=true", source_ddl + ", failed_checks array<bigint>"
     )
+    return clean, quarantine
+
+
+def quarantine_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Splits the source into clean and quarantined rows, and returns the quarantined rows with
+    the checks they fail."""
+    _, quarantine = route_rows(spark, tables_dir)
     return spark.table(quarantine).select(KEY, OWNER, "failed_checks", LOAD_ID, LOADED_AT)
 
 
+def quarantine_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Splits the source into clean and quarantined rows, and returns the clean rows."""
+    clean, _ = route_rows(spark, tables_dir)
+    return spark.table(clean)
+
+
 def duplicate_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Playlist keys found in more than one source row, with rows and loads."""
     return duplicate_keys(_source(spark, tables_dir))
@@ -181,6 +212,30 @@ def repeated_file_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_loads(_source(spark, tables_dir))
 
 
+def source_without_reloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the source with each file's latest load only, and returns it."""
+    repaired = without_reloads(_source(spark, tables_dir))
+    return spark.read.parquet(publish_table(repaired, REPAIRED_TABLE))
+
+
+def playlist_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores and returns every playlist's versions of owner, country, size and title words,
+    each with the period in which it was valid."""
+    staged = stage_playlists(_source(spark, tables_dir), LOAD_KEYS)
+    return spark.read.parquet(
+        publish_table(version_history(staged, VERSIONED_COLUMNS), VERSIONS_TABLE)
+    )
+
+
+def genre_mood_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audience of every genre and mood by snapshot file, from the latest load of each file,
+    without broken rows and exact repeats."""
+    checked = with_failed_checks(
+        without_reloads(_source(spark, tables_dir)), _rules(spark, tables_dir)
+    )
+    return label_audience(checked.where("not quarantined").drop("failed_checks", "quarantined").distinct())
+
+
 def source_freshness(
     spark: SparkSession, tables_dir: str, now: dt.datetime | None = None
 ) -> DataFrame:
@@ -259,6 +314,18 @@ def outliers_all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged.select("column_name", KEY, "value", "q_limit", LOAD_ID, LOADED_AT)
 
 
+def audit_ratio_outliers(
+    spark: SparkSession, tables_dir: str, rules: tuple[OutlierRule, ...] = RATIO_RULES
+) -> DataFrame:
+    """Checks the ratio table's columns for right-tail outliers, stores the failing rows with
+    their limit, and reports each rule."""
+    table = ratios(spark, tables_dir)
+    report, limits = outlier_report(table, rules)
+    failing = outlier_rows(table.select(KEY, OWNER, *RATIO_COLUMNS), rules, limits)
+    publish_table(failing, RATIO_OUTLIERS_TABLE)
+    return report
+
+
 # Current state of each playlist
 
 
@@ -267,14 +334,15 @@ def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(refresh_current(_source(spark, tables_dir), CURRENT_TABLE))
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_latest(None, _source(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The newest row of each playlist: its scalar columns, load time and ``extra``. Title words
+    and labels are neither read nor shuffled."""
+    return latest_rows(_source(spark, tables_dir).select(*STAGED_SCALARS, LOADED_AT, *extra))
 
 
 def latest_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Premium share and growth ratios of each playlist's current row."""
-    current = stage_playlists(_current(spark, tables_dir), (LOADED_AT, *PREMIUM_COLUMNS))
-    return playlist_ratios(current).select(
+    return playlist_ratios(_current(spark, tables_dir, PREMIUM_COLUMNS)).select(
         KEY, LOADED_AT, "mau", "mau_previous_month", *PREMIUM_COLUMNS,
         "mau_premium_ratio", "mau_previous_month_premium_ratio", "mau_growth_ratio",
         "premium_mau_growth_ratio",
@@ -283,8 +351,7 @@ def latest_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_report_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured checks over the current row of each playlist."""
-    staged = stage_playlists(_current(spark, tables_dir))
-    return check_report(staged, _rules(spark, tables_dir))
+    return check_report(_current(spark, tables_dir), _rules(spark, tables_dir))
 
 
 # Arrived files

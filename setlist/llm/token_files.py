@@ -32,7 +32,8 @@ FOOTER = "<IBI"  # frames, descriptor, magic number
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 NO_ID = -(1 << 63)  # stands for a null document id
-CACHE_SIZE = 200_000
+#: Words remembered by one Python worker; beyond that the memory starts afresh.
+CACHE_SIZE = 1_000_000
 BATCH_ROWS = 100
 
 

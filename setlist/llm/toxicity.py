@@ -1,17 +1,19 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over terms that mark the label. The
-labelled examples sit in an inverted index cut into blocks; the largest weight of each term
-in a block bounds what the block can hold, so whole blocks are skipped without changing the
-result. The neighbours vote by similarity and are returned as evidence.
+Texts are compared by the cosine of their TF-IDF vectors over all words. Terms that mark toxic
+examples get extra weight: together they make up a fixed share of the vector of a text that has
+any. The neighbours vote by similarity and are returned as evidence.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlist.llm.columns import in_slices
-from setlist.llm.words import shingle_hashes
+from setlist.llm.words import shingle_hashes, word_hashes
 
 #: Labelled texts in the index, picked by hash; one of each group of near copies.
 MAX_EXAMPLES = 4000
@@ -31,18 +33,42 @@ MIN_CHI2 = 25.0
 STEM_LENGTHS = (5, 6, 7)
 STEM_SHARE = 1 / 150
 
+#: Share of the marking terms in the squared length of a vector.
+MARKED_SHARE = 0.8
+#: A term in more than this share of the examples has a row of weights instead of a list.
+FREQUENT_SHARE = 1 / 32
+
 NEIGHBOURS = 15
-BLOCK = 64
 #: Weight of the base rate in the vote; a lone weak neighbour moves a score little.
 PRIOR_WEIGHT = 0.5
 TOXIC_FROM = 0.3
 
 WORD_CACHE = 200_000
 
+#: Characters of scripts written without spaces; each counts as a word.
+UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+)
+#: ASCII characters other than letters and digits count as spaces.
+TO_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def word_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of the lower-case text, and how often each occurs. A text of
+    marks alone has its runs of marks as words."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    data = text.encode("utf-8", "replace")
+    found = word_hashes(data.translate(TO_SPACE))
+    if not len(found):
+        found = word_hashes(data)
+    return np.unique(found.view(np.int64), return_counts=True)
+
 
 def word_terms(word: str) -> tuple[str, ...]:
     """The lower-case word without marks around it, and its beginnings."""
-    word = word.lower()
+    word = word.lower().strip(punctuation)
     if not word.isalnum():
         ends = [i for i, c in enumerate(word) if c.isalnum()]
         word = word[ends[0]:ends[-1] + 1] if ends else ""
@@ -58,89 +84,112 @@ def copy_sketch(text: str) -> int:
 
 
 @dataclass(frozen=True)
-class BlockMaxIndex:
-    """Unit vectors of the examples as postings per term, with the largest weight per block."""
+class ExampleIndex:
+    """Unit vectors of the examples, by term: rows of weights for frequent terms, lists of
+    examples and weights for the others."""
 
     ids: np.ndarray
     toxic: np.ndarray
-    idf: Mapping[str, float]
-    postings: Mapping[str, tuple[np.ndarray, np.ndarray]]
-    block_max: Mapping[str, np.ndarray]
+    terms: np.ndarray  # ascending
+    idf: np.ndarray
+    marked: np.ndarray
+    row_of: np.ndarray  # row of a frequent term, or -1
+    rows: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
     base_rate: float
-    cache: dict = field(default_factory=dict, repr=False, compare=False)
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "cache": {}}
-
-    def query(self, counts: Mapping[str, int]) -> dict[str, float]:
-        """The unit TF-IDF vector of term counts."""
-        v = {t: (1 + math.log(n)) * self.idf[t] for t, n in sorted(counts.items())}
-        norm = math.sqrt(sum(w * w for w in v.values()))
-        return {t: w / norm for t, w in v.items()}
 
-    def nearest(self, query: Mapping[str, float], k: int = NEIGHBOURS) -> list[tuple[int, float]]:
-        """Positions and similarities of the k most similar examples with any shared term."""
-        if not query or not len(self.ids):
+    def vector(self, asked: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The unit TF-IDF vector of distinct terms and their counts: positions of terms and
+        weights. Terms that no example has add to the length of the vector only."""
+        if not len(asked) or not len(self.terms):
+            return np.zeros(0, np.int64), np.zeros(0)
+        at = np.minimum(np.searchsorted(self.terms, asked), len(self.terms) - 1)
+        known = self.terms[at] == asked
+        idf = np.where(known, self.idf[at], math.log(1 + len(self.ids)))
+        weight = (1 + np.log(counts)) * idf
+        marked = known & self.marked[at]
+        squares = weight * weight
+        marks = float(squares[marked].sum())
+        others = float(squares[~marked].sum())
+        if marks and others:
+            marks, others = marks / MARKED_SHARE, others / (1 - MARKED_SHARE)
+        weight /= np.where(marked, math.sqrt(marks), math.sqrt(others))
+        return at[known], weight[known]
+
+    def query(self, counts: Mapping[Hashable, int]) -> dict[int, float]:
+        """The same vector from a mapping, as a mapping."""
+        at, weight = self.vector(np.array(list(counts)), np.array(list(counts.values())))
+        return dict(zip(at.tolist(), weight.tolist(), strict=True))
+
+    def nearest(self, query: Mapping[int, float], k: int = NEIGHBOURS) -> list[tuple[int, float]]:
+        """Positions and similarities of the k most similar examples with any shared term, for
+        a vector as ``query`` gives it."""
+        return self.nearest_to(np.array(list(query), np.int64), np.array(list(query.values())), k)
+
+    def nearest_to(
+        self, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS
+    ) -> list[tuple[int, float]]:
+        """The same for a vector as ``vector`` gives it."""
+        if not len(at):
             return []
-        bound = sum(w * self.block_max[t] for t, w in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < -best[-1][0] - 1e-9:
-                break
-            start = block * BLOCK
-            score = np.zeros(BLOCK)
-            for term, weight in query.items():
-                at, weights = self.postings[term]
-                lo, hi = np.searchsorted(at, (start, start + BLOCK))
-                score[at[lo:hi] - start] += weight * weights[lo:hi]
-            hits = np.flatnonzero(score)
-            best = sorted(best + [(-float(score[i]), int(start + i)) for i in hits])[:k]
-        return [(i, -s) for s, i in best]
-
-    def score(self, counts: Mapping[str, int]) -> tuple[float, list[int], list[float]]:
+        row = self.row_of[at]
+        score = weight[row >= 0].astype(np.float32) @ self.rows[row[row >= 0]]
+        at, weight = at[row < 0], weight[row < 0]
+        start = self.starts[at]
+        held = self.starts[at + 1] - start
+        place = np.arange(held.sum()) + np.repeat(start - np.cumsum(held) + held, held)
+        score = score + np.bincount(
+            self.holders[place], np.repeat(weight, held) * self.weights[place], len(self.ids)
+        )
+        least = np.partition(score, -k)[-k] if len(score) > k else 0.0
+        near = np.flatnonzero((score >= least) & (score > 0))
+        near = near[np.argsort(-score[near], kind="stable")][:k]
+        return list(zip(near.tolist(), score[near].tolist(), strict=True))
+
+    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int], list[float]]:
         """Share of toxic neighbours weighted by squared similarity, with the neighbours."""
-        key = tuple(sorted(counts.items()))
-        if key not in self.cache:
-            if len(self.cache) >= WORD_CACHE // 10:
-                self.cache.clear()
-            near = self.nearest(self.query(counts)) if counts else []
-            votes = sum(s * s * self.toxic[i] for i, s in near) + PRIOR_WEIGHT * self.base_rate
-            total = sum(s * s for _, s in near) + PRIOR_WEIGHT
-            self.cache[key] = (
-                float(min(1.0, votes / total)), [int(self.ids[i]) for i, _ in near],
-                [min(1.0, s) for _, s in near],
-            )
-        return self.cache[key]
+        near = self.nearest_to(*self.vector(terms, counts))
+        votes = sum(s * s * self.toxic[i] for i, s in near) + PRIOR_WEIGHT * self.base_rate
+        total = sum(s * s for _, s in near) + PRIOR_WEIGHT
+        return (
+            float(min(1.0, votes / total)), [int(self.ids[i]) for i, _ in near],
+            [min(1.0, s) for _, s in near],
+        )
 
 
 def build_index(
-    ids: Sequence[int], toxic: Sequence[int], counts: Sequence[Mapping[str, int]]
-) -> BlockMaxIndex:
-    """Indexes examples by their term counts; examples without a term set the base rate."""
-    frequency = Counter(t for c in counts for t in c)
-    idf = {t: math.log(1 + len(ids) / n) for t, n in frequency.items()}
-    silent = [y for y, c in zip(toxic, counts, strict=True) if not c]
-    base_rate = (sum(silent) + 0.05) / (len(silent) + 1)
-    # Examples with the same rarest term stand together, which keeps the block bounds tight.
-    order = sorted(
-        (i for i, c in enumerate(counts) if c),
-        key=lambda i: (max(counts[i], key=lambda t: (idf[t], t)), ids[i]),
+    ids: Sequence[int],
+    toxic: Sequence[int],
+    counts: Sequence[Mapping[Hashable, int]],
+    marks: Collection[Hashable] = (),
+) -> ExampleIndex:
+    """Indexes examples by their term counts; those without any of ``marks`` set the base rate."""
+    marks = frozenset(marks)
+    silent = [y for y, c in zip(toxic, counts, strict=True) if marks.isdisjoint(c)]
+    terms, held = np.unique(np.array([t for c in counts for t in c]), return_counts=True)
+    empty = np.zeros(0)
+    index = ExampleIndex(
+        np.array(ids, np.int64), np.array(toxic, float), terms, np.log(1 + len(ids) / held),
+        np.array([t in marks for t in terms.tolist()], bool), empty, empty, empty, empty, empty,
+        (sum(silent) + 0.05) / (len(silent) + 1),
     )
-    empty = BlockMaxIndex(
-        np.array([ids[i] for i in order], np.int64), np.array([toxic[i] for i in order], float),
-        idf, {}, {}, base_rate,
+    vectors = [index.query(c) for c in counts]
+    holders = np.repeat(np.arange(len(ids)), [len(v) for v in vectors])
+    term = np.array([t for v in vectors for t in v], np.int64)
+    weights = np.array([w for v in vectors for w in v.values()], float)
+    frequent = held > FREQUENT_SHARE * len(ids)
+    row_of = np.where(frequent, np.cumsum(frequent) - 1, -1)
+    rows = np.zeros((int(frequent.sum()), len(ids)), np.float32)
+    often = frequent[term]
+    rows[row_of[term[often]], holders[often]] = weights[often]
+    order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+    starts = np.concatenate(([0], np.cumsum(np.where(frequent, 0, held))))
+    return replace(
+        index, row_of=row_of, rows=rows, starts=starts, holders=holders[order],
+        weights=weights[order],
     )
-    raw: dict[str, tuple[list[int], list[float]]] = {t: ([], []) for t in idf}
-    for position, i in enumerate(order):
-        for t, w in empty.query(counts[i]).items():
-            raw[t][0].append(position)
-            raw[t][1].append(w)
-    postings = {t: (np.array(at), np.array(w)) for t, (at, w) in raw.items()}
-    block_max = {}
-    for t, (at, w) in postings.items():
-        block_max[t] = np.zeros(-(-len(order) // BLOCK))
-        np.maximum.at(block_max[t], at // BLOCK, w)
-    return BlockMaxIndex(empty.ids, empty.toxic, idf, postings, block_max, base_rate)
 
 
 class TermCounter:
@@ -149,6 +198,8 @@ class TermCounter:
 
     def __init__(self, terms: Sequence[str] | None = None):
         self.terms = None if terms is None else frozenset(terms)
+        self.starts = frozenset(t[:4] for t in terms or ())
+        self.numbers = {t: i for i, t in enumerate(terms or ())}
         self.known: dict[str, tuple[str, ...]] = {}
 
     def __getstate__(self) -> dict:
@@ -159,49 +210,42 @@ class TermCounter:
         if len(self.known) > WORD_CACHE:
             self.known.clear()
         for word in set(words).difference(self.known):
-            terms = word_terms(word)
-            if self.terms is not None:
-                terms = tuple(t for t in terms if t in self.terms)
-            self.known[word] = terms
-        counts = Counter(t for found in map(self.known.__getitem__, words) if found for t in found)
+            if self.terms is None:
+                self.known[word] = word_terms(word)
+            elif word[0].isalnum() and word.lower()[:4] not in self.starts:
+                self.known[word] = ()
+            else:
+                self.known[word] = tuple(t for t in word_terms(word) if t in self.terms)
+        counts = Counter(chain.from_iterable(filter(None, map(self.known.__getitem__, words))))
         enough = STEM_SHARE * len(words)
         return {t: n for t, n in counts.items() if n >= enough or t[-1] != "-"}
 
+    def with_words(
+        self, marks: Mapping[str, int], text: str | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All words of a text by hash, and the chosen terms found in it by number, with counts."""
+        words, counts = word_counts(text)
+        if not marks:
+            return words, counts
+        numbers = np.array([self.numbers[t] for t in marks])
+        return np.append(words, numbers), np.append(counts, list(marks.values()))
 
-def marking_terms(examples: DataFrame) -> list[str]:
-    """Terms found mostly and clearly more often in toxic examples, strongest first."""
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, terms_of = (Counter(), Counter()), TermCounter()
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                seen[toxic].update(terms_of(text).keys())
-        terms = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({
-            "term": pd.Series(terms, dtype=object),
-            "toxic": pd.Series([seen[1][t] for t in terms], dtype="int64"),
-            "other": pd.Series([seen[0][t] for t in terms], dtype="int64"),
-        })
-
-    n = examples.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
-    toxic, other = n["toxic"] or 0, n["all"] - (n["toxic"] or 0)
-    if not toxic or not other:
-        return []
-    a, b = F.col("toxic"), F.col("other")
-    total = F.lit(float(toxic + other))
-    chi2 = total * F.pow(a * other - b * toxic, 2) / (
-        F.lit(float(toxic * other)) * (a + b) * F.greatest(total - a - b, F.lit(1.0))
-    )
-    chosen = (
-        examples.mapInPandas(partial, "term string, toxic long, other long")
-        .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((a >= 2 * b) & (a >= 3))
-        .withColumn("chi2", chi2)
-        .where(F.col("chi2") >= MIN_CHI2)
-        .orderBy(F.desc("chi2"), "term")
-        .limit(MAX_TERMS)
-    )
-    return [row["term"] for row in chosen.collect()]
+def marking_terms(texts: Sequence[str], toxic: Sequence[int]) -> list[str]:
+    """Terms found mostly and clearly more often in toxic examples, strongest first."""
+    seen, terms_of = (Counter(), Counter()), TermCounter()
+    for text, label in zip(texts, toxic, strict=True):
+        seen[label].update(terms_of(text).keys())
+    n, n_toxic = len(texts), sum(toxic)
+    chosen = []
+    for term, a in seen[1].items():
+        b = seen[0][term]
+        if a >= 3 and a >= 2 * b and n_toxic < n:
+            apart = a * (n - n_toxic) - b * n_toxic
+            chi2 = n * apart**2 / (n_toxic * (n - n_toxic) * (a + b) * max(n - a - b, 1))
+            if chi2 >= MIN_CHI2:
+                chosen.append((-chi2, term))
+    return [term for _, term in sorted(chosen)[:MAX_TERMS]]
 
 
 def train_toxicity_index(
@@ -210,7 +254,7 @@ def train_toxicity_index(
     text: str = "text",
     toxic: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
-) -> tuple[TermCounter, BlockMaxIndex]:
+) -> tuple[TermCounter, ExampleIndex]:
     """Builds the index from at most about ``max_examples`` labelled texts.
 
     ``labelled`` holds one row per labelled document. Rows with a null id, text or label are
@@ -229,16 +273,13 @@ def train_toxicity_index(
     )
     copies = sample.select("*", sketch("text").alias("sketch"))
     first = F.min(F.struct("doc_id", "text", "toxic")).alias("first")
-    examples = copies.groupBy("sketch").agg(first).select("first.*").persist()
-    try:
-        counter = TermCounter(marking_terms(examples))
-        count = F.pandas_udf(lambda s: s.map(counter), "map<string,long>")
-        found = examples.select("doc_id", "toxic", count("text").alias("terms")).orderBy("doc_id")
-        kept = found.collect()
-    finally:
-        examples.unpersist()
+    examples = copies.groupBy("sketch").agg(first).select("first.*").orderBy("doc_id").collect()
+    toxic_of, texts = [r["toxic"] for r in examples], [r["text"] for r in examples]
+    counter = TermCounter(marking_terms(texts, toxic_of))
+    found = (counter.with_words(counter(t), t) for t in texts)
+    counts = [dict(zip(t.tolist(), n.tolist(), strict=True)) for t, n in found]
     index = build_index(
-        [r["doc_id"] for r in kept], [r["toxic"] for r in kept], [dict(r["terms"]) for r in kept]
+        [r["doc_id"] for r in examples], toxic_of, counts, counter.numbers.values()
     )
     return counter, index
 
@@ -251,15 +292,15 @@ TOXICITY_SCHEMA = (
 
 def score_toxicity(
     df: DataFrame,
-    trained: tuple[TermCounter, BlockMaxIndex],
+    trained: tuple[TermCounter, ExampleIndex],
     text: str = "text",
     result: str = "toxicity",
 ) -> DataFrame:
     """Adds a struct column with the ``score`` (0 to 1), ``predicted`` (1 from 0.3 on) and the
-    evidence: the nearest labelled documents, their similarities and the terms found.
+    evidence: the nearest labelled documents, their similarities and the marking terms found.
 
-    A text without any marking term, an empty and a null text get the base rate and no
-    evidence. Equal texts get equal scores.
+    A text that shares no word with any example, an empty and a null text get the base rate
+    and no neighbours. Equal texts get equal scores.
     """
     counter, index = trained
     columns = ["score", "predicted", "neighbours", "similarities", "terms"]
@@ -269,9 +310,9 @@ def score_toxicity(
         for batch in in_slices(texts):
             rows = []
             for value in batch:
-                counts = counter(value)
-                score, near, similar = index.score(counts)
-                rows.append((score, int(score >= TOXIC_FROM), near, similar, sorted(counts)))
+                marks = counter(value)
+                score, near, similar = index.score(*counter.with_words(marks, value))
+                rows.append((score, int(score >= TOXIC_FROM), near, similar, sorted(marks)))
             yield pd.DataFrame(rows, columns=columns)
 
     return df.withColumn(result, judge(F.col(text)))

@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlist.llm.columns import in_slices
+from setlist.llm.jaccard import may_differ
 from setlist.llm.words import shingle_hashes, word_hashes
 
-#: Labelled texts in the index, picked by hash; one of each group of near copies.
+#: Labelled texts in the index, picked by hash; near copies with the same label count once.
 MAX_EXAMPLES = 4000
+COPY_PERCENT = 80
 MAX_TERMS = 2000
 #: A term marks the label when its chi-squared statistic against it is at least this.
 MIN_CHI2 = 25.0
@@ -77,10 +79,35 @@ def word_terms(word: str) -> tuple[str, ...]:
     return (word, *(word[:n] + "-" for n in STEM_LENGTHS if len(word) >= n))
 
 
-def copy_sketch(text: str) -> int:
-    """A value that near copies mostly share: the least hash of three-word windows."""
-    found = shingle_hashes(text.encode("utf-8", "replace"), 3)
-    return int(found[0]) if len(found) else 0
+def without_near_copies(texts: Sequence[str], labels: Sequence[int]) -> list[int]:
+    """Positions of the texts that stay when near copies of an earlier one with the same label go.
+
+    Texts are near copies when their sets of three-word windows have a Jaccard similarity of at
+    least ``COPY_PERCENT`` / 100. Such sets share one of their rarest windows, more than they can
+    differ in, so only texts that meet there are compared.
+    """
+    sets = [shingle_hashes(t.encode("utf-8", "replace"), 3) for t in texts]
+    if not sets:
+        return []
+    _, place, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(held), np.int64)
+    rank[np.argsort(held, kind="stable")] = np.arange(len(held))
+    ends = np.cumsum([len(x) for x in sets])
+    sets = [np.sort(x) for x in np.split(rank[place], ends[:-1])]
+    kept: list[int] = []
+    holders: dict[tuple[int, int], list[int]] = {}
+    for i, (found, label) in enumerate(zip(sets, labels, strict=True)):
+        rarest = found[:may_differ(len(found), COPY_PERCENT) + 1].tolist()
+        met = {j for window in rarest for j in holders.get((label, window), ())}
+        for j in met:
+            common = len(np.intersect1d(found, sets[j], assume_unique=True))
+            if 100 * common >= COPY_PERCENT * (len(found) + len(sets[j]) - common):
+                break
+        else:
+            kept.append(i)
+            for window in rarest:
+                holders.setdefault((label, window), []).append(i)
+    return kept
 
 
 @dataclass(frozen=True)
@@ -258,26 +285,30 @@ def train_toxicity_index(
     """Builds the index from at most about ``max_examples`` labelled texts.
 
     ``labelled`` holds one row per labelled document. Rows with a null id, text or label are
-    left out. Near copies would count one opinion many times, so one text per copy sketch
-    stays.
+    left out. Near copies would count one opinion many times, so one of those with the same
+    label stays.
     """
     rows = labelled.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
         (F.col(toxic) > 0).cast("int").alias("toxic"),
-    ).dropna()
+    )
+    # One condition per column: each is applied before a join that made the rows, so that
+    # counting them moves no texts.
+    for name in rows.columns:
+        rows = rows.where(F.col(name).isNotNull())
     n = rows.select("doc_id", "toxic").count()
     step = 1 << 20
-    sketch = F.pandas_udf(lambda s: s.map(copy_sketch).astype("int64"), "long")
     sample = rows.where(
         F.pmod(F.xxhash64("doc_id"), F.lit(step)) < step * max_examples // max(n, 1) + 1
     )
-    copies = sample.select("*", sketch("text").alias("sketch"))
-    first = F.min(F.struct("doc_id", "text", "toxic")).alias("first")
-    examples = copies.groupBy("sketch").agg(first).select("first.*").orderBy("doc_id").collect()
+    first = F.min("doc_id").alias("doc_id")
+    found = sample.groupBy("text", "toxic").agg(first).orderBy("doc_id", "toxic", "text").collect()
+    kept = without_near_copies([r["text"] for r in found], [r["toxic"] for r in found])
+    examples = [found[i] for i in kept]
     toxic_of, texts = [r["toxic"] for r in examples], [r["text"] for r in examples]
     counter = TermCounter(marking_terms(texts, toxic_of))
-    found = (counter.with_words(counter(t), t) for t in texts)
-    counts = [dict(zip(t.tolist(), n.tolist(), strict=True)) for t, n in found]
+    terms = (counter.with_words(counter(t), t) for t in texts)
+    counts = [dict(zip(t.tolist(), n.tolist(), strict=True)) for t, n in terms]
     index = build_index(
         [r["doc_id"] for r in examples], toxic_of, counts, counter.numbers.values()
     )

@@ -130,9 +130,10 @@ def train_language_model(
     by text hash, so it does not depend on how the table is stored.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").isNotNull()
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    distinct = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in distinct.collect()}
     if not counts:
         return LanguageModel((), np.array([]), {})
     step = 1 << 20
@@ -141,7 +142,6 @@ def train_language_model(
     )
     sample = (
         rows.where(F.pmod(F.xxhash64("text"), F.lit(step)) < share[F.col("lang")])
-        .where(F.col("text").rlike(r"\p{L}"))
         .distinct()
         .orderBy("lang", F.xxhash64("text"))
         .collect()

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setlist.llm.words import UNSPACED
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|noscript|template|textarea|select|svg|iframe|object)\b"
@@ -62,6 +64,9 @@ STOP_WORDS = frozenset(
 LONG_WORDS, SHORT_WORDS = 25, 8
 MAX_LINK_DENSITY = 0.33
 MIN_STOP_DENSITY = 0.15
+#: The stop words say nothing about a page when blocks with less than this share of its words
+#: have enough of them: it is in another language.
+MIN_FAMILIAR_SHARE = 0.1
 
 
 @dataclass
@@ -132,23 +137,42 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def first_label(block: Block) -> bool | None:
-    """True: article text; False: boilerplate; None: too short to tell."""
-    if block.boilerplate or block.link_chars > MAX_LINK_DENSITY * len(block.text):
-        return False
+def measure(block: Block) -> tuple[int, bool]:
+    """The number of words, two characters each where a script has no spaces, and whether
+    enough of them are stop words."""
     words = block.text.lower().split()
-    if len(words) < SHORT_WORDS:
-        return None
-    stop_words = sum(w.strip(".,;:!?") in STOP_WORDS for w in words)
-    if stop_words >= MIN_STOP_DENSITY * len(words):
-        return True
-    return True if block.section else (None if len(words) < LONG_WORDS else False)
+    n = len(words)
+    if not block.text.isascii():
+        n += len(UNSPACED.findall(block.text)) // 2
+    return n, sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * n
+
+
+def first_labels(found: list[Block]) -> list[bool | None]:
+    """True: article text; False: boilerplate; None: too short to tell."""
+    measured = [
+        None if b.boilerplate or b.link_chars > MAX_LINK_DENSITY * len(b.text) else measure(b)
+        for b in found
+    ]
+    telling = [m for m in measured if m and m[0] >= SHORT_WORDS]
+    familiar = sum(n for n, prose in telling if prose)
+    foreign = familiar < MIN_FAMILIAR_SHARE * sum(n for n, _ in telling)
+    labels: list[bool | None] = []
+    for block, m in zip(found, measured, strict=True):
+        if m is None:
+            labels.append(False)
+        elif m[0] < SHORT_WORDS:
+            labels.append(None)
+        elif m[1] or block.section:
+            labels.append(True)
+        else:
+            labels.append(None if m[0] < LONG_WORDS else foreign)
+    return labels
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by an empty line."""
     found = blocks(page or "")
-    labels = [first_label(b) for b in found]
+    labels = first_labels(found)
     # A page that marks its article says that prose elsewhere is not part of it.
     if any(label is not False and b.section for b, label in zip(found, labels, strict=True)):
         labels = [label if b.section else False for b, label in zip(found, labels, strict=True)]

@@ -8,7 +8,6 @@ any. The neighbours vote by similarity and are returned as evidence.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from setlist.llm.columns import in_slices
 from setlist.llm.jaccard import may_differ
-from setlist.llm.words import shingle_hashes, word_hashes
+from setlist.llm.words import UNSPACED, shingle_hashes, word_hashes
 
 #: Labelled texts in the index, picked by hash; near copies with the same label count once.
 MAX_EXAMPLES = 4000
@@ -47,10 +46,6 @@ TOXIC_FROM = 0.3
 
 WORD_CACHE = 200_000
 
-#: Characters of scripts written without spaces; each counts as a word.
-UNSPACED = re.compile(
-    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
-)
 #: ASCII characters other than letters and digits count as spaces.
 TO_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 

@@ -6,8 +6,15 @@ text alone, so every task and every run computes the same ones.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+#: Characters of scripts written without spaces.
+UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+)
+
 
 def scramble(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit values (the splitmix64 finalizer)."""

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setlist.llm.common_lines import drop_common_lines
 from setlist.llm.decontamination import find_test_items
 from setlist.llm.html_text import extract_main_text
 from setlist.llm.jaccard import similar_groups
@@ -104,3 +105,13 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         documents(spark, tables_dir), folder, tokenizer_path("byte_bpe_50k.json"), end_id=2
     )
     return read_token_files(spark, folder)
+
+
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the long lines that it shares with four others or more, except in
+    the document that keeps them."""
+    found = drop_common_lines(documents(spark, tables_dir).select("doc_id", "text"))
+    return found.select(
+        "doc_id", "lines.n_lines", "lines.n_dropped",
+        F.sha2("lines.text", 256).alias("kept_sha256"),
+    )

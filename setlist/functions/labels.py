@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from setlist.functions.names import quote_name, sql_string
 from setlist.layout import PLACEHOLDER_LABELS
 
 
@@ -39,3 +40,14 @@ def ranked_labels(
 ) -> Column:
     """Ranked, placeholder-free labels, e.g. ``playlist_genre`` from ``genre_1..3``."""
     return drop_placeholders(pack_ranked(columns, name), name, placeholders)
+
+
+def ranked_labels_sql(
+    columns: Sequence[str], name: str, placeholders: Sequence[str] = PLACEHOLDER_LABELS
+) -> str:
+    """``ranked_labels`` as Spark SQL text, for views that outlast the session."""
+    entries = ", ".join(
+        f"named_struct('{name}', {quote_name(c)}, '{name}_rank', {i}L)" for i, c in enumerate(columns, start=1)
+    )
+    none = ", ".join(map(sql_string, placeholders))
+    return f"filter(array({entries}), s -> s.{name} IS NOT NULL AND s.{name} NOT IN ({none}))"

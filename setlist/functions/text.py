@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from setlist.functions.names import sql_string
+
 # The body of a valid JSON string literal: runs of characters other than a quote, a
 # backslash or a control character; the short escapes; \u escapes outside the surrogate
 # range; and \u escapes of a high surrogate followed by a low surrogate. Possessive
@@ -87,3 +89,12 @@ def parse_token_list(col: Column | str) -> Column:
     pieces = split_tokens(strip_brackets(json_unescape(col)))
     tokens = distinct_tokens(drop_blank_tokens(trim_tokens(pieces)))
     return F.coalesce(tokens, F.array().cast("array<string>"))
+
+
+def token_list_sql(column: str) -> str:
+    """``parse_token_list`` as Spark SQL text, for views that outlast the session."""
+    body, blank = sql_string(JSON_STRING_BODY), sql_string(UNICODE_WHITE_SPACE)
+    decoded = f"""CASE WHEN {column} RLIKE {body} THEN get_json_object(concat('"', {column}, '"'), '$') END"""
+    pieces = f"split(translate({decoded}, '[]', ''), ',', -1)"
+    tokens = f"array_distinct(filter(transform({pieces}, t -> btrim(t, {blank})), t -> t <> ''))"
+    return f"coalesce({tokens}, CAST(array() AS ARRAY<STRING>))"

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from setlist.layout import KEY, LOAD_ID, LOAD_KEYS, LOADED_AT
 
 
-def latest_rows(df: DataFrame, key: str = KEY, order_by: str = LOADED_AT) -> DataFrame:
+def latest_rows(
+    df: DataFrame, key: str = KEY, order_by: str = LOADED_AT, then_by: Sequence[str] = ()
+) -> DataFrame:
     """The row with the greatest ``order_by`` for every non-NULL key, columns unchanged.
 
-    Rows tied on the greatest time are broken by the remaining columns, so the result is
-    deterministic and re-running over the same input gives the same table."""
-    others = [c for c in df.columns if c not in (key, order_by)]
+    Rows tied on the greatest time are broken by ``then_by`` and the remaining columns, NULL
+    lowest, so the result is deterministic and re-running over the same input gives the same
+    table."""
+    others = [*then_by, *[c for c in df.columns if c not in (key, order_by, *then_by)]]
     newest = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)

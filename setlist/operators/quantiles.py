@@ -1,10 +1,11 @@
-"""Approximate quantiles and right-tail outlier checks.
+"""Exact quantiles and right-tail outlier checks.
 
-Quantiles come from Spark's mergeable percentile sketch (``percentile_approx``), built
-partially on every task and merged once, so no task sees more than its own split. The
-limits of one sketch pass (one value per column, a single row) are then applied as
-literals: a second pass filters or counts against constants, which also reach the Parquet
-scan as pushed filters. No join and no repeated sketch pass is needed.
+A quantile is the value at a rank. It is found by counting rows per range of values: the range
+that holds the wanted rank is cut into finer ranges and counted again, until it holds a single
+value. Counts are combined on every task first, so whatever the input, a pass hands on a few
+thousand counts per column, and no task gathers values or sketches. The limits found (one value
+per column) are then applied as literals: a last pass filters or counts against constants, which
+also reach the Parquet scan as pushed filters.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketch accuracy: rank error is at most n / accuracy, ten times tighter than one in 10,000.
+#: Ranges into which the range of a wanted rank is cut in each pass.
+RANGES = 4096
+
+# Accuracy of the sketches behind the aggregate functions: rank error is at most n / accuracy.
 DEFAULT_ACCURACY = 100_000
 
 
@@ -48,25 +52,108 @@ def approx_quantiles(col: Column | str, buckets: int, accuracy: int = DEFAULT_AC
     return F.array(*parts)
 
 
-def bucket_boundaries(
-    df: DataFrame, column: str, buckets: int = 10, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
+def _range_of(value: Column, low: object, high: object, ranges: int) -> Column:
+    """The range, from 0, of a value between ``low`` and ``high``; never falls as values rise."""
+    if isinstance(low, int) and high - low < 1 << 63:
+        distance, width = (value - F.lit(low)).cast("double"), float(high - low)
+    else:
+        distance, width = value.cast("double") - F.lit(float(low)), float(high) - float(low)
+    return F.least(F.floor(distance / F.lit(width) * F.lit(float(ranges))), F.lit(ranges - 1)).cast("int")
+
+
+def _rank(fraction: float, rows: int) -> int:
+    """The 1-based rank of a quantile: ``ceil(fraction * rows)``, the first row at least."""
+    return max(math.ceil(round(fraction * rows, 6)), 1)
+
+
+def values_at_ranks(
+    df: DataFrame, columns: Sequence[Column | str], fractions: Sequence[float], ranges: int = RANGES
+) -> list[list[object]]:
+    """For every column, its values at the ranks of the ``fractions`` among its non-NULL values
+    in ascending order; None for a column without values. NaN counts as NULL."""
+    values = {f"_{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(columns)}
+    decimal = {f.name for f in df.select(*[v.alias(n) for n, v in values.items()]).schema
+               if f.dataType.simpleString() in ("double", "float")}
+    table = df.select(
+        *[(F.nanvl(v, F.lit(None)) if n in decimal else v).alias(n) for n, v in values.items()]
+    )
+    ends = table.agg(*[f(n).alias(f"{f.__name__}{n}") for n in values for f in (F.count, F.min, F.max)]).first()
+    found: dict[tuple[str, float], object] = {}
+    # The ranges still open: column, low, high, and the wanted ranks within them.
+    open_ranges: list[tuple[str, object, object, dict[int, list[float]]]] = []
+
+    def narrow(name: str, low: object, high: object, ranks: dict[int, list[float]]) -> None:
+        if low == high:
+            found.update({(name, p): low for wanted in ranks.values() for p in wanted})
+        else:
+            open_ranges.append((name, low, high, ranks))
+
+    for name in values:
+        rows = ends[f"count{name}"]
+        if rows:
+            ranks: dict[int, list[float]] = {}
+            for p in fractions:
+                ranks.setdefault(_rank(p, rows), []).append(p)
+            narrow(name, ends[f"min{name}"], ends[f"max{name}"], ranks)
+    while open_ranges:
+        current, open_ranges = open_ranges, []
+        for i, counts in enumerate(_count_ranges(table, current, ranges)):
+            name, _, _, ranks = current[i]
+            passed = 0
+            for _, rows, low, high in counts:
+                inside = {r - passed: p for r, p in ranks.items() if passed < r <= passed + rows}
+                if inside:
+                    narrow(name, low, high, inside)
+                passed += rows
+    return [[found.get((name, p)) for p in fractions] for name in values]
+
+
+def _count_ranges(
+    table: DataFrame, open_ranges: Sequence[tuple[str, object, object, object]], ranges: int
+) -> list[list[tuple[int, int, object, object]]]:
+    """For every open range the non-empty finer ranges in order: number, rows, least and
+    greatest value. All are counted in one pass per type of value."""
+    result: list[list[tuple[int, int, object, object]]] = [[] for _ in open_ranges]
+    by_type: dict[str, list[int]] = {}
+    for i, (name, *_) in enumerate(open_ranges):
+        by_type.setdefault(table.schema[name].dataType.simpleString(), []).append(i)
+    for members in by_type.values():
+        entries = []
+        for i in members:
+            name, low, high, _ = open_ranges[i]
+            value = F.col(name)
+            inside = value.between(F.lit(low), F.lit(high))
+            entries.append(
+                F.when(inside, F.struct(
+                    F.lit(i).alias("i"), _range_of(value, low, high, ranges).alias("part"), value.alias("value"),
+                ))
+            )
+        counted = table.select(F.inline(F.array_compact(F.array(*entries)))).groupBy("i", "part").agg(
+            F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
+        for i, *counts in counted.collect():
+            result[i].append(tuple(counts))
+    return [sorted(counts, key=lambda c: c[0]) for counts in result]
+
+
+def bucket_boundaries(df: DataFrame, column: str, buckets: int = 10) -> DataFrame:
     """One row per boundary: bucket_index (0..buckets) and boundary. All NULL when the
     column has no non-NULL value."""
-    return df.agg(approx_quantiles(column, buckets, accuracy).alias("_b")).select(
-        F.posexplode("_b").alias("bucket_index", "boundary")
-    ).select(F.col("bucket_index").cast("bigint"), "boundary")
+    if buckets < 1:
+        raise ValueError("buckets must be at least 1")
+    (values,) = values_at_ranks(df, [column], [i / buckets for i in range(buckets + 1)])
+    kind = df.schema[column].dataType.simpleString()
+    return df.sparkSession.createDataFrame(
+        list(enumerate(values)), f"bucket_index bigint, boundary {kind}"
+    )
 
 
 def column_limits(
-    df: DataFrame, columns: Sequence[str], quantile: float = 0.99,
-    accuracy: int = DEFAULT_ACCURACY, legacy_offset: bool = False,
+    df: DataFrame, columns: Sequence[str], quantile: float = 0.99, legacy_offset: bool = False
 ) -> dict[str, object]:
-    """One approximate quantile per column from a single sketch pass; None for a column
-    without non-NULL values. Only this one row reaches the driver."""
+    """One quantile per column; None for a column without non-NULL values."""
     p = quantile_fraction(quantile, legacy_offset)
-    row = df.agg(*[F.percentile_approx(c, p, accuracy).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    return {c: v for c, (v,) in zip(columns, values_at_ranks(df, columns, [p]), strict=True)}
 
 
 def _literal(value: object, like: DataFrame, column: str) -> Column:
@@ -74,23 +161,21 @@ def _literal(value: object, like: DataFrame, column: str) -> Column:
 
 
 def right_tail_outliers(
-    df: DataFrame, column: str, quantile: float = 0.99, accuracy: int = DEFAULT_ACCURACY,
-    legacy_offset: bool = False,
+    df: DataFrame, column: str, quantile: float = 0.99, legacy_offset: bool = False
 ) -> DataFrame:
-    """Rows whose value is strictly above the column's approximate quantile, with all their
+    """Rows whose value is strictly above the column's quantile, with all their
     columns plus ``q_limit``. NULL values never qualify; an all-NULL column flags nothing."""
-    limit = column_limits(df, [column], quantile, accuracy, legacy_offset)[column]
+    limit = column_limits(df, [column], quantile, legacy_offset)[column]
     q_limit = _literal(limit, df, column)
     return df.where(F.col(column) > q_limit).withColumn("q_limit", q_limit)
 
 
 def metric_limits(
-    df: DataFrame, columns: Sequence[str], quantile: float = 0.99,
-    accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, columns: Sequence[str], quantile: float = 0.99
 ) -> DataFrame:
     """Per column: column_name, non_null_rows, q_limit and above_limit (exact count of rows
-    strictly above the limit). One sketch pass for all columns, one counting pass."""
-    found = column_limits(df, columns, quantile, accuracy)
+    strictly above the limit)."""
+    found = column_limits(df, columns, quantile)
     limits = {c: _literal(found[c], df, c) for c in columns}
     counts = df.agg(
         *[F.count(c).alias(f"_n_{i}") for i, c in enumerate(columns)],
@@ -111,13 +196,12 @@ def metric_limits(
 
 
 def outliers_by_column(
-    df: DataFrame, columns: Sequence[str], carry: Sequence[str], quantile: float = 0.99,
-    accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, columns: Sequence[str], carry: Sequence[str], quantile: float = 0.99
 ) -> DataFrame:
     """One row per (column, row) whose value is strictly above that column's limit:
     column_name, the ``carry`` columns, value and q_limit. Rows above no limit are
     filtered out before the per-column fan-out."""
-    found = column_limits(df, columns, quantile, accuracy)
+    found = column_limits(df, columns, quantile)
     limits = {c: _literal(found[c], df, c) for c in columns}
     any_above = F.lit(False)
     for c in columns:
@@ -172,14 +256,13 @@ def outlier_rows(
 
 
 def outlier_report(
-    df: DataFrame, rules: Sequence[OutlierRule], accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame, rules: Sequence[OutlierRule]
 ) -> tuple[DataFrame, list[object]]:
     """One row per rule: column_name, severity, non_null_rows, q_limit, failures and status
     (``pass`` at zero failures, else the severity); and the limits, in the rules' order."""
-    found = df.agg(
-        *[F.percentile_approx(r.value, r.quantile, accuracy).alias(f"_q{i}") for i, r in enumerate(rules)]
-    ).first()
-    limits = list(found)
+    fractions = sorted({r.quantile for r in rules})
+    found = values_at_ranks(df, [r.value for r in rules], fractions)
+    limits = [values[fractions.index(r.quantile)] for values, r in zip(found, rules, strict=True)]
     counts = df.agg(
         *[F.count(r.value).alias(f"_n{i}") for i, r in enumerate(rules)],
         *[F.count_if(r.value > F.lit(limits[i])).alias(f"_f{i}") for i, r in enumerate(rules)],

@@ -55,16 +55,18 @@ from setlist.plans.current import refresh_current
 from setlist.plans.derived import label_audience, mau_growth, playlist_ratios
 from setlist.plans.gating import gated_ratio_build
 from setlist.plans.landing import (
-    collect_status,
     file_layout,
     ingest_landed_files,
+    judge_landing,
     landed_header_drift,
     landed_status,
-    parse_landing,
     landed_text_rows,
 )
-from setlist.plans.staging import malformed_token_lists, stage_playlists
+from setlist.plans.ledger import load_by_folder, with_appended
+from setlist.plans.staging import malformed_token_lists, stage_playlists, staged_expressions
 from setlist.sources.tables import (
+    COLUMN_LISTING_SCHEMA,
+    append_rows,
     catalog_name,
     column_listing,
     document_table,
@@ -84,11 +86,17 @@ RULES = "quality_rules"
 CONTRACTS = "contract_columns"
 
 STAGED_VIEW = "staged_playlists"
+DOCUMENTED_VIEW = "documented_playlists"
+GROWING_TABLE = "playlist_source"
+GROWING_VIEW = "playlist_source_staged"
 RATIO_TABLE = "playlist_ratios"
 CURRENT_TABLE = "playlist_current"
 FAILURES_TABLE = "playlist_check_failures"
 CLEAN_TABLE = "playlist_clean"
 QUARANTINE_TABLE = "playlist_quarantine"
+BROKEN_TABLE = "playlist_broken_rows"
+CLEAN_CURRENT_TABLE = "playlist_clean_current"
+CLEAN_RATIO_TABLE = "playlist_clean_ratios"
 REPAIRED_TABLE = "playlist_source_repaired"
 VERSIONS_TABLE = "playlist_versions"
 RATIO_OUTLIERS_TABLE = "playlist_ratio_outliers"
@@ -97,11 +105,6 @@ RATIO_OUTLIERS_TABLE = "playlist_ratio_outliers"
 VERSIONED_COLUMNS = (OWNER, "owner_country", "n_tracks", "playlist_tokens")
 RATIO_RULES = tuple(OutlierRule(column) for column in RATIO_COLUMNS)
 
-REPORT_SCHEMA = (
-    "check_id bigint, column_name string, rule string, severity string, failures bigint, "
-    "status string"
-)
-
 SOURCE_DESCRIPTION = "Playlist usage snapshots: one row per playlist per loaded file."
 STAGED_DESCRIPTION = (
     "Staged playlists: usage counters with parsed title tokens and ranked genres and moods."
@@ -132,8 +135,9 @@ def _metric_columns(staged: DataFrame) -> list[str]:
 
 
 def stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publishes the staged playlists as a view evaluated on each read and returns it."""
-    return publish_view(stage_playlists(_source(spark, tables_dir)), STAGED_VIEW)
+    """Publishes the staged playlists as a lasting view that reads the source afresh on each
+    query, and returns it."""
+    return publish_view(spark, STAGED_VIEW, staged_expressions(), table_path(tables_dir, SOURCE))
 
 
 def ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +251,10 @@ def source_freshness(
 # Contracts and documentation
 
 
+def _docs(spark: SparkSession, tables_dir: str, model: str) -> dict[str, str | None]:
+    return {c.column_name: c.description for c in _contract(spark, tables_dir, model)}
+
+
 def source_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mismatches between the source table's schema and its declared columns."""
     schema = _source(spark, tables_dir).schema
@@ -259,27 +267,56 @@ def staging_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = _staged(spark, tables_dir)
     expected = _contract(spark, tables_dir, "staging")
     if not schema_problems(staged.schema, expected):
-        publish_view(staged, STAGED_VIEW)
+        stage(spark, tables_dir)
     return contract_check(spark, staged.schema, expected)
 
 
 def publish_documented_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publishes the staged view with table and column descriptions and lists them."""
-    docs = {c.column_name: c.description for c in _contract(spark, tables_dir, "staging")}
-    publish_view(_staged(spark, tables_dir), STAGED_VIEW, STAGED_DESCRIPTION, docs)
-    return column_listing(spark, STAGED_VIEW)
+    """Publishes the staged view with table and column descriptions, stored with it, and lists
+    them."""
+    docs = _docs(spark, tables_dir, "staging")
+    path = table_path(tables_dir, SOURCE)
+    publish_view(spark, DOCUMENTED_VIEW, staged_expressions(), path, STAGED_DESCRIPTION, docs)
+    return column_listing(spark, catalog_name(spark, DOCUMENTED_VIEW))
 
 
 def publish_documented_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registers the source data as a catalog table without rewriting it, stores the
     declared descriptions, and lists them."""
-    docs = {c.column_name: c.description for c in _contract(spark, tables_dir, "source")}
     table = catalog_name(spark, SOURCE)
     register_external_table(spark, table, table_path(tables_dir, SOURCE))
-    document_table(spark, table, SOURCE_DESCRIPTION, docs)
+    document_table(spark, table, SOURCE_DESCRIPTION, _docs(spark, tables_dir, "source"))
     return column_listing(spark, table)
 
 
+def published_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes a growing source table and the staged view over it, loads the arrived files, and
+    returns what a later session finds under the two names: every column with its description,
+    and the rows that it holds."""
+    layout, columns = _layout(spark, tables_dir)
+    folder = f"{new_run_dir(spark, 'published_catalog')}/{SOURCE}"
+    source = _source(spark, tables_dir).select(*columns)
+    append_rows(source, folder)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
+    names = {"source": catalog_name(spark, GROWING_TABLE), "staging": catalog_name(spark, GROWING_VIEW)}
+    register_table_at(spark, names["source"], folder, ddl)
+    document_table(spark, names["source"], SOURCE_DESCRIPTION, _docs(spark, tables_dir, "source"))
+    publish_view(
+        spark, GROWING_VIEW, staged_expressions(), f"{folder}/run-*", STAGED_DESCRIPTION,
+        _docs(spark, tables_dir, "staging"),
+    )
+    ingest_landed_files(spark, read_table(spark, tables_dir, LANDED), layout, columns, folder)
+    later, found = spark.newSession(), []
+    for model, name in names.items():
+        table = later.table(name)
+        counts = table.agg(F.count("*"), *[F.count(c) for c in table.columns]).first()
+        for column, non_null in zip(column_listing(later, name).collect(), counts[1:], strict=True):
+            found.append((model, *column, counts[0], non_null))
+    return spark.createDataFrame(
+        found, f"model string, {COLUMN_LISTING_SCHEMA}, row_count bigint, non_null_rows bigint"
+    ).select("model", "column_name", "ordinal", "data_type", "comment", "row_count", "non_null_rows")
+
+
 # Quantiles and outliers
 
 
@@ -387,44 +424,45 @@ def ingest(spark: SparkSession, tables_dir: str, source_path: str | None = None)
     layout, columns = _layout(spark, tables_dir)
     run = new_run_dir(spark, "ingest")
     source_path = source_path or f"{run}/{SOURCE}"
-    result = ingest_landed_files(
-        spark, read_table(spark, tables_dir, LANDED), layout, columns, source_path
+    ingest_landed_files(
+        spark, read_table(spark, tables_dir, LANDED), layout, columns, source_path, folder=run
     )
-    spark.createDataFrame(result.status, "file_name string, status string, reason string, data_rows bigint") \
-        .write.parquet(f"{run}/landed_file_status")
     appended = read_appended(spark, source_path)
     if appended is None:
         return spark.createDataFrame([], SOURCE_DDL).select(*columns)
     return appended.select(*columns)
 
 
-def landed_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The configured checks over the staged rows of the loadable arrived files only;
-    nothing is written."""
+def daily_load_ledger(
+    spark: SparkSession, tables_dir: str, source_path: str | None = None
+) -> DataFrame:
+    """Loads the arrived files into the source table, one run per arrival folder, and returns
+    what each folder added. The source table is the history and all runs at ``source_path``
+    (default: a new folder for this call)."""
+    layout, columns = _layout(spark, tables_dir)
+    source_path = source_path or f"{new_run_dir(spark, 'daily_load_ledger')}/{SOURCE}"
+    history = _source(spark, tables_dir).select(*columns)
+    return load_by_folder(spark, read_table(spark, tables_dir, LANDED), layout, history, source_path)
+
+
+def _loadable(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The source rows of the loadable arrived files, before they are appended."""
     layout, columns = _layout(spark, tables_dir)
-    landing = parse_landing(read_table(spark, tables_dir, LANDED), layout)
-    try:
-        loadable = [f for f, s, _, _ in collect_status(landing.status()) if s == "loaded"]
-        rows = landing.rows(layout, columns, dt.datetime.now(dt.timezone.utc), loadable)
-        report = check_report(stage_playlists(rows), _rules(spark, tables_dir)).collect()
-    finally:
-        landing.release()
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+    landing = judge_landing(read_table(spark, tables_dir, LANDED), layout)
+    return landing.rows(columns, dt.datetime.now(dt.timezone.utc), "status = 'loaded'", extra)
+
+
+def landed_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The configured checks over the staged rows of the loadable arrived files only; the source
+    table is not touched."""
+    return check_report(stage_playlists(_loadable(spark, tables_dir)), _rules(spark, tables_dir))
 
 
 def landed_failing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the arrived files break the row checks, before they are appended: one row per
     (row-level check, failing data row of a loadable file) with the file and line it came
     from and the failed value."""
-    layout, columns = _layout(spark, tables_dir)
-    landing = parse_landing(read_table(spark, tables_dir, LANDED), layout)
-    try:
-        loadable = [f for f, s, _, _ in collect_status(landing.status()) if s == "loaded"]
-    finally:
-        landing.release()  # a cache left behind would hide files that arrive later
-    rows = landing.rows(
-        layout, columns, dt.datetime.now(dt.timezone.utc), loadable, extra=("line_no",)
-    )
+    rows = _loadable(spark, tables_dir, extra=("line_no",))
     failing = failing_rows(rows, _rules(spark, tables_dir), (LOAD_ID, "line_no", KEY))
     return failing.select(
         "check_id", "severity", F.col(LOAD_ID).alias("file_name"), "line_no", KEY, "failed_value"
@@ -445,27 +483,49 @@ def gated_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _source_after_loading(
+    spark: SparkSession, tables_dir: str, source_path: str | None
+) -> DataFrame:
+    """The history and all loads at ``source_path`` (default: a new folder for this call), after
+    the loadable arrived files have been appended there."""
+    layout, columns = _layout(spark, tables_dir)
+    run = new_run_dir(spark, "load")
+    source_path = source_path or f"{run}/{SOURCE}"
+    history = _source(spark, tables_dir).select(*columns)
+    ingest_landed_files(
+        spark, read_table(spark, tables_dir, LANDED), layout, columns, source_path,
+        existing=with_appended(spark, history, source_path), folder=run,
+    )
+    return with_appended(spark, history, source_path)
+
+
 def daily_refresh(
     spark: SparkSession, tables_dir: str, source_path: str | None = None
 ) -> DataFrame:
     """The daily build: append the loadable arrived files to the source, then run the gated
     ratio build over the whole source: the history and all loads at ``source_path`` (default: a
     new table in this run's folder)."""
-    layout, columns = _layout(spark, tables_dir)
-    history = _source(spark, tables_dir).select(*columns)
-    run = new_run_dir(spark, "daily_refresh")
-    appended_path = source_path or f"{run}/{SOURCE}_appended"
-    earlier = read_appended(spark, appended_path)
-    known = history if earlier is None else history.unionByName(earlier.select(*columns))
-    result = ingest_landed_files(
-        spark, read_table(spark, tables_dir, LANDED), layout, columns, appended_path,
-        existing=known,
-    )
-    spark.createDataFrame(result.status, "file_name string, status string, reason string, data_rows bigint") \
-        .write.parquet(f"{run}/landed_file_status")
-    appended = read_appended(spark, appended_path)
-    source = history if appended is None else history.unionByName(appended.select(*columns))
+    source = _source_after_loading(spark, tables_dir, source_path)
     return gated_ratio_build(
         source, _rules(spark, tables_dir), _contract(spark, tables_dir, "staging"), RATIO_TABLE
     )
 
+
+def clean_ratios(
+    spark: SparkSession, tables_dir: str, source_path: str | None = None
+) -> DataFrame:
+    """The whole build up to the published result: arrived files are loaded, rows that break an
+    error-level row check go to the quarantine table, and each playlist's newest clean row is
+    checked and published with its ratios.
+
+    Of rows loaded at the same time the one with the greatest file name is kept, then the
+    greatest by its other columns. Raises ``ContractError`` when staging breaks its contract; the
+    ratio table is replaced only when no error-level check fails."""
+    rules = _rules(spark, tables_dir)
+    routed = with_failed_checks(_source_after_loading(spark, tables_dir, source_path), rules)
+    publish_table(routed.where("quarantined").drop("quarantined"), BROKEN_TABLE)
+    clean = routed.where("not quarantined").drop("failed_checks", "quarantined")
+    path = publish_table(latest_rows(clean, then_by=(LOAD_ID,)), CLEAN_CURRENT_TABLE)
+    kept = spark.read.parquet(path)
+    gated_ratio_build(kept, rules, _contract(spark, tables_dir, "staging"), CLEAN_RATIO_TABLE)
+    return spark.table(catalog_name(spark, CLEAN_RATIO_TABLE))

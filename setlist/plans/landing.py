@@ -1,11 +1,11 @@
 """Loading arrived snapshot files into the append-only source table.
 
-A file is judged whole: any broken header, field count or integer rejects all of it. The
-per-file report is the only thing collected to the driver (one row per arrived file). The
-rows themselves go from the landing table to the source table in one distributed write job
-with a folder of its own. The folder counts once the job is complete, so a run that stops
-part-way can simply be run again: files of complete runs are skipped, and every file is
-appended once.
+A file is judged whole: any broken header, field count or value rejects all of it. The arrived
+records are typed once and stored in the run's folder with the report on their files; what is
+loaded, skipped or rejected follows from joins with that report, so no list of files passes
+through the driver. The loadable rows go to the source table in one distributed write job with
+a folder of its own. The folder counts once the job is complete, so a run that stops part-way
+can simply be run again: files of complete runs are skipped, and every file is appended once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +27,16 @@ from setlist.sources.delimited import (
     header_drift,
     headers,
     parse_lines,
-    status_from_bound,
+    read_delimited_files,
+    status_from_rows,
     typed_rows,
 )
-from setlist.sources.tables import append_rows, read_appended
+from setlist.sources.tables import append_rows, new_run_dir, read_appended
 
 LOG = logging.getLogger(__name__)
 
-def keep_files(df: DataFrame, files: Sequence[str], column: str = "file_name") -> DataFrame:
-    """Rows of ``df`` whose ``column`` is one of ``files``."""
-    names = df.sparkSession.createDataFrame([(f,) for f in files], f"`{column}` string")
-    return df.join(names, column, "left_semi")
+#: Rejected files named in the log of a run; the report names them all.
+LOGGED_FILES = 100
 
 
 def file_layout(source_contract: Sequence[ContractColumn]) -> FileLayout:
@@ -59,7 +57,7 @@ def landed_header_drift(lines: DataFrame, layout: FileLayout) -> DataFrame:
 
 
 def landed_text_rows(lines: DataFrame, layout: FileLayout) -> DataFrame:
-    """Every data line of every file as named text fields: file_name, line_no and the file
+    """Every data record of every file as named text fields: file_name, line_no and the file
     columns, quoting undone and missing-value spellings NULL, no conversion."""
     bound = bind_fields(parse_lines(lines), layout)
     return bound.select("file_name", "line_no", *layout.columns)
@@ -77,13 +75,11 @@ def audit_columns(
 
 
 def source_rows(
-    bound: DataFrame, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime,
-    extra: Sequence[str] = (),
+    typed: DataFrame, source_columns: Sequence[str], loaded_at: dt.datetime, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """Typed source rows from bound data lines, in source column order, with the file name
-    as load identifier and one load time for the run; ``extra`` columns of the bound lines
-    (such as line_no) are kept at the end."""
-    typed = typed_rows(bound, layout)
+    """Source rows from typed records, in source column order, with the file name as load
+    identifier and one load time for the run; ``extra`` columns of the records (such as
+    line_no) are kept at the end."""
     meta = {
         LOADED_AT: F.lit(loaded_at).cast("timestamp"),
         LOAD_ID: F.col("file_name"),
@@ -94,70 +90,87 @@ def source_rows(
 
 
 def landed_rows(
-    lines: DataFrame,
-    layout: FileLayout,
-    source_columns: Sequence[str],
-    loaded_at: dt.datetime,
-    files: Sequence[str] | None = None,
+    lines: DataFrame, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime
 ) -> DataFrame:
-    """Typed source rows of the given files (all files when None)."""
-    if files is not None:
-        lines = keep_files(lines, files)
-    return source_rows(bind_fields(parse_lines(lines), layout), layout, source_columns, loaded_at)
+    """Typed source rows of all files, loadable or not."""
+    typed = typed_rows(bind_fields(parse_lines(lines), layout), layout)
+    return source_rows(typed, source_columns, loaded_at)
 
 
-@dataclass
-class ParsedLanding:
-    """Arrived files parsed and bound once; the bound lines stay persisted while a job
-    derives the per-file status and the rows to load from them."""
-
-    head: DataFrame
-    bound: DataFrame
+@dataclass(frozen=True)
+class Landing:
+    """Arrived files after parsing: their typed records, and one row per file with ``status``,
+    ``reason``, ``data_rows`` and the ``outcome``: ``appended`` for a file to load, ``skipped`` for
+    one loaded before, or ``rejected``."""
 
-    def status(self) -> DataFrame:
-        return status_from_bound(self.bound, self.head)
+    records: DataFrame
+    files: DataFrame
 
     def rows(
-        self, layout: FileLayout, source_columns: Sequence[str], loaded_at: dt.datetime,
-        files: Sequence[str], extra: Sequence[str] = (),
+        self, source_columns: Sequence[str], loaded_at: dt.datetime, condition: str,
+        extra: Sequence[str] = (),
     ) -> DataFrame:
-        chosen = keep_files(self.bound, files)
-        return source_rows(chosen, layout, source_columns, loaded_at, extra)
-
-    def release(self) -> None:
-        self.bound.unpersist()
-
-
-def parse_landing(lines: DataFrame, layout: FileLayout) -> ParsedLanding:
+        """Source rows of the files that meet a condition on the report."""
+        chosen = self.records.join(self.files.where(condition), "file_name", "left_semi")
+        return source_rows(chosen, source_columns, loaded_at, extra)
+
+
+def judge_landing(
+    lines: DataFrame, layout: FileLayout, existing: DataFrame | None = None, folder: str | None = None
+) -> Landing:
+    """Parses and judges arrived files, storing their typed records and the report on them in
+    ``folder`` (default: one for this run). ``existing`` is the source they are loaded into."""
+    spark = lines.sparkSession
+    folder = folder or new_run_dir(spark, "landing")
     parsed = parse_lines(lines)
     head = headers(parsed, layout)
-    bound = bind_fields(parsed, layout, head).persist(StorageLevel.MEMORY_AND_DISK)
-    return ParsedLanding(head, bound)
+    typed_rows(bind_fields(parsed, layout, head), layout).write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    report = status_from_rows(records, head, layout)
+    known = F.lit(False)
+    if existing is not None:
+        loads = existing.select(F.col(LOAD_ID).alias("file_name")).distinct().withColumn("_known", F.lit(True))
+        report = report.join(loads, "file_name", "left")
+        known = F.col("_known").isNotNull()
+    outcome = F.when(F.col("status") == "rejected", "rejected").when(known, "skipped").otherwise("appended")
+    report.select("file_name", "status", "reason", "data_rows", outcome.alias("outcome")).write.parquet(
+        f"{folder}/landed_file_status"
+    )
+    return Landing(records, spark.read.parquet(f"{folder}/landed_file_status"))
 
 
-def collect_status(status: DataFrame) -> list[tuple[str, str, str | None, int]]:
-    return sorted((r.file_name, r.status, r.reason, r.data_rows) for r in status.collect())
+@dataclass(frozen=True)
+class IngestResult:
+    """What a run did: its load time and the report on every arrived file. The properties read
+    parts of the report for people and tests."""
+
+    loaded_at: dt.datetime
+    files: DataFrame
 
+    @property
+    def status(self) -> list[tuple[str, str, str | None, int]]:
+        rows = self.files.select("file_name", "status", "reason", "data_rows").collect()
+        return sorted(map(tuple, rows))
 
-def already_loaded(existing: DataFrame | None, files: Sequence[str]) -> set[str]:
-    """File names among ``files`` already present in the source (the filter on the load
-    identifier reaches the Parquet scan)."""
-    if existing is None or not files:
-        return set()
-    found = keep_files(existing.select(LOAD_ID), files, LOAD_ID).distinct().collect()
-    return {r[0] for r in found}
+    def _names(self, outcome: str) -> list[str]:
+        return sorted(r[0] for r in self.files.where(F.col("outcome") == outcome).select("file_name").collect())
 
+    @property
+    def appended(self) -> list[str]:
+        return self._names("appended")
 
-@dataclass(frozen=True)
-class IngestResult:
-    loaded_at: dt.datetime
-    status: list[tuple[str, str, str | None, int]]
-    appended: list[str]
-    skipped: list[str]
+    @property
+    def skipped(self) -> list[str]:
+        return self._names("skipped")
 
     @property
     def rejected(self) -> list[tuple[str, str | None]]:
-        return [(f, reason) for f, s, reason, _ in self.status if s == "rejected"]
+        return [(name, reason) for name, status, reason, _ in self.status if status == "rejected"]
+
+
+def log_rejected(files: DataFrame) -> None:
+    for r in files.where("outcome = 'rejected'").limit(LOGGED_FILES).collect():
+        LOG.warning("rejected %s (%s, %d data rows)", r.file_name, r.reason, r.data_rows)
 
 
 def ingest_landed_files(
@@ -168,28 +181,22 @@ def ingest_landed_files(
     target_path: str,
     loaded_at: dt.datetime | None = None,
     existing: DataFrame | None = None,
+    folder: str | None = None,
 ) -> IngestResult:
     """Appends every loadable arrived file not yet in the source to ``target_path``.
 
     ``existing`` is the current source content used to skip files loaded before (default:
-    what is already at ``target_path``). Rejected files add nothing and are reported."""
+    what is already at ``target_path``). Rejected files add nothing and are reported; the report
+    is stored in ``folder`` (default: one for this run)."""
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
-    landing = parse_landing(lines, layout)
-    try:
-        status = collect_status(landing.status())
-        for name, state, reason, rows in status:
-            if state == "rejected":
-                LOG.warning("rejected %s (%s, %d data rows)", name, reason, rows)
-        loadable = [f for f, s, _, _ in status if s == "loaded"]
-        if existing is None:
-            existing = read_appended(spark, target_path)
-        skipped = already_loaded(existing, loadable)
-        todo = [f for f in loadable if f not in skipped]
-        if todo:
-            append_rows(landing.rows(layout, source_columns, loaded_at, todo), target_path)
-    finally:
-        landing.release()
-    return IngestResult(loaded_at, status, todo, sorted(skipped))
+    if existing is None:
+        existing = read_appended(spark, target_path)
+    landing = judge_landing(lines, layout, existing, folder)
+    log_rejected(landing.files)
+    to_load = "outcome = 'appended'"
+    if not landing.files.where(to_load).isEmpty():
+        append_rows(landing.rows(source_columns, loaded_at, to_load), target_path)
+    return IngestResult(loaded_at, landing.files)
 
 
 def ingest_delimited_files(
@@ -203,7 +210,5 @@ def ingest_delimited_files(
     """Loads tab-separated files on disk (a file, folder or pattern) into the source table at
     ``target_path``: each file is judged whole and appended once, as ``ingest_landed_files``
     does for landed lines."""
-    from setlist.sources.delimited import read_delimited_files
-
     lines = read_delimited_files(spark, path)
     return ingest_landed_files(spark, lines, layout, source_columns, target_path, loaded_at)

@@ -37,7 +37,7 @@ integer_cells AS (
 line_flags AS (
     SELECT file_name, line_no, bool_or(bad_count) AS bad_count,
         bool_or(value IS NOT NULL AND (
-            NOT regexp_full_match(value, '[+-]?[0-9]+(\.0*)?')
+            NOT regexp_full_match(value, '[+-]?[0-9]+(\.0)?')
             OR TRY_CAST(regexp_extract(value, '^([+-]?[0-9]+)', 1) AS BIGINT) IS NULL
         )) AS bad_int
     FROM integer_cells

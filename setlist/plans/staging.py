@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlist.functions.labels import ranked_labels
-from setlist.functions.text import is_json_string_body, parse_token_list
+from setlist.functions.labels import ranked_labels, ranked_labels_sql
+from setlist.functions.names import quote_name
+from setlist.functions.text import is_json_string_body, parse_token_list, token_list_sql
 from setlist.layout import GENRE_COLUMNS, LOAD_KEYS, MOOD_COLUMNS, STAGED_SCALARS, TOKENS, KEY
 
 
@@ -28,6 +29,16 @@ def stage_playlists(source: DataFrame, extra_columns: Sequence[str] = ()) -> Dat
     )
 
 
+def staged_expressions() -> dict[str, str]:
+    """The staged columns as Spark SQL expressions over the source, for a lasting view."""
+    return {
+        **{c: quote_name(c) for c in STAGED_SCALARS},
+        "playlist_tokens": token_list_sql(TOKENS),
+        "playlist_genre": ranked_labels_sql(GENRE_COLUMNS, "genre"),
+        "playlist_mood": ranked_labels_sql(MOOD_COLUMNS, "mood"),
+    }
+
+
 def malformed_token_lists(source: DataFrame) -> DataFrame:
     """Source rows whose title text is not a valid JSON string body once wrapped in quotes,
     which staging turns into empty token arrays: playlist_uri, tokens and the load keys."""

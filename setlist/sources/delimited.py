@@ -3,10 +3,13 @@
 Each file is its lines in line_no order. Line 1 is a header naming the columns; an unnamed
 first header field is a row-number column. Fields are split on tabs outside double quotes
 (``""`` is a quote inside a quoted field), a trailing carriage return ends the line, and
-empty lines are skipped. Columns bind by header name, never by position.
+empty lines are skipped. Columns bind by header name, never by position. A quoted field may
+span lines; its line breaks, tabs and carriage returns are data.
 
-Parsing is per line with JVM regular expressions, so lines of one file spread over any
-number of tasks. The per-file header, one row per file, is joined back to the data lines.
+Parsing is per record with JVM regular expressions, so records of one file spread over any
+number of tasks. Only files in which some line leaves a quote open need their lines joined into
+records first (``join_quoted_lines``). The per-file header, one row per file, is joined back to
+the data records.
 """
 
 from __future__ import annotations
@@ -18,17 +21,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setlist.layout import MISSING_VALUE_SPELLINGS
+from setlist.sources.tables import new_run_dir
 
-# One field followed by its tab: a quoted field running to its closing quote, or anything
-# up to the next tab. A quoted field that does not end at a tab is read as plain text.
-FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^\t]*+)\t'
+# One field followed by its tab: a quoted field runs to its closing quote and on to the next
+# tab, anything else to the next tab.
+FIELD_PATTERN = r'("(?:[^"]++|"")*+"[^\t]*+|[^\t]*+)\t'
 QUOTED_PATTERN = r'\A"(?:[^"]++|"")*+"\z'
-WHOLE_NUMBER_PATTERN = r"\A([+-]?[0-9]+)(?:\.0*)?\z"
+# A line that starts outside quotes and ends inside a quoted field.
+OPEN_QUOTE_PATTERN = (
+    r'\A(?:"(?:[^"]++|"")*+"[^\t]*+\t|[^"\t][^\t]*+\t|\t)*+"(?:[^"]++|"")*+\z'
+)
+WHOLE_NUMBER_PATTERN = r"\A([+-]?[0-9]+)(?:\.0)?\z"
+DECIMAL_NUMBER_PATTERN = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z|\A[+-]?(?:inf|Infinity)\z"
 
 INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
+DECIMAL_TYPES = ("double", "float")
 
 # Status reasons, in the order they are reported when several apply.
-REASONS = ("missing_column", "unknown_column", "field_count", "bad_integer")
+REASONS = ("missing_column", "unknown_column", "field_count", "bad_integer", "bad_value")
+
+#: Lines of a file that are searched for open quotes together.
+CHUNK_LINES = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,16 +84,119 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """file_name, line_no, text (carriage return dropped), is_blank, fields."""
+def opens_quote(line: Column, inside: bool = False) -> Column:
+    """1 when a quoted field is still open at the end of the line, else 0; ``inside`` tells
+    whether one was open before it."""
+    text = F.concat(F.lit('"'), line) if inside else line
+    unquoted = F.lit(1 if inside else 0)
+    return F.when(F.instr(line, '"') == 0, unquoted).otherwise(text.rlike(OPEN_QUOTE_PATTERN).cast("int"))
+
+
+def _with_state(df: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """Adds the quote state before every row: ``flip`` when it is ``known`` from earlier rows,
+    else the state before all rows, inverted when ``flip`` is 1.
+
+    A row sends the states outside (0) and inside (1) to ``from_0`` and ``from_1``. Where the
+    two are equal the state no longer depends on what came before; where they are swapped it is
+    inverted."""
+    upto = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    swaps = (F.col("from_0") > F.col("from_1")).cast("int")
+    fixed = F.when(
+        F.col("from_0") == F.col("from_1"), F.struct(F.col("from_0").alias("state"), F.col("_swaps").alias("at"))
+    )
+    counted = df.withColumn("_swaps", F.sum(swaps).over(upto)).withColumns(
+        {
+            "_fixed": F.last(fixed, ignorenulls=True).over(before),
+            "_earlier": F.coalesce(F.lag("_swaps").over(Window.partitionBy(*within).orderBy(order)), F.lit(0)),
+        }
+    )
+    turned = F.col("_earlier") - F.coalesce(F.col("_fixed.at"), F.lit(0))
+    return counted.withColumns(
+        {
+            "known": F.col("_fixed").isNotNull(),
+            "flip": (F.coalesce(F.col("_fixed.state"), F.lit(0)) + turned) % 2,
+        }
+    ).drop("_swaps", "_fixed", "_earlier")
+
+
+def _state(start: Column | int) -> Column:
+    """The quote state before a row of ``_with_state``, from the state before all rows."""
+    start = F.lit(start) if isinstance(start, int) else start
+    return F.when(F.col("known"), F.col("flip")).otherwise((start + F.col("flip")) % 2)
+
+
+def join_quoted_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Joins the lines of each record: file_name, line_no of its first line, line (the whole
+    record) and ``unclosed``.
+
+    Whether a line starts inside a quoted field depends on all lines before it. Every chunk of
+    lines is therefore examined for both cases at once; one row per chunk then tells which case
+    holds, so a file of any size is spread over many tasks. A quote that is never closed gives
+    one record of its first line, marked ``unclosed``, and hides the lines after it."""
+    chunk = F.expr(f"(line_no - 1) div {chunk_lines}")
+    marked = lines.select(
+        "file_name", "line_no", "line", chunk.alias("chunk"),
+        opens_quote(F.col("line")).alias("from_0"), opens_quote(F.col("line"), True).alias("from_1"),
+    )
+    marked = _with_state(marked, ("file_name", "chunk"), "line_no")
+    after, start_of = [], []
+    for start in (0, 1):
+        state = _state(start)
+        after.append(F.when(state == 0, F.col("from_0")).otherwise(F.col("from_1")))
+        start_of.append(F.max(F.when(state == 0, F.col("line_no"))))
+    chunks = marked.groupBy("file_name", "chunk").agg(
+        F.max_by(after[0], "line_no").alias("from_0"), F.max_by(after[1], "line_no").alias("from_1"),
+        start_of[0].alias("start_0"), start_of[1].alias("start_1"),
+    )
+    in_file = Window.partitionBy("file_name").orderBy("chunk")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy("file_name")
+    chunks = _with_state(chunks, ("file_name",), "chunk").withColumn("state", _state(0)).withColumns(
+        {
+            "start": F.when(F.col("state") == 0, F.col("start_0")).otherwise(F.col("start_1")),
+            "open": F.when(F.col("state") == 0, F.col("from_0")).otherwise(F.col("from_1")),
+        }
+    )
+    chunks = chunks.select(
+        "file_name", "chunk", "state",
+        F.last("start", ignorenulls=True).over(earlier).alias("carried"),
+        F.when(F.max_by("open", "chunk").over(everything) == 1, F.max("start").over(everything)).alias("broken"),
+    )
+    upto = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    placed = marked.join(chunks, ["file_name", "chunk"]).select(
+        "file_name", "chunk", "line_no", "line", "carried", "broken", _state(F.col("state")).alias("inside"),
+    ).withColumn(
+        "start", F.coalesce(F.last(F.when(F.col("inside") == 0, F.col("line_no")), ignorenulls=True).over(upto), "carried")
+    )
+    unclosed = F.coalesce(F.col("start") == F.col("broken"), F.lit(False))
+    joined = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return placed.where(~unclosed | (F.col("line_no") == F.col("start"))).groupBy(
+        "file_name", F.col("start").alias("line_no"), unclosed.alias("unclosed")
+    ).agg(F.array_join(F.transform(joined, lambda x: x["line"]), "\n").alias("line")).select(
+        "file_name", "line_no", "line", "unclosed"
+    )
+
+
+def parse_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """file_name, line_no, text (carriage return dropped), is_blank, unclosed, fields of every
+    record. Only files in which a line ends inside quotes have records of several lines."""
+    whole = lines.select("file_name", "line_no", "line", F.lit(False).alias("unclosed"))
+    spanning = lines.where(opens_quote(F.col("line")) == 1).select("file_name").distinct()
+    if not spanning.isEmpty():
+        joined = join_quoted_lines(lines.join(spanning, "file_name", "left_semi"), chunk_lines)
+        # Written once: both the headers and the data records are read from it.
+        path = new_run_dir(lines.sparkSession, "quoted-lines")
+        joined.write.parquet(path)
+        joined = lines.sparkSession.read.parquet(path)
+        whole = whole.join(spanning, "file_name", "left_anti").unionByName(joined)
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    return lines.select(
-        "file_name", "line_no", text.alias("text")
-    ).select(
+    return whole.select("file_name", "line_no", text.alias("text"), "unclosed").select(
         "file_name",
         "line_no",
         "text",
         (F.col("text") == "").alias("is_blank"),
+        "unclosed",
         split_fields(F.col("text")).alias("fields"),
     )
 
@@ -109,50 +225,75 @@ def bind_fields(
     layout: FileLayout,
     head: DataFrame | None = None,
 ) -> DataFrame:
-    """Data lines (non-blank, after the header) with one text column per declared column,
-    missing-value spellings as NULL, plus per-line flags ``bad_field_count`` and
-    ``bad_integer``. A column absent from the header, or past the end of a short line, is
-    NULL; unknown columns are ignored."""
+    """Data records (non-blank, after the header) with one text column per declared column,
+    missing-value spellings as NULL, plus ``bad_field_count``. A column absent from the header,
+    or past the end of a short line, is NULL; unknown columns are ignored."""
     head = head if head is not None else headers(parsed, layout)
     data = parsed.where((F.col("line_no") > 1) & ~F.col("is_blank"))
     joined = data.join(head, "file_name", "left")
-    values = {
-        c: null_missing(
-            F.when(F.col(f"pos.{c}") > 0, F.get(F.col("fields"), F.col(f"pos.{c}") - 1))
-        )
+    values = [
+        null_missing(F.when(F.col(f"pos.{c}") > 0, F.get(F.col("fields"), F.col(f"pos.{c}") - 1))).alias(c)
         for c in layout.columns
-    }
-    bad_int = F.lit(False)
-    for c in layout.integer_columns:
-        v = values[c]
-        bad_int = bad_int | F.coalesce(v.isNotNull() & _to_integer(v).isNull(), F.lit(False))
-    return joined.select(
-        "file_name",
-        "line_no",
-        *[values[c].alias(c) for c in layout.columns],
-        F.coalesce(F.size("fields") != F.col("header_size"), F.lit(True)).alias("bad_field_count"),
-        bad_int.alias("bad_integer"),
+    ]
+    bad_count = F.col("unclosed") | F.coalesce(F.size("fields") != F.col("header_size"), F.lit(True))
+    return joined.select("file_name", "line_no", *values, bad_count.alias("bad_field_count"))
+
+
+def typed_value(text: Column, data_type: str) -> Column:
+    """Text as a value of its declared type; NULL when it is none. Whole numbers may end in
+    ``.0``."""
+    if data_type == "string":
+        return text
+    if data_type in INTEGER_TYPES:
+        digits = F.regexp_extract(text, WHOLE_NUMBER_PATTERN, 1)
+        return F.when(digits != "", digits).try_cast(data_type)
+    if data_type in DECIMAL_TYPES:
+        return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text).try_cast(data_type)
+    return text.try_cast(data_type)
+
+
+def typed_rows(bound: DataFrame, layout: FileLayout) -> DataFrame:
+    """Bound records with the declared columns converted to their types, ``bad_field_count``,
+    and ``bad_columns``: the columns whose text is not of the declared type."""
+    typed = {c: f"_typed_{i}" for i, c in enumerate(layout.columns)}
+    converted = bound.select(
+        "*", *[typed_value(F.col(c), t).alias(typed[c]) for c, t in zip(layout.columns, layout.types)]
+    )
+    bad = [
+        F.when(F.col(c).isNotNull() & F.col(typed[c]).isNull(), F.lit(c))
+        for c, t in zip(layout.columns, layout.types) if t != "string"
+    ]
+    bad_columns = F.array_compact(F.array(*bad)) if bad else F.array().cast("array<string>")
+    return converted.select(
+        "file_name", "line_no", *[F.col(typed[c]).alias(c) for c in layout.columns],
+        "bad_field_count", bad_columns.alias("bad_columns"),
     )
 
 
-def _to_integer(value: Column) -> Column:
-    """Whole-number text (a trailing ``.0`` allowed) as bigint; NULL when the text is not a
-    whole number or does not fit."""
-    digits = F.regexp_extract(value, WHOLE_NUMBER_PATTERN, 1)
-    return F.when(digits != "", digits).try_cast("bigint")
+def rejected_values(bound: DataFrame, layout: FileLayout) -> DataFrame:
+    """Every value that is not of its column's type: file_name, line_no, column_name, value."""
+    found = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.when(typed_value(F.col(c), t).isNull(), F.col(c)).alias("value"))
+        for c, t in zip(layout.columns, layout.types) if t != "string"
+    ])
+    return bound.select("file_name", "line_no", F.inline(found)).where("value is not null")
 
 
-def status_from_bound(bound: DataFrame, head: DataFrame) -> DataFrame:
+def status_from_rows(typed: DataFrame, head: DataFrame, layout: FileLayout) -> DataFrame:
     """One row per file: file_name, status (``loaded``/``rejected``), reason and data_rows,
-    from the headers and the bound data lines.
+    from the headers and the typed records.
 
     reason is the first that applies of a declared column missing from the header, an
-    unknown header column, a data line whose field count differs from the header's, and an
-    integer field that is not a whole number."""
-    per_file = bound.groupBy("file_name").agg(
+    unknown header column, a record whose field count differs from the header's or whose quotes
+    stay open, an integer field that is not a whole number, and a value of another type that
+    is none."""
+    integers = F.array(*[F.lit(c) for c in layout.integer_columns]).cast("array<string>")
+    bad = F.col("bad_columns")
+    per_file = typed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_rows"),
-        F.max(F.col("bad_field_count").cast("int")).alias("_bad_count"),
-        F.max(F.col("bad_integer").cast("int")).alias("_bad_int"),
+        F.max("bad_field_count").alias("_bad_count"),
+        F.max(F.arrays_overlap(bad, integers)).alias("_bad_int"),
+        F.max(F.size(bad) > 0).alias("_bad_value"),
     )
     files = head.select("file_name", "missing_columns", "unknown_columns").join(
         per_file, "file_name", "left"
@@ -160,8 +301,9 @@ def status_from_bound(bound: DataFrame, head: DataFrame) -> DataFrame:
     reason = (
         F.when(F.size("missing_columns") > 0, F.lit("missing_column"))
         .when(F.size("unknown_columns") > 0, F.lit("unknown_column"))
-        .when(F.coalesce(F.col("_bad_count"), F.lit(0)) > 0, F.lit("field_count"))
-        .when(F.coalesce(F.col("_bad_int"), F.lit(0)) > 0, F.lit("bad_integer"))
+        .when(F.col("_bad_count"), F.lit("field_count"))
+        .when(F.col("_bad_int"), F.lit("bad_integer"))
+        .when(F.col("_bad_value"), F.lit("bad_value"))
     )
     return files.select(
         "file_name",
@@ -172,9 +314,9 @@ def status_from_bound(bound: DataFrame, head: DataFrame) -> DataFrame:
 
 
 def file_status(parsed: DataFrame, layout: FileLayout) -> DataFrame:
-    """Per-file status of parsed lines; see ``status_from_bound``."""
+    """Per-file status of parsed records; see ``status_from_rows``."""
     head = headers(parsed, layout)
-    return status_from_bound(bind_fields(parsed, layout, head), head)
+    return status_from_rows(typed_rows(bind_fields(parsed, layout, head), layout), head, layout)
 
 
 def header_drift(parsed: DataFrame, layout: FileLayout) -> DataFrame:
@@ -190,20 +332,6 @@ def header_drift(parsed: DataFrame, layout: FileLayout) -> DataFrame:
     return missing.unionByName(extra)
 
 
-def typed_rows(bound: DataFrame, layout: FileLayout) -> DataFrame:
-    """Declared columns converted to their types: integers accept a trailing ``.0``."""
-    out = []
-    for c, t in zip(layout.columns, layout.types):
-        v = F.col(c)
-        if t == "string":
-            out.append(v.alias(c))
-        elif t in INTEGER_TYPES:
-            out.append(_to_integer(v).cast(t).alias(c))
-        else:
-            out.append(v.try_cast(t).alias(c))
-    return bound.select("file_name", "line_no", *out)
-
-
 def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
     """Arrived tab-separated files under ``path`` (a file, folder or pattern) as rows of
     (file_name, line_no, line), the shape the loader parses.

@@ -7,6 +7,9 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from setlist.functions.names import quote_name, sql_string
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -40,55 +43,60 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Appends rows to the table at ``path`` as one run in a folder of its own. The run counts
-    once Spark has marked it complete, so rows of a run that broke off are never read."""
-    df.write.parquet(f"{path}/run-{uuid.uuid4().hex}")
+    """Appends rows to the table at ``path`` as one run in a folder of its own. The run is written
+    under a name that readers ignore and takes its place once it is complete, so rows of a run
+    that broke off are never read."""
+    name = f"run-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/_writing-{name}")
+    move_folder(df.sparkSession, f"{path}/_writing-{name}", f"{path}/{name}")
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of all complete runs appended to ``path``; None when there is none."""
-    runs = [f"{path}/{name}" for name in list_folders(spark, path) if name.startswith("run-")]
-    complete = [run for run in runs if is_file(spark, f"{run}/_SUCCESS")]
-    return spark.read.parquet(*complete) if complete else None
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Renames a folder written by this run (Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{path} could not be moved to {target}")
 
 
-def sql_string(text: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def complete_runs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete runs appended to ``path``."""
+    runs = [name for name in list_folders(spark, path) if name.startswith("run-")]
+    return sorted(run for run in runs if is_file(spark, f"{path}/{run}/_SUCCESS"))
 
 
-def quote_name(name: str) -> str:
-    """Quotes one identifier; an already quoted, qualified name is returned as it is."""
-    if name.startswith("`") and name.endswith("`"):
-        return name
-    return "`" + name.replace("`", "``") + "`"
+def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all complete runs appended to ``path``; None when there is none."""
+    complete = [f"{path}/{run}" for run in complete_runs(spark, path)]
+    return spark.read.parquet(*complete) if complete else None
 
 
 def publish_view(
-    df: DataFrame,
+    spark: SparkSession,
     name: str,
+    columns: Mapping[str, str],
+    path: str,
     description: str | None = None,
     column_docs: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Publishes ``df`` as a view, evaluated afresh on every read, optionally with a table
-    description and column descriptions stored in the catalog. Returns the view."""
-    spark = df.sparkSession
-    if not description and not column_docs:
-        df.createOrReplaceTempView(name)
-        return spark.table(name)
-    body = f"{name}__body"
-    df.createOrReplaceTempView(body)
+    """Publishes a view over the Parquet data at ``path`` in the catalog, with its descriptions,
+    and returns it. ``columns`` gives each column's SQL expression.
+
+    The catalog stores the view as SQL text, so it outlasts the session, and every query lists
+    the files at ``path`` anew."""
     docs = column_docs or {}
-    cols = ", ".join(
+    header = ", ".join(
         quote_name(c) + (f" COMMENT {sql_string(docs[c])}" if docs.get(c) is not None else "")
-        for c in df.columns
+        for c in columns
     )
     comment = f" COMMENT {sql_string(description)}" if description else ""
+    body = ", ".join(f"{expression} AS {quote_name(c)}" for c, expression in columns.items())
+    view = catalog_name(spark, name)
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {quote_name(name)} ({cols}){comment} "
-        f"AS SELECT * FROM {quote_name(body)}"
+        f"CREATE OR REPLACE VIEW {view} ({header}){comment} AS SELECT {body} FROM parquet.{quote_name(path)}"
     )
-    return spark.table(name)
+    return spark.table(view)
 
 
 def register_external_table(spark: SparkSession, name: str, path: str) -> None:
@@ -183,15 +191,20 @@ def publish_table(
 
 
 def register_table_at(spark: SparkSession, name: str, path: str, schema_ddl: str) -> None:
-    """Points the catalog table ``name`` at ``path`` with an explicit schema, so a folder
-    that holds no rows yet is a valid empty table."""
+    """Points the catalog table ``name`` at ``path`` and all folders in it, with an explicit
+    schema, so a folder that holds no rows yet is a valid empty table."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
+        if spark.table(name).schema.simpleString() == T.StructType.fromDDL(schema_ddl).simpleString():
+            # Same columns: re-point the table in one catalog change.
+            spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {sql_string(path)}")
+            spark.sql(f"REFRESH TABLE {quote_name(name)}")
+            return
         spark.sql(f"DROP TABLE {quote_name(name)}")
     spark.sql(
         f"CREATE TABLE {quote_name(name)} ({schema_ddl}) USING parquet "
-        f"LOCATION {sql_string(path)}"
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(path)}"
     )
 
 

@@ -47,7 +47,7 @@ def read_stream(
     return reader.parquet(stream_path(spark, path))
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -59,7 +59,7 @@ def stage_stream(
 ) -> StreamingQuery:
     """Stages every arriving row and appends it to the staged table at ``output_path``."""
     writer = stage_playlists(stream).writeStream.format("parquet").option("path", output_path)
-    return _start(writer.outputMode("append"), checkpoint, available_now)
+    return start_stream(writer.outputMode("append"), checkpoint, available_now)
 
 
 def _unique_column(rules: Sequence[Rule]) -> str | None:
@@ -132,7 +132,7 @@ def check_report_stream(
         lambda s: _report_from_state(s, rules, ()).coalesce(1), report_path
     )
     writer = state.writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 LOAD_BUCKETS = 256
@@ -198,7 +198,7 @@ def check_failures_per_load_stream(
         partials.unpersist()
 
     writer = stream.writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def read_versioned_report(spark: SparkSession, report_path: str, schema: str) -> DataFrame:
@@ -224,7 +224,7 @@ def latest_snapshot_stream(
     )
     write = _overwrite_each_batch(lambda s: s.select(KEY, "_row.*").select(*columns), current_path)
     writer = state.writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def freshness_stream(
@@ -242,7 +242,7 @@ def freshness_stream(
     writer = state.writeStream.outputMode("complete").foreachBatch(
         _overwrite_each_batch(grade, status_path)
     )
-    return _start(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def ingest_stream(
@@ -265,10 +265,7 @@ def ingest_stream(
             spark, batch, layout, source_columns, target_path,
             loaded_at=dt.datetime.now(dt.timezone.utc),
         )
-        status = spark.createDataFrame(
-            result.status, "file_name string, status string, reason string, data_rows bigint"
-        )
-        status.coalesce(1).write.mode("overwrite").parquet(f"{status_path}/batch_id={batch_id}")
+        result.files.coalesce(1).write.mode("overwrite").parquet(f"{status_path}/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(load)
-    return _start(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)

@@ -15,7 +15,7 @@ from setlist.plans import jobs
 from setlist.plans.landing import file_layout, ingest_landed_files, landed_status
 from setlist.sources.tables import read_appended
 
-WHOLE = re.compile(r"[+-]?[0-9]+(\.0*)?")
+WHOLE = re.compile(r"[+-]?[0-9]+(\.0)?")
 
 
 def split_line(text: str) -> list[str]:
@@ -201,7 +201,7 @@ def test_broken_file_is_rejected_whole(spark, tmp_path):
 def test_delimited_file_round_trip(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 
-    from setlist.plans.landing import parse_landing
+    from setlist.plans.landing import judge_landing
     from setlist.sources.delimited import read_delimited_files, write_delimited_files
 
     contract = contract_from_table(spark.read.parquet(f"{sf001}/contract_columns.parquet"), "source")
@@ -210,11 +210,11 @@ def test_delimited_file_round_trip(spark, sf001, tmp_path):
     folder = str(tmp_path / "files")
     write_delimited_files(source.repartition(3), folder)
     lines = read_delimited_files(spark, f"{folder}/*.csv")
-    landing = parse_landing(lines, layout)
-    status = landing.status().collect()
+    landing = judge_landing(lines, layout)
+    status = landing.files.collect()
     assert len(status) == 3 and {r.status for r in status} == {"loaded"}
     stamp = dt.datetime(2026, 7, 8, tzinfo=dt.timezone.utc)
-    back = landing.rows(layout, columns, stamp, [r.file_name for r in status]).select(*layout.columns)
+    back = landing.rows(columns, stamp, "status = 'loaded'").select(*layout.columns)
 
     def blank_to_null(df):
         # Text equal to a missing-value spelling (the empty string, NA, ...) reads back as NULL.
@@ -225,22 +225,12 @@ def test_delimited_file_round_trip(spark, sf001, tmp_path):
         )
 
     assert rows_of(blank_to_null(back)) == rows_of(blank_to_null(source))
-    landing.release()
 
 
 def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_keep_files(spark):
-    from setlist.plans import landing
-
-    df = spark.createDataFrame([(f"f{i}",) for i in range(3000)], "file_name string")
-    many = [f"f{i}" for i in range(0, 3000, 2)] + ["absent"]
-    assert {r[0] for r in landing.keep_files(df, many).collect()} == set(many) - {"absent"}
-    assert landing.keep_files(df, []).count() == 0
-
-
 def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     from setlist.sources.delimited import read_delimited_files
 

@@ -1,9 +1,10 @@
-"""Approximate quantiles: every limit must sit within n / 10000 ranks of its target rank,
+"""Quantiles: every limit must sit at its target rank (n / 10000 ranks are allowed),
 checked against the exact sorted values; flagged rows must be exactly those above it."""
 
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
@@ -12,6 +13,7 @@ from setlist.operators.quantiles import (
     metric_limits,
     quantile_fraction,
     right_tail_outliers,
+    values_at_ranks,
 )
 from setlist.plans import jobs
 
@@ -88,3 +90,22 @@ def test_degenerate_columns_flag_nothing(spark, rows):
     assert len(b) == 11
     if not any(r[0] is not None for r in rows):
         assert all(r.boundary is None for r in b) and limits.q_limit is None
+
+
+@pytest.mark.parametrize("kind", ["bigint", "double"])
+@pytest.mark.parametrize("ranges", [2, 7, 4096])
+def test_values_at_ranks_are_exact(spark, kind, ranges):
+    """Long tails, many equal values, the largest numbers, and a column of few values."""
+    pick = random.Random(ranges)
+    one = int if kind == "bigint" else float
+    wide = [one(pick.choice([0, 0, 1, -5, 2**63 - 1025, -(2**62), int(10 ** pick.uniform(0, 12))])) for _ in range(500)]
+    rows = [(v, one(i % 3), None) for i, v in enumerate(wide)] + [(None, None, None)]
+    if kind == "double":
+        rows.append((float("nan"), 0.1, None))
+    df = spark.createDataFrame(rows, f"a {kind}, b {kind}, c {kind}").repartition(3)
+    fractions = [0.0, 0.001, 0.1, 0.5, 0.99, 1.0]
+    found = values_at_ranks(df, ["a", "b", "c"], fractions, ranges)
+    for place, values in enumerate(found):
+        ordered = sorted(r[place] for r in rows if r[place] is not None and r[place] == r[place])
+        expected = [ordered[max(math.ceil(round(p * len(ordered), 6)), 1) - 1] if ordered else None for p in fractions]
+        assert values == expected

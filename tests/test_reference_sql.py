@@ -33,7 +33,6 @@ JOBS = {
     "publish_documented_staging": jobs.publish_documented_staging,
     "source_contract_check": jobs.source_contract,
     "staging_contract_check": jobs.staging_contract,
-    # Exact-rank quantiles; the sketch is exact while n is well below its accuracy.
     "right_tail_outliers": jobs.outliers,
     "right_tail_outliers_legacy": jobs.outliers_legacy,
     "metric_quantile_limits": jobs.metric_quantile_limits,

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import builtins
+import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column
@@ -24,3 +27,28 @@ def in_slices(batches: Iterator[pd.Series], rows: int = SLICE_ROWS) -> Iterator[
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.iloc[start:start + rows]
+
+
+def shared_in_worker(key: str, make: Callable[[], object]) -> object:
+    """One object that the tasks of a Python worker share; asking for another one frees it.
+
+    Functions that travel to the workers by value bring their own module variables along, so the
+    object is kept with the interpreter's."""
+    kept = vars(builtins).setdefault("_shared_between_tasks", {})
+    if key not in kept:
+        kept.clear()
+        kept[key] = make()
+    return kept[key]
+
+
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Switches off the search for reference cycles, which takes a sixth of the time of code that
+    remembers many small objects and makes no cycles."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()

@@ -8,6 +8,7 @@ pass gives short undecided blocks the label of their nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -39,6 +40,7 @@ SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 
 MAIN = frozenset(("article", "main"))
 BOILERPLATE = frozenset("nav footer aside form head menu dialog button".split())
+#: Whole class names, ids and roles, or their last word, of elements outside the article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice "
@@ -61,6 +63,11 @@ STOP_WORDS = frozenset(
     "uno y".split()
 )
 
+#: Words that follow such a name without changing what the element is, and words before it that
+#: only say what the page has.
+NAME_ENDINGS = frozenset("area bar block box container inner item items links list section wrap wrapper".split())
+ABOUT_PAGE = frozenset("has is no with without".split())
+
 LONG_WORDS, SHORT_WORDS = 25, 8
 MAX_LINK_DENSITY = 0.33
 MIN_STOP_DENSITY = 0.15
@@ -69,6 +76,15 @@ MIN_STOP_DENSITY = 0.15
 MIN_FAMILIAR_SHARE = 0.1
 
 
+def names_boilerplate(name: str) -> bool:
+    """True for names such as ``sidebar``, ``site-nav`` and ``comment-list``, but not for
+    ``has-sidebar`` or ``comment-open``."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    while len(words) > 1 and words[-1] in NAME_ENDINGS:
+        words.pop()
+    return bool(words) and words[-1] in BOILERPLATE_NAMES and words[0] not in ABOUT_PAGE
+
+
 @dataclass
 class Block:
     text: str
@@ -81,6 +97,7 @@ def blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order, with character references decoded."""
     found: list[Block] = []
     held: list[tuple[str, bool, int]] = [("", False, 0)]  # open elements
+    count = Counter()  # of open elements, by tag
     parts: list[str] = []
     links = link_depth = sections = 0
 
@@ -98,9 +115,11 @@ def blocks(page: str) -> list[Block]:
             links += len(text.strip()) if link_depth else 0
 
     def leave(tag: str) -> None:
-        at = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] == tag), 0)
-        if at:
-            del held[at:]
+        while count[tag]:
+            closed = held.pop()[0]
+            count[closed] -= 1
+            if closed == tag:
+                break
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -120,18 +139,19 @@ def blocks(page: str) -> list[Block]:
             if tag in VOID:
                 continue
             if tag in SELF_ENDING and held[-1][0] == tag:
-                held.pop()
+                count[held.pop()[0]] -= 1
             elif tag == "body":
                 leave("head")
             _, bad, section = held[-1]
-            names = " ".join(a or b or c for a, b, c in NAMED.findall(m["rest"])).lower()
-            bad = bad or tag in BOILERPLATE or tag == "header" and not section
-            bad = bad or tag != "body" and not BOILERPLATE_NAMES.isdisjoint(
-                re.split(r"[^a-z]+", names)
-            )
-            if tag in MAIN:
+            if tag in MAIN:  # an article counts wherever it stands, but not within comments
+                bad = bad and section > 0
                 section = sections = sections + 1
+            bad = bad or tag in BOILERPLATE or tag == "header" and not section
+            if not bad and tag != "body":
+                names = " ".join(a or b or c for a, b, c in NAMED.findall(m["rest"])).lower()
+                bad = any(map(names_boilerplate, names.split()))
             held.append((tag, bad, section))
+            count[tag] += 1
     say(page[at:])
     flush()
     return found
@@ -150,7 +170,8 @@ def measure(block: Block) -> tuple[int, bool]:
 def first_labels(found: list[Block]) -> list[bool | None]:
     """True: article text; False: boilerplate; None: too short to tell."""
     measured = [
-        None if b.boilerplate or b.link_chars > MAX_LINK_DENSITY * len(b.text) else measure(b)
+        None if b.boilerplate or not b.section and b.link_chars > MAX_LINK_DENSITY * len(b.text)
+        else measure(b)
         for b in found
     ]
     telling = [m for m in measured if m and m[0] >= SHORT_WORDS]

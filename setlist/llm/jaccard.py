@@ -32,6 +32,7 @@ from setlist.sources.tables import new_run_dir
 
 #: Share of a set examined beyond what a linked pair can differ in (step 2), in percent.
 EXTRA_PERCENT = 10
+COUNTED_BITS = 44
 #: A shingle in more sets than this is frequent.
 FREQUENT = 16
 #: Bounds of a block of sets that are compared with each other.
@@ -71,9 +72,13 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def linkable(sets: DataFrame, percent: int, shingles: str) -> DataFrame:
-    """The ids of sets that may have a link: few enough of their ``shingles`` are theirs alone."""
+    """The ids of sets that may have a link: few enough of their ``shingles`` are theirs alone.
+
+    Shingles are told apart by ``COUNTED_BITS`` bits of their hash, which travel in fewer bytes.
+    Shingles that fall together count as shared, so no set that has a link is lost."""
     holders = (
         sets.select("doc_id", F.explode(shingles).alias("shingle"))
+        .select("doc_id", F.shiftrightunsigned("shingle", 64 - COUNTED_BITS).alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     )
     alone = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
@@ -189,7 +194,7 @@ def similar_groups(
     )
     classes = filled.join(
         first.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same], "left_semi"
-    ).dropDuplicates(["doc_id", *same])
+    )
     # An id with several texts is one document here: its first class speaks for it.
     found = stored(linkable(classes, percent, "prefix"), folder, "linkable")
 

@@ -29,7 +29,8 @@ UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 400
 
 FEATURES = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
+#: A letter, or one of the few numbers, such as ½ and Ⅷ, that patterns take for letters.
+MAYBE_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as spaces.
 TO_SPACE = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -65,6 +66,10 @@ def linear_svm(x: np.ndarray, y: np.ndarray, ridge: float = 0.5) -> np.ndarray:
     return np.append(x.T @ dual, dual.sum()).astype(np.float32)
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in MAYBE_LETTER.finditer(text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Families with their languages, and the weights of both steps."""
@@ -75,7 +80,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and a confidence from 0 to 1; ``und`` for a text without letters."""
-        if not text or not self.families or not LETTER.search(text):
+        if not text or not self.families or not has_letter(text):
             return UNDETERMINED, 0.0
         x = np.append(trigram_features(text), np.float32(1))
         margin = 4.0

@@ -17,6 +17,8 @@ from setlist.llm.secrets import scan_secrets
 from setlist.llm.sentencepiece_codec import PieceCodec, encode_pieces
 from setlist.llm.token_files import read_token_files, write_token_files
 from setlist.llm.toxicity import score_toxicity, train_toxicity_index
+from setlist.llm.url_examples import labelled_urls
+from setlist.llm.urls import judge_urls, train_url_model
 from setlist.sources.tables import new_run_dir, read_table
 
 
@@ -61,6 +63,11 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), train_url_model(labelled_urls(spark)))
+
+
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document with its nearest labelled examples, learned from three
     folds of four."""
@@ -92,7 +99,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its text."""
-    codec = PieceCodec(tokenizer_path("piece_bpe_32k.model"))
+    codec = PieceCodec(tokenizer_path("piece_bpe_32k.model"), shared=True)
     return encode_pieces(documents(spark, tables_dir).select("doc_id", "text"), codec).select(
         "doc_id", "pieces.*"
     )

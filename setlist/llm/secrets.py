@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -29,6 +30,7 @@ ROLE = {
 }
 
 LINK_DISTANCE = 200  # characters between the nearest edges of two linked parts
+NEAREST = 3  # parts of a role kept while sweeping: the nearest may overlap the current one
 
 ASSIGN = re.compile(
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -93,9 +95,10 @@ def weak_parts(text: str, strong: list[Span]) -> list[Span]:
 
 def link_parts(text: str, strong: list[Span], weak: list[Span]) -> list[Span]:
     """The weak parts that complete a credential: a secret with an identity or an endpoint
-    within ``LINK_DISTANCE`` characters in the same paragraph.
+    within ``LINK_DISTANCE`` characters in the same paragraph. Parts that overlap, such as an
+    address and a string in its path, don't complete each other.
 
-    One sweep in each direction keeps, for each role, the edge nearest to the current part.
+    One sweep in each direction keeps, for each role, the parts nearest to the current one.
     """
     if not weak:
         return []
@@ -104,17 +107,17 @@ def link_parts(text: str, strong: list[Span], weak: list[Span]) -> list[Span]:
     parts = sorted([*strong, *weak], key=lambda s: (s[1], s[2], KIND_ORDER[s[0]]))
 
     def sweep(ordered: Iterable[Span], gap) -> None:
-        nearest: dict[str, tuple[int, Span]] = {}
+        nearest: dict[str, deque[tuple[int, Span]]] = {}
         for part in ordered:
             scope = scopes[part]
             role = ROLE[part[0]]
             partners = ("identity", "endpoint") if role == "secret" else ("secret",)
             for other in partners:
-                if other in nearest:
-                    its_scope, its_part = nearest[other]
-                    if its_scope == scope and gap(part, its_part) <= LINK_DISTANCE:
+                for its_scope, its_part in nearest.get(other, ()):
+                    if its_scope == scope and 0 <= gap(part, its_part) <= LINK_DISTANCE:
                         linked.update((part, its_part))
-            nearest[role] = (scope, part)
+                        break
+            nearest.setdefault(role, deque(maxlen=NEAREST)).appendleft((scope, part))
 
     scopes, at = {}, 0
     for part in parts:

@@ -14,22 +14,24 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlist.llm.columns import in_slices
+from setlist.llm.columns import in_slices, no_cycle_search, shared_in_worker
+from setlist.llm.words import look_up
 
 SPACE = "▁"
 #: Words with all spaces before them, and words at the start of a line.
 MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
 CUT = "\0"
 
-#: Words and pairs remembered by one Python worker; beyond that the memory starts afresh.
+#: Words and pairs remembered at a time; beyond that the memory starts afresh.
 CACHE_SIZE = 600_000
+#: Characters by which the pieces that end somewhere are remembered.
+END_CHARS = 4
 
 
 @dataclass
@@ -39,18 +41,16 @@ class Memory:
     words: dict[str, bytes] = field(default_factory=dict)
     pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
     codes: dict[str, bytes] = field(default_factory=dict)
-
-
-@lru_cache(maxsize=1)
-def worker_memory(model: str) -> Memory:
-    """The memory that all tasks of one Python worker share, by the model's checksum."""
-    return Memory()
+    ends: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
 
 class PieceCodec:
-    """The pieces of a byte-pair SentencePiece model, with encoding and decoding."""
+    """The pieces of a byte-pair SentencePiece model, with encoding and decoding.
 
-    def __init__(self, model_file: str):
+    A task forgets the words it has learned when it ends. With ``shared`` they stay for the next
+    task of the same Python worker, which saves time and holds some hundred megabytes."""
+
+    def __init__(self, model_file: str, shared: bool = False):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -86,13 +86,14 @@ class PieceCodec:
                 found.add(2)
         self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.checksum = hashlib.sha256(model.serialized_model_proto()).hexdigest()
-        self.memory = Memory()
+        self.shared, self.memory = shared, Memory()
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "memory"}
 
     def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state, memory=worker_memory(state["checksum"]))
+        self.__dict__.update(state)
+        self.memory = shared_in_worker(self.checksum, Memory) if self.shared else Memory()
 
     def merge(self, text: str, parts_left: int = 1) -> list[str]:
         """The encoder's rule: join the neighbours that form the best piece, until none do or
@@ -136,9 +137,16 @@ class PieceCodec:
             codes[piece] = np.array(ids, "<i4").tobytes()
         return codes[piece]
 
+    def piece_lengths(self, end: str) -> tuple[int, ...]:
+        """Lengths of the pieces that may end a text with these last characters, longest first:
+        those of up to ``END_CHARS`` characters do."""
+        found = self.lengths.get(end[-3:]) if len(end) > 2 else None
+        found = found or self.lengths.get(end[-2:], ())
+        return tuple(n for n in found if n > END_CHARS or n <= len(end) and end[-n:] in self.halves)
+
     def learn(self, words: Iterable[str]) -> None:
         """Encodes distinct words in sorted order, reusing the states of shared prefixes."""
-        halves, lengths = self.halves, self.lengths
+        halves, ends = self.halves, self.memory.ends
         pairs, learned = self.memory.pairs, self.memory.words
         follows, code = self.follows, self.code
         last = [""]  # last[i]: the piece that ends the encoding of the first i characters
@@ -151,11 +159,14 @@ class PieceCodec:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                found = lengths.get(word[end - 3:end]) if end > 2 else None
-                for length in found or lengths.get(word[end - 2:end], ()) if end > 1 else ():
+                tail = word[end - END_CHARS:end] if end > END_CHARS else word[:end]
+                found = ends.get(tail)
+                if found is None:
+                    found = ends[tail] = self.piece_lengths(tail) if end > 1 else ()
+                for length in found:
                     if length <= end:
                         piece = word[end - length:end]
-                        if piece in halves:
+                        if length <= END_CHARS or piece in halves:
                             pair = last[end - length], piece
                             known = pairs.get(pair)
                             if known is None:
@@ -184,12 +195,12 @@ class PieceCodec:
                 cut = whole.replace(SPACE, CUT + SPACE).replace("\n", CUT + "\n")
                 marked.append(cut.split(CUT)[1:])
         memory = self.memory
-        for known in (memory.words, memory.pairs, memory.codes):
+        for known in (memory.words, memory.pairs, memory.codes, memory.ends):
             if len(known) > CACHE_SIZE:
                 known.clear()
-        self.learn({w for words in marked for w in words}.difference(memory.words))
-        known = memory.words.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), "<i4") for words in marked]
+        with no_cycle_search():
+            found = look_up(marked, memory.words, self.learn)
+        return [np.frombuffer(b"".join(codes), "<i4") for codes in found]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids, without the space put before every text."""

@@ -17,7 +17,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from setlist.llm.columns import no_cycle_search, shared_in_worker
+from setlist.llm.words import look_up
+
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -123,22 +125,22 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.end = np.array([end_id], "<u4").tobytes()
         names = sorted((i, name) for name, i in self.tokenizer.get_vocab().items())
         self.starts_word = np.zeros(names[-1][0] + 1, bool)
         for i, name in names:
             self.starts_word[i] = name[0] in "\u0120\u010a"  # a space and a line end, byte-level
-        self.words: dict[str, bytes | None] = {}
+        self.words: dict[str, bytes] = {}
 
     def ids(self, texts: Sequence[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4") for x in found]
 
-    def learn(self, words: Sequence[str]) -> None:
-        """Encodes new words, each written with the space or line end before it."""
+    def learn(self, words: set[str]) -> None:
+        """Encodes new words, each written with the space or line end before it. Words that cannot
+        be told apart from the white space around them get an empty code."""
         plain = [w for w in words if len(w) > 1 and not w[1].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(set(words).difference(plain)))
+        self.words.update(dict.fromkeys(words.difference(plain), b""))
         groups = [plain[i:i + 200] for i in range(0, len(plain), 200)]
         for group, ids in zip(groups, self.ids(["".join(g) for g in groups]), strict=True):
             cuts = np.flatnonzero(self.starts_word[ids])
@@ -157,21 +159,22 @@ class TokenEncoder:
         ]
         if len(self.words) > CACHE_SIZE:
             self.words.clear()
-        self.learn(list({w for words in cut for w in words}.difference(self.words)))
+        with no_cycle_search():
+            found = look_up(cut, self.words, self.learn)
         out = []
-        for text, words in zip(texts, cut, strict=True):
-            codes = list(map(self.words.__getitem__, words))
-            if None in codes or text and "\0" in text:
+        for text, codes in zip(texts, found, strict=True):
+            if b"" in codes or text and "\0" in text:
                 out.append(self.ids([text])[0].tobytes() + self.end)
             else:  # the line end put before the first word is one token
                 out.append(b"".join(codes)[4:] + self.end)
         return out
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(tokenizer_file: str, end_id: int) -> TokenEncoder:
     """The encoder that all tasks of one Python worker share."""
-    return TokenEncoder(tokenizer_file, end_id)
+    return shared_in_worker(
+        f"{tokenizer_file} {end_id}", lambda: TokenEncoder(tokenizer_file, end_id)
+    )
 
 
 MANIFEST = "part int, file string, n_docs long, n_tokens long"
@@ -197,7 +200,7 @@ def write_token_files(
     ordered = (
         df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
         .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
     )
 

@@ -58,6 +58,10 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+#: Probability from which the classifier blocks: a host that resembles no example is allowed.
+BLOCK_FROM = 0.7
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     """The longest rule that fits, as struct<label, verdict>, or null. ``rules`` is a short
     configured list."""
@@ -101,6 +105,7 @@ def train_url_model(labelled: DataFrame, url: str = "url", label: str = "blocked
     model = LogisticRegression(
         featuresCol="url_features", labelCol="label", predictionCol="url_block",
         rawPredictionCol="url_raw", probabilityCol="url_probability", regParam=0.01, maxIter=50,
+        threshold=BLOCK_FROM,
     )
     return Pipeline(stages=[counts, model]).fit(examples)
 

@@ -7,6 +7,7 @@ text alone, so every task and every run computes the same ones.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
@@ -52,3 +53,19 @@ def shingle_hashes(data: bytes, size: int) -> np.ndarray:
     for i in range(width):
         mixed = scramble(mixed * BASE + words[i:len(words) - width + 1 + i])
     return np.unique(mixed.view(np.int64))
+
+
+def look_up(
+    texts: Sequence[Sequence[str]], known: dict[str, bytes], learn: Callable[[Iterable[str]], None]
+) -> list[list[bytes]]:
+    """The known code of every word of each text; ``learn`` adds those of new words first. Most
+    words are known, and each is looked up once."""
+    found = [list(map(known.get, words)) for words in texts]
+    gaps = [
+        [i for i, code in enumerate(codes) if code is None] if None in codes else () for codes in found
+    ]
+    learn({words[i] for words, missing in zip(texts, gaps, strict=True) for i in missing})
+    for words, codes, missing in zip(texts, found, gaps, strict=True):
+        for i in missing:
+            codes[i] = known[words[i]]
+    return found

@@ -20,18 +20,26 @@ from setlist.sources.tables import new_run_dir, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents scored as toxic go; the labelled documents are the examples."""
+    """Documents scored as toxic go; the labelled documents are the examples. Those that resemble
+    no example, null and empty texts among them, stay."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     trained = train_toxicity_index(docs.select("doc_id", "text").join(labels, "doc_id"))
     scored = score_toxicity(docs, trained, result="toxicity_of_text")
-    return scored.where(F.col("toxicity_of_text.score") < TOXIC_FROM).select(docs.columns)
+    resembles = F.size("toxicity_of_text.neighbours") > 0
+    toxic = resembles & (F.col("toxicity_of_text.score") >= TOXIC_FROM)
+    return scored.where(~toxic).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays."""
+    """Of each group of near copies, the document with the smallest id stays, and one row of it
+    where rows repeat an id. Rows without an id are not compared and stay."""
     groups = similar_groups(docs)
     others = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    once = kept.join(repeated, "doc_id", "left_anti")
+    twice = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(twice).select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,14 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def split_repeated(df: DataFrame, key: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key no other row has (or is null), and those that share theirs. The few
+    shared keys are stored, so that the rows need no shuffle to be told apart."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    repeated = stored(counts.where("count > 1").select(key), folder, "repeated")
+    return df.join(repeated, key, "left_anti"), df.join(repeated, key, "left_semi")
+
+
 def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """Returns ``node`` and ``component``, the smallest node reachable from it, for every node
     of ``links`` (columns ``a`` and ``b``, integers).

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlist.llm.columns import in_slices
-from setlist.llm.components import connected_components, stored
+from setlist.llm.components import connected_components, split_repeated, stored
 from setlist.llm.words import scramble, shingle_hashes
 from setlist.sources.tables import new_run_dir
 
@@ -203,12 +203,17 @@ def similar_groups(
         for batch in in_slices(texts):
             yield pd.Series([_shingles(t, words) for t in batch], dtype=object)
 
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        return (
+            chosen.join(found, "doc_id", "left_semi")
+            .select("doc_id", shingles("text").alias("shingles"))
+            .select("doc_id", F.size("shingles").cast("long").alias("size"), "shingles")
+            .where("size > 0")
+        )
+
+    single, repeated = split_repeated(docs, "doc_id", folder)
     sets = stored(
-        docs.join(found.distinct(), "doc_id", "left_semi")
-        .select("doc_id", shingles("text").alias("shingles"))
-        .select("doc_id", F.size("shingles").cast("long").alias("size"), "shingles")
-        .where("size > 0").dropDuplicates(["doc_id"]),
-        folder, "candidates",
+        sets_of(single).unionByName(sets_of(repeated).dropDuplicates(["doc_id"])), folder, "candidates"
     )
     # Now that all shingles are known, the same test removes what only shares a passage.
     sets = stored(

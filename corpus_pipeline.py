@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setlist.llm.components import split_repeated, stored
 from setlist.llm.decontamination import without_test_items
 from setlist.llm.jaccard import similar_groups
 from setlist.llm.secrets import mask_secrets
@@ -33,13 +34,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id stays, and one row of it
     where rows repeat an id. Rows without an id are not compared and stay."""
+    folder = new_run_dir(spark, "one-of-similar")
     groups = similar_groups(docs)
-    others = groups.where("component_id != doc_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    twice = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(twice).select(docs.columns)
+    others = stored(groups.where("component_id != doc_id").select("doc_id"), folder, "others")
+    single, repeated = split_repeated(docs.join(others, "doc_id", "left_anti"), "doc_id", folder)
+    return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

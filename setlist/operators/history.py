@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setlist.layout import KEY, LOAD_ID, LOAD_KEYS, LOADED_AT
@@ -117,3 +117,42 @@ def extend_history(
     seen = history.where(current).select(key, F.col("valid_from").alias(at), *tracked)
     newer = version_history(seen.unionByName(later.select(key, at, *tracked)), tracked, key, at)
     return history.where(~current).unionByName(newer)
+
+
+#: The eight digits of a snapshot file's day, right before its ending.
+FILE_DAY_PATTERN = r"([0-9]{4})([0-9]{2})([0-9]{2})\.txt\z"
+DAY_SECONDS = 86_400
+
+
+def file_day(load_id: Column | str = LOAD_ID) -> Column:
+    """The day that a snapshot file's name gives; NULL when it gives no valid one."""
+    parts = [F.regexp_extract(load_id, FILE_DAY_PATTERN, i) for i in (1, 2, 3)]
+    return F.concat_ws("-", *parts).try_cast("date")
+
+
+def snapshot_calendar(df: DataFrame, key: str = KEY, grace_seconds: int = DAY_SECONDS) -> DataFrame:
+    """One row per day from the first snapshot day to the last: snapshot_day, loads,
+    first_loaded_at, playlists (distinct keys) and status.
+
+    A day without a file is ``missing``; one whose first load ran more than ``grace_seconds`` after
+    the day's end (midnight UTC) is ``late``; others are ``on_time``. Rows whose file name gives no
+    day are left out."""
+    dated = df.withColumn("snapshot_day", file_day()).where("snapshot_day is not null")
+    loads = dated.groupBy("snapshot_day", *LOAD_KEYS).agg(F.lit(1).alias("_n")).groupBy("snapshot_day").agg(
+        F.count("*").alias("loads"), F.min(LOADED_AT).alias("first_loaded_at")
+    )
+    held = dated.where(F.col(key).isNotNull()).select("snapshot_day", key).distinct()
+    playlists = held.groupBy("snapshot_day").agg(F.count("*").alias("playlists"))
+    days = loads.agg(F.min("snapshot_day").alias("first"), F.max("snapshot_day").alias("last")).where(
+        "first is not null"
+    ).select(F.explode(F.sequence("first", "last")).alias("snapshot_day"))
+    due = (F.unix_date("snapshot_day") + 1).cast("bigint") * DAY_SECONDS + grace_seconds
+    status = (
+        F.when(F.col("first_loaded_at").isNull(), "missing")
+        .when(F.unix_micros("first_loaded_at") > due * 1_000_000, "late")
+        .otherwise("on_time")
+    )
+    return days.join(loads, "snapshot_day", "left").join(playlists, "snapshot_day", "left").select(
+        "snapshot_day", F.coalesce("loads", F.lit(0)).alias("loads"), "first_loaded_at",
+        F.coalesce("playlists", F.lit(0)).alias("playlists"), status.alias("status"),
+    )

@@ -32,6 +32,7 @@ from setlist.operators.history import (
     duplicate_keys,
     latest_rows,
     repeated_loads,
+    snapshot_calendar,
     version_history,
     without_reloads,
 )
@@ -63,6 +64,7 @@ from setlist.plans.landing import (
     landed_text_rows,
 )
 from setlist.plans.ledger import load_by_folder, with_appended
+from setlist.plans.salvage import salvage_rejected_files
 from setlist.plans.staging import malformed_token_lists, stage_playlists, staged_expressions
 from setlist.sources.tables import (
     COLUMN_LISTING_SCHEMA,
@@ -95,6 +97,7 @@ FAILURES_TABLE = "playlist_check_failures"
 CLEAN_TABLE = "playlist_clean"
 QUARANTINE_TABLE = "playlist_quarantine"
 BROKEN_TABLE = "playlist_broken_rows"
+BAD_LINES_TABLE = "playlist_bad_lines"
 CLEAN_CURRENT_TABLE = "playlist_clean_current"
 CLEAN_RATIO_TABLE = "playlist_clean_ratios"
 REPAIRED_TABLE = "playlist_source_repaired"
@@ -351,6 +354,11 @@ def outliers_all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged.select("column_name", KEY, "value", "q_limit", LOAD_ID, LOADED_AT)
 
 
+def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of the history with its snapshot file: on time, late or missing."""
+    return snapshot_calendar(_source(spark, tables_dir))
+
+
 def audit_ratio_outliers(
     spark: SparkSession, tables_dir: str, rules: tuple[OutlierRule, ...] = RATIO_RULES
 ) -> DataFrame:
@@ -445,6 +453,22 @@ def daily_load_ledger(
     return load_by_folder(spark, read_table(spark, tables_dir, LANDED), layout, history, source_path)
 
 
+def salvaged_rows(
+    spark: SparkSession, tables_dir: str, source_path: str | None = None
+) -> DataFrame:
+    """Appends the sound rows of rejected files to the source table at ``source_path`` (default: a
+    new table in this run's folder), stores their bad lines with the reason, and returns the
+    rows of that table."""
+    layout, columns = _layout(spark, tables_dir)
+    source_path = source_path or f"{new_run_dir(spark, 'salvage')}/{SOURCE}"
+    lines = read_table(spark, tables_dir, LANDED)
+    publish_table(salvage_rejected_files(spark, lines, layout, columns, source_path), BAD_LINES_TABLE)
+    appended = read_appended(spark, source_path)
+    if appended is None:
+        return spark.createDataFrame([], SOURCE_DDL).select(*columns)
+    return appended.select(*columns)
+
+
 def _loadable(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """The source rows of the loadable arrived files, before they are appended."""
     layout, columns = _layout(spark, tables_dir)

@@ -1,13 +1,17 @@
 """Quality rules applied as a short-circuit cascade.
 
 A text is kept when no rule rejects it, so the order of the rules never changes the verdict,
-only the work. The cascade times every rule and counts its rejections on a small sample, then
-runs the rules by falling rejections per second: most bad texts leave after a cheap rule.
+only the work. The counts that are reported for every text are taken first. The cascade then times
+what each rule needs beyond them and counts its rejections on a small sample, and runs the rules
+by falling rejections per second: most bad texts leave after a cheap rule, and the costly ones,
+such as compressing the text, only see what is left.
 """
 
 from __future__ import annotations
 
+import string
 import time
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
+SPACES = b" \t\n\x0b\x0c\r"
+MARKS = (string.digits + string.punctuation).encode()
 
 #: Sampled texts for planning: at most SAMPLE_ROWS, picked by hash.
 SAMPLE_ROWS = 400
@@ -33,9 +39,13 @@ class TextStats:
     def __init__(self, text: str | None):
         self.text = text or ""
 
+    @cached_property
+    def data(self) -> bytes:
+        return self.text.encode("utf-8", "surrogatepass")
+
     @cached_property
     def words(self) -> list[bytes]:
-        return self.text.encode("utf-8", "surrogatepass").split()
+        return self.data.split()
 
     @cached_property
     def word_chars(self) -> int:
@@ -68,6 +78,12 @@ class TextStats:
                 covered = start + 3
         return total
 
+    def reported(self) -> tuple[int, int, int, int, int]:
+        """The counts that every text gets, whatever its verdict."""
+        return (
+            len(self.words), self.word_chars, self.n_symbols, self.n_dup_lines, self.n_repeat_words
+        )
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -97,28 +113,48 @@ def mostly_repeated_lines(s: TextStats) -> bool:
     return 100 * s.n_dup_lines > 30 * len(s.lines)
 
 
+def few_letters(s: TextStats) -> bool:
+    """Over 30 % of the text, white space aside, is ASCII digits and punctuation."""
+    filled = s.data.translate(None, SPACES)
+    return 10 * len(filled.translate(None, MARKS)) < 7 * len(filled)
+
+
+def highly_compressible(s: TextStats) -> bool:
+    """The text shrinks to less than a fifth, as passages repeated at any distance do."""
+    return 5 * len(zlib.compress(s.data, 1)) < len(s.data)
+
+
 BASE_RULES = (Rule("too_short", too_short), Rule("mostly_repeated", mostly_repeated))
 RULES = (
     *BASE_RULES,
     Rule("symbol_heavy", symbol_heavy),
     Rule("odd_word_length", odd_word_length),
     Rule("mostly_repeated_lines", mostly_repeated_lines),
+    Rule("few_letters", few_letters),
+    Rule("highly_compressible", highly_compressible),
 )
 
 
+def passes(s: TextStats, rules: Sequence[Rule]) -> bool:
+    """Whether no rule rejects the text. Rules after the first that does are not run."""
+    return not any(rule.rejects(s) for rule in rules)
+
+
 def plan_cascade(df: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> list[Rule]:
     """Orders rules by rejections per second of work on a sample of the texts.
 
-    The sample holds at most ``SAMPLE_ROWS`` texts. Each rule is timed on fresh counts, so a
-    rule pays for everything it needs. An empty table keeps the given order.
+    The sample holds at most ``SAMPLE_ROWS`` texts. A rule pays for what it needs beyond the
+    reported counts. An empty table keeps the given order.
     """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, texts = [], [TextStats(t) for t in batch["text"]]
+            for s in texts:
+                s.reported()
             for i, rule in enumerate(rules):
                 began = time.perf_counter()
-                rejected = sum(rule.rejects(TextStats(t)) for t in batch["text"])
+                rejected = sum(rule.rejects(s) for s in texts)
                 rows.append((i, rejected, time.perf_counter() - began))
             yield pd.DataFrame(rows, columns=["rule", "rejected", "seconds"])
 
@@ -160,12 +196,9 @@ def judge_quality(
             rows = []
             for value in batch:
                 s = TextStats(value)
-                kept = not any(rule.rejects(s) for rule in ordered)
-                failed = any(rule.rejects(s) for rule in BASE_RULES)
-                rows.append((
-                    len(s.words), s.word_chars, s.n_symbols, s.n_dup_lines, s.n_repeat_words,
-                    failed, kept and not failed,
-                ))
+                counts = s.reported()
+                failed = not passes(s, BASE_RULES)
+                rows.append((*counts, failed, not failed and passes(s, ordered)))
             yield pd.DataFrame(rows, columns=list(QUALITY_COLUMNS))
 
     return df.withColumn(result, judge(F.col(text)))

@@ -6,7 +6,7 @@ and never lists the pairs of a group:
 1. Equal sets form one class, which its smallest document represents.
 2. Every set takes its lowest shingles in hash order, more than a linked pair can differ in.
    A set with too many shingles there that no other set has cannot be linked and leaves. The
-   test is repeated with all shingles of the sets that remain.
+   test is repeated with every shingle of negative hash of the sets that remain.
 3. The remaining sets are indexed by their lowest shingles, in a prefix extended so far that a
    linked pair shares more of them than it differs in. Rare shingles are indexed alone. Frequent
    ones are indexed in combinations of two neighbours in hash order: the differences cannot
@@ -215,9 +215,11 @@ def similar_groups(
     sets = stored(
         sets_of(single).unionByName(sets_of(repeated).dropDuplicates(["doc_id"])), folder, "candidates"
     )
-    # Now that all shingles are known, the same test removes what only shares a passage.
+    # The same test on a fixed half of all shingles removes what only shares a passage. A shared
+    # shingle is in that half for both sets or for neither.
+    halves = sets.select("doc_id", "size", F.filter("shingles", lambda x: x < 0).alias("half"))
     sets = stored(
-        sets.join(linkable(sets, percent, "shingles"), "doc_id", "left_semi"), folder, "sets"
+        sets.join(linkable(halves, percent, "half"), "doc_id", "left_semi"), folder, "sets"
     )
     links = stored(overlap_links(sets, percent, folder), folder, "links")
     copies = filled.join(first, same).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))

@@ -32,11 +32,22 @@ from setlist.operators.quality import Rule, in_scope, violation
 from setlist.plans.landing import ingest_landed_files
 from setlist.plans.staging import stage_playlists
 from setlist.sources.delimited import FileLayout
-from setlist.sources.tables import latest_version, stream_path
+from setlist.sources.tables import count_files, latest_version, stream_path
 
 REPORT_SCHEMA = "check_id bigint, column_name string, rule string, severity string, failures bigint, status string"
 
 
+#: A run that finds a backlog takes it in about so many batches.
+BACKLOG_BATCHES = 4
+
+
+def files_per_batch(spark: SparkSession, path: str, at_least: int = 1) -> int:
+    """How many files at ``path`` a batch takes so that a backlog of any length needs no more than
+    ``BACKLOG_BATCHES`` batches. Each batch also looks at what earlier ones left, so with a fixed
+    number of files a long backlog would cost the square of its length."""
+    return max(at_least, -(-count_files(spark, path) // BACKLOG_BATCHES))
+
+
 def read_stream(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:

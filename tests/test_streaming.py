@@ -137,3 +137,9 @@ def test_streamed_files_are_judged_whole_when_split_over_parts(spark, odd, tmp_p
     streamed = runs.ingest(spark, folder).groupBy("meta_integration_identifier").agg(count)
     loaded = jobs.ingest(spark, folder).groupBy("meta_integration_identifier").agg(count)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, loaded.collect()))
+
+
+def test_batches_grow_with_the_backlog(spark, tmp_path):
+    spark.range(0, 40, 1, 40).write.parquet(str(tmp_path / "files"))
+    assert 10 <= sj.files_per_batch(spark, str(tmp_path / "files"), 4) <= 21
+    assert sj.files_per_batch(spark, str(tmp_path / "files"), 50) == 50

@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from setlist.layout import KEY, LOAD_KEYS, LOADED_AT
+from setlist.layout import LOAD_KEYS, LOADED_AT
 from setlist.operators.freshness import freshness_status
+from setlist.operators.history import merge_latest
 from setlist.operators.quality import Rule, in_scope, violation
 from setlist.plans.landing import ingest_landed_files
 from setlist.plans.staging import stage_playlists
@@ -220,22 +221,27 @@ def read_versioned_report(spark: SparkSession, report_path: str, schema: str) ->
     return spark.read.parquet(found)
 
 
+def _kept(checkpoint: str, batch_id: int) -> str:
+    """Where a batch stores the result that the next one builds on. The results of two batches are
+    kept: a batch that is repeated after a stop finds the one before it unchanged."""
+    return f"{checkpoint}/kept/result_{batch_id % 2}"
+
+
 def latest_snapshot_stream(
     stream: DataFrame, current_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintains the newest row per playlist at ``current_path``. The state store keeps, per
-    key, the greatest (load time, row) seen, so a late load never replaces a newer row; ties
-    on the load time are broken by the row's other columns."""
-    columns = stream.columns
-    others = [c for c in columns if c not in (KEY, LOADED_AT)]
-    state = (
-        stream.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(F.max(F.struct(LOADED_AT, *others)).alias("_row"))
-    )
-    write = _overwrite_each_batch(lambda s: s.select(KEY, "_row.*").select(*columns), current_path)
-    writer = state.writeStream.outputMode("complete").foreachBatch(write)
-    return start_stream(writer, checkpoint, available_now)
+    """Maintains the newest row per playlist at ``current_path``. Each batch is merged into the
+    table that the batch before it left, so a late load never replaces a newer row; ties on the
+    load time are broken by the row's other columns."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = spark.read.parquet(_kept(checkpoint, batch_id - 1)) if batch_id else None
+        merge_latest(current, batch).write.mode("overwrite").parquet(_kept(checkpoint, batch_id))
+        # A table can't be overwritten while it is read, so the merged one is copied.
+        spark.read.parquet(_kept(checkpoint, batch_id)).write.mode("overwrite").parquet(current_path)
+
+    return start_stream(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def freshness_stream(

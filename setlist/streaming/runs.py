@@ -24,8 +24,8 @@ PER_LOAD_SCHEMA = (
 
 
 def _source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = read_table(spark, tables_dir, SOURCE).schema
-    return stream_jobs.read_stream(spark, table_path(tables_dir, SOURCE), schema, 1)
+    schema, path = read_table(spark, tables_dir, SOURCE).schema, table_path(tables_dir, SOURCE)
+    return stream_jobs.read_stream(spark, path, schema, stream_jobs.files_per_batch(spark, path))
 
 
 def _rules(spark: SparkSession, tables_dir: str):

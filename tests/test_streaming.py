@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,60 @@ def test_batches_grow_with_the_backlog(spark, tmp_path):
     spark.range(0, 40, 1, 40).write.parquet(str(tmp_path / "files"))
     assert 10 <= sj.files_per_batch(spark, str(tmp_path / "files"), 4) <= 21
     assert sj.files_per_batch(spark, str(tmp_path / "files"), 50) == 50
+
+
+@pytest.mark.parametrize("job", ["latest_snapshot"])
+def test_a_long_backlog_takes_few_batches(spark, rules, tmp_path, job):
+    """Twelve files have arrived, and every playlist is in two of them."""
+    from setlist.layout import SOURCE_DDL
+    from setlist.sources.tables import work_dir
+    from setlist.streaming import runs
+
+    tables = str(tmp_path)
+    given = {
+        "playlist_uri": F.concat(F.lit("p"), (F.col("id") % 12).cast("string")), "streams": F.col("id"),
+        "meta_integration_identifier": F.concat(F.lit("f"), (F.col("id") % 5).cast("string")),
+        "meta_change_timestamp": F.timestamp_seconds(F.col("id") % 5),
+    }
+    columns = spark.createDataFrame([], SOURCE_DDL).schema
+    source = spark.range(0, 24, 1, 12).select(
+        *[given.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in columns]
+    )
+    source.write.parquet(f"{tables}/playlist_summary.parquet")
+    spark.createDataFrame(
+        [(r.check_id, r.column_name, r.rule, r.min_value, r.max_value, r.expression, r.scope, r.severity) for r in rules],
+        "check_id bigint, column_name string, rule string, min_value bigint, max_value bigint, "
+        "expression string, scope string, severity string",
+    ).write.parquet(f"{tables}/quality_rules.parquet")
+    expected = {
+        "stage": lambda: stage_playlists(source),
+        "check_report": lambda: check_report(source, rules),
+        "check_failures_per_load": lambda: check_report_by(
+            source, rules, ("meta_integration_identifier", "meta_change_timestamp")
+        ),
+        "latest_snapshot": lambda: latest_rows(source),
+    }[job]()
+
+    def commits():
+        work = Path(work_dir(spark).removeprefix("file:"))
+        return {c for c in work.glob("setlist/stream_*/*/checkpoint/commits/*") if c.name.isdigit()}
+
+    before = commits()
+    assert rows(getattr(runs, job)(spark, tables).select(*expected.columns)) == rows(expected)
+    assert 1 < len(commits() - before) <= sj.BACKLOG_BATCHES
+
+
+def test_repeated_batch_counts_once(spark, source, rules, tmp_path):
+    """The last batch runs again when the stream stopped before it was noted as done."""
+    for name, start, expected in (
+        ("current", sj.latest_snapshot_stream, latest_rows(source)),
+    ):
+        folder, out, checkpoint = tmp_path / name, str(tmp_path / name / "out"), tmp_path / name / "ck"
+        run_twice(spark, source, folder, lambda s: start(s, out, str(checkpoint)))
+        last = max((c for c in (checkpoint / "commits").iterdir() if c.name.isdigit()), key=lambda c: int(c.name))
+        last.unlink()
+        (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+        stream = spark.readStream.schema(source.schema).parquet(f"{folder}/landing/*")
+        start(stream, out, str(checkpoint)).awaitTermination()
+        assert last.exists()
+        assert rows(spark.read.parquet(out)) == rows(expected)

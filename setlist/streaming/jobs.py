@@ -122,6 +122,49 @@ def _report_from_state(state: DataFrame, rules: Sequence[Rule], keys: Sequence[s
     )
 
 
+def _flagged(stream: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ()) -> DataFrame:
+    """The keys, the uniqueness column and a flag per rule: ``_f<id>`` for a broken row-level
+    rule, ``_n<id>`` for a value that a uniqueness rule counts. Batches so hold no other column."""
+    unique_col = _unique_column(rules)
+    flags = [
+        (violation(r) if r.row_level else F.col(r.column_name).isNotNull() & in_scope(r)).alias(_flag(r))
+        for r in rules
+    ]
+    return stream.select(*keys, *([unique_col] if unique_col else []), *flags)
+
+
+def _flag(rule: Rule) -> str:
+    return f"_f{rule.check_id}" if rule.row_level else f"_n{rule.check_id}"
+
+
+def _row_counts(flagged: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ()) -> DataFrame:
+    """Failures of every row-level rule, by keys."""
+    counts = [F.count_if(_flag(r)).alias(_flag(r)) for r in rules if r.row_level]
+    return flagged.groupBy(*keys).agg(F.count("*").alias("_rows"), *counts)
+
+
+def _value_counts(flagged: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ()) -> DataFrame:
+    """Occurrences of every value of the uniqueness column, by keys."""
+    unique_col = _unique_column(rules)
+    counts = [F.count_if(_flag(r)).alias(_flag(r)) for r in rules if not r.row_level]
+    return flagged.where(F.col(unique_col).isNotNull()).groupBy(*keys, unique_col).agg(*counts)
+
+
+def _newly_repeated(new: DataFrame, known: DataFrame | None, rules: Sequence[Rule]) -> DataFrame:
+    """One row: by uniqueness rule, the values that occur more than once with the ``new`` counts
+    but didn't in the ``known`` ones."""
+    unique_col = _unique_column(rules)
+    names = [_flag(r) for r in rules if not r.row_level]
+    before = {n: F.lit(0) for n in names}
+    if known is not None:
+        earlier = known.join(new.select(unique_col), unique_col, "left_semi").groupBy(unique_col).agg(
+            *[F.sum(n).alias(f"_known{n}") for n in names]
+        )
+        new = new.join(earlier, unique_col, "left")
+        before = {n: F.coalesce(f"_known{n}", F.lit(0)) for n in names}
+    return new.agg(*[F.count_if((before[n] <= 1) & (before[n] + F.col(n) > 1)).alias(n) for n in names])
+
+
 def _overwrite_each_batch(
     transform: Callable[[DataFrame], DataFrame], output_path: str
 ) -> Callable[[DataFrame, int], None]:
@@ -135,16 +178,44 @@ def check_report_stream(
     stream: DataFrame, rules: Sequence[Rule], report_path: str, checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keeps the check report at ``report_path`` current after every batch. The state holds,
-    per value of the uniqueness column, its occurrences and the row-level failure counts, so
-    a value repeated in different batches is still counted as a duplicate."""
+    """Keeps the check report at ``report_path`` current after every batch.
+
+    A batch adds its own failures to the report before it. Its values of the uniqueness column
+    are stored with the checkpoint and looked up among those of earlier batches, so a value
+    repeated in different batches is still counted as a duplicate, once."""
     rules = list(rules)
-    state = _key_state(stream, rules, ())
-    write = _overwrite_each_batch(
-        lambda s: _report_from_state(s, rules, ()).coalesce(1), report_path
-    )
-    writer = state.writeStream.outputMode("complete").foreachBatch(write)
-    return start_stream(writer, checkpoint, available_now)
+    values_path = f"{checkpoint}/kept/values"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        added = _row_counts(batch, rules).first().asDict()
+        if _unique_column(rules):
+            stored = f"{values_path}/batch_id={batch_id}"
+            _value_counts(batch, rules).write.mode("overwrite").parquet(stored)
+            known = None
+            if batch_id:
+                known = spark.read.parquet(values_path).where(F.col("batch_id") < batch_id)
+            added |= _newly_repeated(spark.read.parquet(stored), known, rules).first().asDict()
+        before = {}
+        if batch_id:
+            before = dict(spark.read.parquet(_kept(checkpoint, batch_id - 1)).select("check_id", "failures").collect())
+        report = []
+        for r in rules:
+            failures = before.get(r.check_id, 0) + added[_flag(r)]
+            report.append(
+                (r.check_id, r.column_name, r.rule, r.severity, failures, r.severity if failures else "pass")
+            )
+        newest = spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1)
+        for path in (_kept(checkpoint, batch_id), report_path):
+            newest.write.mode("overwrite").parquet(path)
+
+    return start_stream(_flagged(stream, rules).writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def _kept(checkpoint: str, batch_id: int) -> str:
+    """Where a batch stores the result that the next one builds on. The results of two batches are
+    kept: a batch that is repeated after a stop finds the one before it unchanged."""
+    return f"{checkpoint}/kept/result_{batch_id % 2}"
 
 
 LOAD_BUCKETS = 256
@@ -221,12 +292,6 @@ def read_versioned_report(spark: SparkSession, report_path: str, schema: str) ->
     return spark.read.parquet(found)
 
 
-def _kept(checkpoint: str, batch_id: int) -> str:
-    """Where a batch stores the result that the next one builds on. The results of two batches are
-    kept: a batch that is repeated after a stop finds the one before it unchanged."""
-    return f"{checkpoint}/kept/result_{batch_id % 2}"
-
-
 def latest_snapshot_stream(
     stream: DataFrame, current_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -146,7 +146,7 @@ def test_batches_grow_with_the_backlog(spark, tmp_path):
     assert sj.files_per_batch(spark, str(tmp_path / "files"), 50) == 50
 
 
-@pytest.mark.parametrize("job", ["latest_snapshot"])
+@pytest.mark.parametrize("job", ["check_report", "latest_snapshot"])
 def test_a_long_backlog_takes_few_batches(spark, rules, tmp_path, job):
     """Twelve files have arrived, and every playlist is in two of them."""
     from setlist.layout import SOURCE_DDL
@@ -190,6 +190,7 @@ def test_a_long_backlog_takes_few_batches(spark, rules, tmp_path, job):
 def test_repeated_batch_counts_once(spark, source, rules, tmp_path):
     """The last batch runs again when the stream stopped before it was noted as done."""
     for name, start, expected in (
+        ("report", lambda s, out, ck: sj.check_report_stream(s, rules, out, ck), check_report(source, rules)),
         ("current", sj.latest_snapshot_stream, latest_rows(source)),
     ):
         folder, out, checkpoint = tmp_path / name, str(tmp_path / name / "out"), tmp_path / name / "ck"

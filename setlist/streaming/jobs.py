@@ -6,12 +6,10 @@ where it left off:
 
 * staging is stateless and writes through the file sink, whose commit log makes every
   batch appear exactly once;
-* the check report, newest row per playlist and freshness are streaming aggregations whose
-  state lives in Spark's state store; every batch re-derives the small published result from
-  the full state (complete mode) and overwrites it, so replaying a batch after a failure
-  writes the same result again;
-* per-load counts keep no state store: each batch stores its partial counts by load bucket
-  and batch id, then recounts only the loads it touched;
+* the check report and the newest row per playlist build on the result of the batch before,
+  which is stored with the checkpoint; a repeated batch starts from the same result again;
+* per-load counts are stored by batch, and only the loads that a batch touched are recounted;
+* freshness is a streaming aggregation of one row;
 * ingestion of arrived files runs the batch loader per micro-batch; a replayed batch finds
   its files already in the source and appends nothing.
 """
@@ -21,8 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,47 +78,6 @@ def _unique_column(rules: Sequence[Rule]) -> str | None:
     return columns.pop() if columns else None
 
 
-def _key_state(stream: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
-    """Streaming state per (keys, unique column value): in-scope non-NULL occurrences of the
-    value and every row-level rule's failure count."""
-    unique_col = _unique_column(rules)
-    group = [*keys] + ([unique_col] if unique_col else [])
-    aggs = [F.count_if(violation(r)).alias(f"_f{r.check_id}") for r in rules if r.row_level]
-    for r in rules:
-        if not r.row_level:
-            c = F.col(r.column_name)
-            aggs.append(F.count_if(c.isNotNull() & in_scope(r)).alias(f"_n{r.check_id}"))
-    if not aggs:
-        aggs.append(F.count(F.lit(1)).alias("_rows"))
-    return stream.groupBy(*group).agg(*aggs)
-
-
-def _report_from_state(state: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
-    sums = []
-    for r in rules:
-        if r.row_level:
-            sums.append(F.sum(f"_f{r.check_id}").alias(f"_t{r.check_id}"))
-        else:
-            sums.append(F.count_if(F.col(f"_n{r.check_id}") > 1).alias(f"_t{r.check_id}"))
-    totals = state.groupBy(*keys).agg(*sums) if keys else state.agg(*sums)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(r.check_id).cast("bigint").alias("check_id"),
-                F.lit(r.column_name).alias("column_name"),
-                F.lit(r.rule).alias("rule"),
-                F.lit(r.severity).alias("severity"),
-                F.coalesce(F.col(f"_t{r.check_id}"), F.lit(0)).cast("bigint").alias("failures"),
-            )
-            for r in rules
-        ]
-    )
-    report = totals.select(*keys, F.inline(entries))
-    return report.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    )
-
-
 def _flagged(stream: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = ()) -> DataFrame:
     """The keys, the uniqueness column and a flag per rule: ``_f<id>`` for a broken row-level
     rule, ``_n<id>`` for a value that a uniqueness rule counts. Batches so hold no other column."""
@@ -218,13 +174,6 @@ def _kept(checkpoint: str, batch_id: int) -> str:
     return f"{checkpoint}/kept/result_{batch_id % 2}"
 
 
-LOAD_BUCKETS = 256
-
-
-def _load_bucket() -> Column:
-    return F.pmod(F.xxhash64(*LOAD_KEYS), F.lit(LOAD_BUCKETS))
-
-
 def check_failures_per_load_stream(
     stream: DataFrame, rules: Sequence[Rule], report_path: str, checkpoint: str,
     available_now: bool = True,
@@ -232,55 +181,56 @@ def check_failures_per_load_stream(
     """Per-load check counts, kept current as loads stream in; a load's rows may span
     batches and a reloaded file is a separate load.
 
-    No streaming state holds the history. Each batch writes its own partial counts per
-    (load, uniqueness value) under ``report_path/_partials``, partitioned by a bucket of the
-    load and the batch id (a replayed batch overwrites exactly its own partitions). Then only
-    the loads the batch touched are recounted, from their buckets, and a new version of the
-    small per-load report is written under ``report_path/_versions``. Per-batch work follows
-    the touched loads, not the length of the history. ``read_versioned_report`` reads the
-    newest version."""
+    No streaming state holds the history. Each batch stores its own counts per load and per
+    (load, uniqueness value) under ``report_path``, where a repeated batch replaces exactly its
+    own. Then only the loads the batch touched are recounted, from the batches that hold rows of
+    them, and a new version of the small per-load report is written under
+    ``report_path/_versions``. ``read_versioned_report`` reads the newest version."""
     rules = list(rules)
-    partials_path = f"{report_path}/_partials"
+    rows_path, values_path = f"{report_path}/_rows", f"{report_path}/_values"
     versions_path = f"{report_path}/_versions"
+    unique_col = _unique_column(rules)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Rebalancing by bucket writes few files per bucket; a hot load's bucket is split
-        # over several tasks by adaptive execution rather than written by one.
-        partials = (
-            _key_state(batch, rules, LOAD_KEYS)
-            .withColumns({"load_bucket": _load_bucket(), "batch_id": F.lit(batch_id)})
-            .hint("rebalance", "load_bucket")
-        )
-        partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
-        (
-            partials.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_bucket", "batch_id")
-            .parquet(partials_path)
+        own = f"batch_id={batch_id}"
+        _row_counts(batch, rules, LOAD_KEYS).write.mode("overwrite").parquet(f"{rows_path}/{own}")
+        loads = spark.read.parquet(f"{rows_path}/{own}").select(*LOAD_KEYS)
+        stored = spark.read.parquet(rows_path).where(F.col("batch_id") <= batch_id)
+        stored = stored.join(loads, list(LOAD_KEYS), "left_semi")
+        totals = stored.groupBy(*LOAD_KEYS).agg(
+            *[F.sum(_flag(r)).alias(_flag(r)) for r in rules if r.row_level]
         )
-        touched = partials.select("load_bucket").distinct().collect()
-        loads = partials.select(*LOAD_KEYS).distinct()
-        stored = spark.read.parquet(partials_path)
-        buckets = sorted(r.load_bucket for r in touched)
-        relevant = stored.where(
-            F.col("load_bucket").isin(buckets) & (F.col("batch_id") <= batch_id)
-        ).drop("load_bucket", "batch_id")
-        keys = [c for c in relevant.columns if not c.startswith("_")]
-        sums = [F.sum(c).alias(c) for c in relevant.columns if c.startswith("_")]
-        merged = relevant.groupBy(*keys).agg(*sums)
-        fresh = _report_from_state(merged, rules, LOAD_KEYS).select(
-            *LOAD_KEYS, "check_id", "failures", "status"
+        if unique_col:
+            _value_counts(batch, rules, LOAD_KEYS).write.mode("overwrite").parquet(f"{values_path}/{own}")
+            batches = [r.batch_id for r in stored.select("batch_id").distinct().collect()]
+            values = spark.read.parquet(values_path).where(F.col("batch_id").isin(batches))
+            names = [_flag(r) for r in rules if not r.row_level]
+            repeated = (
+                values.join(loads, list(LOAD_KEYS), "left_semi")
+                .groupBy(*LOAD_KEYS, unique_col).agg(*[F.sum(n).alias(n) for n in names])
+                .groupBy(*LOAD_KEYS).agg(*[F.count_if(F.col(n) > 1).alias(n) for n in names])
+            )
+            totals = totals.join(repeated, list(LOAD_KEYS), "left")
+        entries = F.array(*[
+            F.struct(
+                F.lit(r.check_id).cast("bigint").alias("check_id"),
+                F.coalesce(_flag(r), F.lit(0)).cast("bigint").alias("failures"),
+                F.lit(r.severity).alias("severity"),
+            )
+            for r in rules
+        ])
+        status = F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
+        fresh = totals.select(*LOAD_KEYS, F.inline(entries)).select(
+            *LOAD_KEYS, "check_id", "failures", status.alias("status")
         )
-        fresh = fresh.join(loads, list(LOAD_KEYS), "left_semi")
         previous = latest_version(spark, versions_path, below=batch_id)
         if previous is not None:
             kept = spark.read.parquet(previous).join(loads, list(LOAD_KEYS), "left_anti")
             fresh = kept.unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(f"{versions_path}/batch_id={batch_id}")
-        partials.unpersist()
+        fresh.write.mode("overwrite").parquet(f"{versions_path}/{own}")
 
-    writer = stream.writeStream.foreachBatch(process)
+    writer = _flagged(stream, rules, LOAD_KEYS).writeStream.foreachBatch(process)
     return start_stream(writer, checkpoint, available_now)
 
 

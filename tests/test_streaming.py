@@ -146,7 +146,7 @@ def test_batches_grow_with_the_backlog(spark, tmp_path):
     assert sj.files_per_batch(spark, str(tmp_path / "files"), 50) == 50
 
 
-@pytest.mark.parametrize("job", ["check_report", "latest_snapshot"])
+@pytest.mark.parametrize("job", ["stage", "check_report", "check_failures_per_load", "latest_snapshot"])
 def test_a_long_backlog_takes_few_batches(spark, rules, tmp_path, job):
     """Twelve files have arrived, and every playlist is in two of them."""
     from setlist.layout import SOURCE_DDL

@@ -107,3 +107,15 @@ def test_long_fields_survive_any_split(spark, tmp_path, split_bytes):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == texts
+
+
+def test_reading_files_does_not_shuffle_their_lines(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = read_delimited_files(spark, str(tmp_path))
+        assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.line_no, r.line) for r in read.collect()) == [(1, "one"), (2, "two")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -9,7 +9,7 @@ import pytest
 
 from setlist.plans.landing import file_layout, ingest_delimited_files
 from setlist.operators.contracts import ContractColumn
-from setlist.sources.delimited import file_status, join_quoted_lines, parse_lines
+from setlist.sources.delimited import file_status, join_quoted_lines, parse_lines, read_delimited_files
 from setlist.sources.tables import read_appended
 
 LINES = "file_name string, line_no bigint, line string"

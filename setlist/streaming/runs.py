@@ -23,9 +23,10 @@ PER_LOAD_SCHEMA = (
 )
 
 
-def _source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _source_stream(spark: SparkSession, tables_dir: str, in_batches: bool = True) -> DataFrame:
     schema, path = read_table(spark, tables_dir, SOURCE).schema, table_path(tables_dir, SOURCE)
-    return stream_jobs.read_stream(spark, path, schema, stream_jobs.files_per_batch(spark, path))
+    at_once = stream_jobs.files_per_batch(spark, path) if in_batches else None
+    return stream_jobs.read_stream(spark, path, schema, at_once)
 
 
 def _rules(spark: SparkSession, tables_dir: str):
@@ -33,10 +34,12 @@ def _rules(spark: SparkSession, tables_dir: str):
 
 
 def stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stages the source as a stream into a staged table; returns the staged table."""
+    """Stages the source as a stream into a staged table; returns the staged table. Rows are
+    staged one by one, so a batch of any size needs no more memory: one takes all files that are
+    there, which keeps all cores busy until its end."""
     run = new_run_dir(spark, "stream_stage")
     stream_jobs.stage_stream(
-        _source_stream(spark, tables_dir), f"{run}/staged", f"{run}/checkpoint"
+        _source_stream(spark, tables_dir, in_batches=False), f"{run}/staged", f"{run}/checkpoint"
     ).awaitTermination()
     return spark.read.parquet(f"{run}/staged")
 

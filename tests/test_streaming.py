@@ -18,6 +18,7 @@ from setlist.plans.landing import file_layout, landed_rows
 from setlist.plans.staging import stage_playlists
 from setlist.sources.tables import read_appended
 from setlist.streaming import jobs as sj
+from setlist.streaming import runs
 from tests.oracle import normalize
 
 UTC = dt.timezone.utc
@@ -63,6 +64,14 @@ def test_stream_stage(spark, source, tmp_path):
     assert rows(spark.read.parquet(out)) == rows(stage_playlists(source))
 
 
+def test_staging_takes_a_backlog_in_one_batch(spark, source, tmp_path):
+    source.repartition(8).write.parquet(str(tmp_path / "playlist_summary.parquet"))
+    staged = runs.stage(spark, str(tmp_path))
+    folder = Path(staged.inputFiles()[0].removeprefix("file:")).parent
+    assert [p.name for p in (folder / "_spark_metadata").glob("[0-9]*")] == ["0"]
+    assert rows(staged) == rows(stage_playlists(source))
+
+
 def test_stream_check_report(spark, source, rules, tmp_path):
     out, ck = str(tmp_path / "report"), str(tmp_path / "ck")
     run_twice(spark, source, tmp_path, lambda s: sj.check_report_stream(s, rules, out, ck))
@@ -125,7 +134,6 @@ def test_streamed_files_are_judged_whole_when_split_over_parts(spark, odd, tmp_p
     from pyspark.sql import functions as F
 
     from setlist.plans import jobs
-    from setlist.streaming import runs
 
     folder = str(tmp_path / "tables")
     spark.read.parquet(f"{odd}/landed_lines.parquet").repartition(4).write.parquet(

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setlist.llm.columns import bound_batches
 from setlist.llm.components import split_repeated, stored
 from setlist.llm.decontamination import without_test_items
 from setlist.llm.jaccard import similar_groups
@@ -23,6 +24,7 @@ from setlist.sources.tables import new_run_dir, read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents scored as toxic go; the labelled documents are the examples. Those that resemble
     no example, null and empty texts among them, stay."""
+    bound_batches(spark)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     trained = train_toxicity_index(docs.select("doc_id", "text").join(labels, "doc_id"))
     scored = score_toxicity(docs, trained, result="toxicity_of_text")
@@ -34,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id stays, and one row of it
     where rows repeat an id. Rows without an id are not compared and stay."""
+    bound_batches(spark)
     folder = new_run_dir(spark, "one-of-similar")
     groups = similar_groups(docs)
     others = stored(groups.where("component_id != doc_id").select("doc_id"), folder, "others")
@@ -48,11 +51,13 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Credentials in the texts are masked; every document stays."""
+    bound_batches(spark)
     return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The texts become token ids of the SentencePiece model in TOKENIZER_DIR."""
+    bound_batches(spark)
     codec = PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = encode_pieces(docs, codec, result="pieces_of_text")
     return encoded.select("doc_id", "lang", "source", "pieces_of_text.*")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+#: Bytes of rows that Spark hands to a Python worker at a time.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Bounds the batches of the session's Python functions by bytes; a lower bound stays. Spark
+    counts rows alone by default, and 10,000 whole texts at a time fill the memory of the executor
+    and of its Python workers, several times over."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = int(spark.conf.get(name).removesuffix("b"))
+    if not 0 < now <= most:
+        spark.conf.set(name, most)
+
+
 SLICE_ROWS = 500
 
 

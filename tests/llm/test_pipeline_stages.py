@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from setlist.llm.columns import BATCH_BYTES
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, count long"
 PROSE = random.Random(5)
@@ -62,3 +65,21 @@ def test_toxic_copies_go(spark, tables):
 def test_empty_table(spark, tables, name):
     stage = dict(pipeline.STAGES)[name]
     assert stage(spark, documents(spark, [(1, "x")]).limit(0), tables).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tables):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(name)
+    pipeline.drop_toxic(spark, documents(spark, [(1, "x")]), tables)
+
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("long "), 100_000).alias("text"))
+    most = texts.select(together("text").alias("n")).agg(F.max("n")).first()[0]
+    assert most <= BATCH_BYTES + 500_000
+    spark.conf.set(name, 1 << 20)
+    pipeline.drop_toxic(spark, documents(spark, [(1, "x")]), tables)
+    assert spark.conf.get(name) == str(1 << 20)
+    spark.conf.unset(name)

@@ -39,11 +39,13 @@ REPORT_SCHEMA = "check_id bigint, column_name string, rule string, severity stri
 BACKLOG_BATCHES = 4
 
 
-def files_per_batch(spark: SparkSession, path: str, at_least: int = 1) -> int:
+def files_per_batch(
+    spark: SparkSession, path: str, at_least: int = 1, batches: int = BACKLOG_BATCHES
+) -> int:
     """How many files at ``path`` a batch takes so that a backlog of any length needs no more than
-    ``BACKLOG_BATCHES`` batches. Each batch also looks at what earlier ones left, so with a fixed
+    so many ``batches``. Each batch also looks at what earlier ones left, so with a fixed
     number of files a long backlog would cost the square of its length."""
-    return max(at_least, -(-count_files(spark, path) // BACKLOG_BATCHES))
+    return max(at_least, -(-count_files(spark, path) // batches))
 
 
 def read_stream(

@@ -23,9 +23,11 @@ PER_LOAD_SCHEMA = (
 )
 
 
-def _source_stream(spark: SparkSession, tables_dir: str, in_batches: bool = True) -> DataFrame:
+def _source_stream(
+    spark: SparkSession, tables_dir: str, batches: int = stream_jobs.BACKLOG_BATCHES
+) -> DataFrame:
     schema, path = read_table(spark, tables_dir, SOURCE).schema, table_path(tables_dir, SOURCE)
-    at_once = stream_jobs.files_per_batch(spark, path) if in_batches else None
+    at_once = stream_jobs.files_per_batch(spark, path, batches=batches)
     return stream_jobs.read_stream(spark, path, schema, at_once)
 
 
@@ -35,11 +37,11 @@ def _rules(spark: SparkSession, tables_dir: str):
 
 def stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages the source as a stream into a staged table; returns the staged table. Rows are
-    staged one by one, so a batch of any size needs no more memory: one takes all files that are
-    there, which keeps all cores busy until its end."""
+    staged one by one, so a batch of any size needs no more memory. A backlog is taken in two
+    large ones, as cores are idle at the end of each batch."""
     run = new_run_dir(spark, "stream_stage")
     stream_jobs.stage_stream(
-        _source_stream(spark, tables_dir, in_batches=False), f"{run}/staged", f"{run}/checkpoint"
+        _source_stream(spark, tables_dir, batches=2), f"{run}/staged", f"{run}/checkpoint"
     ).awaitTermination()
     return spark.read.parquet(f"{run}/staged")
 

@@ -64,11 +64,11 @@ def test_stream_stage(spark, source, tmp_path):
     assert rows(spark.read.parquet(out)) == rows(stage_playlists(source))
 
 
-def test_staging_takes_a_backlog_in_one_batch(spark, source, tmp_path):
+def test_staging_takes_a_backlog_in_two_batches(spark, source, tmp_path):
     source.repartition(8).write.parquet(str(tmp_path / "playlist_summary.parquet"))
     staged = runs.stage(spark, str(tmp_path))
     folder = Path(staged.inputFiles()[0].removeprefix("file:")).parent
-    assert [p.name for p in (folder / "_spark_metadata").glob("[0-9]*")] == ["0"]
+    assert sorted(p.name for p in (folder / "_spark_metadata").glob("[0-9]*")) == ["0", "1"]
     assert rows(staged) == rows(stage_playlists(source))
 
 

@@ -11,9 +11,12 @@ and never lists the pairs of a group:
    linked pair shares more of them than it differs in. Rare shingles are indexed alone. Frequent
    ones are indexed in combinations of two neighbours in hash order: the differences cannot
    separate all shared neighbours, so a linked pair has a combination in common.
-4. Sets that meet in a bucket are verified in blocks of bounded size. A block returns one link
-   per set at most, enough to keep its linked sets connected.
-5. The links are merged into connected components.
+4. Sets that meet in a bucket are compared in blocks of bounded size, first by sketches of one or
+   two bits per shingle. A sketch never shows more differences than there are, so no link is lost,
+   and what it leaves together is a small group. The same group of many buckets is kept once.
+5. Only the groups that remain are verified with all their shingles. A group returns one link per
+   set at most, enough to keep its linked sets connected.
+6. The links are merged into connected components.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlist.llm.columns import in_slices
+from setlist.llm.columns import bound_batches, in_slices
 from setlist.llm.components import connected_components, split_repeated, stored
 from setlist.llm.words import scramble, shingle_hashes
 from setlist.sources.tables import new_run_dir
@@ -38,6 +41,8 @@ FREQUENT = 16
 #: Bounds of a block of sets that are compared with each other.
 BLOCK_SHINGLES, BLOCK_SETS = 200_000, 1000
 COLUMNS = 4096
+#: Least number of bits of a sketch.
+SKETCH_BITS = 64
 
 
 def may_differ(size, percent: int):
@@ -107,6 +112,45 @@ def index_keys(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for every value of the shingles' last bits: whether an odd number of them has it.
+    Each shingle that only one of two sets has changes one bit at most."""
+    bits = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount(shingles & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def connected(linked: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of each connected group of a symmetric matrix of links."""
+    waiting = np.ones(len(linked), bool)
+    for first in range(len(linked)):
+        if waiting[first]:
+            waiting[first] = False
+            reached = edge = np.array([first])
+            while len(edge):
+                edge = np.flatnonzero(linked[edge].any(axis=0) & waiting)
+                waiting[edge] = False
+                reached = np.append(reached, edge)
+            yield reached
+
+
+def sketched_groups(sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[np.ndarray]:
+    """Positions of the sets that may be linked, in groups that no link leaves."""
+    words = [np.frombuffer(x, np.uint64) for x in sketches]
+    widths = np.array([len(x) for x in words])
+    linked = np.zeros((len(words), len(words)), bool)
+    for width in np.unique(widths):
+        # Linked sets have sketches of the same width, or one is twice as wide and is folded.
+        here = np.flatnonzero((widths == width) | (widths == 2 * width))
+        bits = np.stack([
+            words[i] if widths[i] == width else words[i][:width] ^ words[i][width:] for i in here
+        ])
+        for i, own in zip(here, bits, strict=True):
+            differ = np.bitwise_count(own ^ bits).sum(axis=1, dtype=np.int64)
+            linked[i, here] |= (100 + percent) * differ <= (100 - percent) * (sizes[i] + sizes[here])
+    return [group for group in connected(linked) if len(group) > 1]
+
+
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the given sets just as all their similarities do."""
     sizes = np.array([len(x) for x in sets])
@@ -120,27 +164,22 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
         part = np.zeros((len(sets), COLUMNS), np.float32)
         part[row[here], column[here] - start] = 1
         common += part @ part.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    links, waiting = [], np.ones(len(sets), bool)
-    for first in range(len(sets)):
-        if waiting[first]:
-            waiting[first] = False
-            reached = edge = np.array([first])
-            while len(edge):
-                edge = np.flatnonzero(linked[edge].any(axis=0) & waiting)
-                waiting[edge] = False
-                reached = np.append(reached, edge)
-            links += [(int(ids[i]), int(ids[first])) for i in reached[1:]]
-    return links
+    linked = np.empty(common.shape, bool)
+    for i, shared in enumerate(common.astype(np.int32)):
+        linked[i] = 100 * shared.astype(np.int64) >= percent * (sizes[i] + sizes - shared)
+    return [
+        (int(ids[i]), int(ids[group[0]])) for group in connected(linked) for i in group[1:]
+    ]
 
 
 def overlap_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links (``a``, ``b``) that connect exactly the sets connected by similarity.
 
-    ``sets`` holds ``doc_id``, ``size`` and ``shingles`` in ascending order, each set once.
+    ``sets`` holds ``doc_id``, ``size``, ``sketch`` and ``shingles`` in ascending order, each set
+    once.
     """
     keys = stored(index_keys(sets, percent), folder, "keys")
-    # Buckets around the same smallest set are verified together: near copies share many.
+    # Buckets around the same smallest set are compared together: near copies share many.
     rank = F.shiftleft(F.col("size"), 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
     centres = keys.groupBy("key").agg(
         F.count("*").alias("n"), F.min_by("doc_id", rank).alias("centre")
@@ -152,19 +191,36 @@ def overlap_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("blocks")
     )
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    # Two blocks are compared together, which covers each of them as well.
+    others = F.expr("filter(sequence(0L, blocks - 1), x -> x != own or blocks = 1)")
     placed = (
         members.join(blocks, "centre").withColumn("own", own)
-        .select("doc_id", "centre", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+        .select("doc_id", "centre", "own", F.explode(others).alias("other"))
         .select("doc_id", "centre", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
 
-    def verify(block: pd.DataFrame) -> pd.DataFrame:
-        links = spanning_links(block["doc_id"].to_numpy(), block["shingles"].tolist(), percent)
+    def meet(block: pd.DataFrame) -> pd.DataFrame:
+        ids = block["doc_id"].to_numpy()
+        found = sketched_groups(block["size"].to_numpy(), block["sketch"].tolist(), percent)
+        # Equal groups get equal names; groups that fall together are only verified together.
+        names = [scramble(ids[x].view(np.uint64)).sum(dtype=np.uint64).view(np.int64) for x in found]
+        return pd.DataFrame({
+            "doc_id": ids[np.concatenate([np.zeros(0, np.int64), *found])],
+            "party": np.repeat(np.array(names, np.int64), [len(x) for x in found]),
+        })
+
+    def verify(party: pd.DataFrame) -> pd.DataFrame:
+        links = spanning_links(party["doc_id"].to_numpy(), party["shingles"].tolist(), percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
+    parties = stored(
+        placed.join(sets.select("doc_id", "size", "sketch"), "doc_id")
+        .groupBy("centre", "i", "j").applyInPandas(meet, "doc_id long, party long").distinct(),
+        folder, "parties",
+    )
     return (
-        placed.join(sets.select("doc_id", "shingles"), "doc_id")
-        .groupBy("centre", "i", "j").applyInPandas(verify, "a long, b long")
+        parties.join(sets.select("doc_id", "shingles"), "doc_id")
+        .groupBy("party").applyInPandas(verify, "a long, b long")
     )
 
 
@@ -184,31 +240,42 @@ def similar_groups(
     stay alone. ``doc_id`` is an integer key; rows with a null id stay alone with a null
     component, and rows that share an id are in one group.
     """
+    bound_batches(df.sparkSession)
     folder = new_run_dir(df.sparkSession, "similar-groups")
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = stored(signatures(docs, words, percent), folder, "signatures")
     filled = signed.where("size > 0 and doc_id is not null")
     same = ["size", "high", "low"]
-    first = stored(
-        filled.groupBy(*same).agg(F.min("doc_id").alias("first")), folder, "classes"
+    first = filled.groupBy(*same).agg(F.min("doc_id").alias("first"))
+    copies = stored(
+        filled.select("doc_id", *same).join(first, same)
+        .select(F.col("doc_id").alias("a"), F.col("first").alias("b")),
+        folder, "copies",
     )
-    classes = filled.join(
-        first.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same], "left_semi"
+    # The ids that leave and those that stay are stored before the sets are told apart by them:
+    # the few ids travel then, not the sets.
+    spoken_for = stored(
+        copies.groupBy(F.col("a").alias("doc_id")).agg(F.every(F.expr("a != b")).alias("copy"))
+        .where("copy").select("doc_id"),
+        folder, "spoken-for",
     )
-    # An id with several texts is one document here: its first class speaks for it.
+    # An id with several texts is one document here.
+    classes = filled.join(spoken_for, "doc_id", "left_anti")
     found = stored(linkable(classes, percent, "prefix"), folder, "linkable")
 
-    @F.pandas_udf("array<long>")
-    def shingles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("shingles array<long>, sketch binary")
+    def whole_set(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in in_slices(texts):
-            yield pd.Series([_shingles(t, words) for t in batch], dtype=object)
+            sets = [_shingles(text, words) for text in batch]
+            yield pd.DataFrame({"shingles": sets, "sketch": [sketch(x) for x in sets]})
 
     def sets_of(chosen: DataFrame) -> DataFrame:
+        # Empty sets are told by their texts: a condition on the shingles would be applied before
+        # the join, and all texts would be cut into shingles for it.
         return (
-            chosen.join(found, "doc_id", "left_semi")
-            .select("doc_id", shingles("text").alias("shingles"))
-            .select("doc_id", F.size("shingles").cast("long").alias("size"), "shingles")
-            .where("size > 0")
+            chosen.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(found, "doc_id", "left_semi")
+            .select("doc_id", whole_set("text").alias("s")).select("doc_id", "s.*")
+            .withColumn("size", F.size("shingles").cast("long"))
         )
 
     single, repeated = split_repeated(docs, "doc_id", folder)
@@ -216,11 +283,10 @@ def similar_groups(
         sets_of(single).unionByName(sets_of(repeated).dropDuplicates(["doc_id"])), folder, "candidates"
     )
     # Now that all shingles are known, the same test removes what only shares a passage.
-    sets = stored(
-        sets.join(linkable(sets, percent, "shingles"), "doc_id", "left_semi"), folder, "sets"
+    kept = stored(linkable(sets, percent, "shingles"), folder, "kept")
+    links = stored(
+        overlap_links(sets.join(kept, "doc_id", "left_semi"), percent, folder), folder, "links"
     )
-    links = stored(overlap_links(sets, percent, folder), folder, "links")
-    copies = filled.join(first, same).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(copies.where("a != b")), f"{folder}/components")
     return (
         signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -84,22 +84,31 @@ def without_near_copies(texts: Sequence[str], labels: Sequence[int]) -> list[int
     sets = [shingle_hashes(t.encode("utf-8", "replace"), 3) for t in texts]
     if not sets:
         return []
-    _, place, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(held), np.int64)
-    rank[np.argsort(held, kind="stable")] = np.arange(len(held))
-    ends = np.cumsum([len(x) for x in sets])
-    sets = [np.sort(x) for x in np.split(rank[place], ends[:-1])]
+    # Windows of one text alone are counted only; the shared ones are numbered, rarest first.
+    ordered = np.sort(np.concatenate(sets))
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    held = np.diff(first, append=len(ordered))
+    shared, held = ordered[first[held > 1]], held[held > 1]
+    rank = np.empty(len(shared), np.int64)
+    rank[np.argsort(held, kind="stable")] = np.arange(len(shared))
     kept: list[int] = []
+    numbers: dict[int, np.ndarray] = {}
     holders: dict[tuple[int, int], list[int]] = {}
     for i, (found, label) in enumerate(zip(sets, labels, strict=True)):
-        rarest = found[:may_differ(len(found), COPY_PERCENT) + 1].tolist()
+        at = np.searchsorted(shared, found)
+        known = at < len(shared)
+        known[known] = shared[at[known]] == found[known]
+        own = np.sort(rank[at[known]])
+        alone = len(found) - len(own)
+        rarest = own[:max(0, may_differ(len(found), COPY_PERCENT) + 1 - alone)].tolist()
         met = {j for window in rarest for j in holders.get((label, window), ())}
         for j in met:
-            common = len(np.intersect1d(found, sets[j], assume_unique=True))
+            common = len(np.intersect1d(own, numbers[j], assume_unique=True))
             if 100 * common >= COPY_PERCENT * (len(found) + len(sets[j]) - common):
                 break
         else:
             kept.append(i)
+            numbers[i] = own
             for window in rarest:
                 holders.setdefault((label, window), []).append(i)
     return kept
@@ -188,19 +197,32 @@ def build_index(
     marks: Collection[Hashable] = (),
 ) -> ExampleIndex:
     """Indexes examples by their term counts; those without any of ``marks`` set the base rate."""
-    marks = frozenset(marks)
-    silent = [y for y, c in zip(toxic, counts, strict=True) if marks.isdisjoint(c)]
-    terms, held = np.unique(np.array([t for c in counts for t in c]), return_counts=True)
-    empty = np.zeros(0)
+    return index_arrays(
+        ids, toxic, [(np.array(list(c)), np.array(list(c.values()))) for c in counts], marks
+    )
+
+
+def index_arrays(
+    ids: Sequence[int],
+    toxic: Sequence[int],
+    counts: Sequence[tuple[np.ndarray, np.ndarray]],
+    marks: Collection[Hashable] = (),
+) -> ExampleIndex:
+    """The same from arrays of distinct terms and their counts, which take a small part of the
+    memory of mappings."""
+    marks = np.array(list(marks))
+    silent = [y for y, (t, _) in zip(toxic, counts, strict=True) if not np.isin(marks, t).any()]
+    nothing, empty = np.zeros(0, np.int64), np.zeros(0)
+    terms, held = np.unique(np.concatenate([t for t, _ in counts] or [nothing]), return_counts=True)
     index = ExampleIndex(
         np.array(ids, np.int64), np.array(toxic, float), terms, np.log(1 + len(ids) / held),
-        np.array([t in marks for t in terms.tolist()], bool), empty, empty, empty, empty, empty,
+        np.isin(terms, marks), empty, empty, empty, empty, empty,
         (sum(silent) + 0.05) / (len(silent) + 1),
     )
-    vectors = [index.query(c) for c in counts]
-    holders = np.repeat(np.arange(len(ids)), [len(v) for v in vectors])
-    term = np.array([t for v in vectors for t in v], np.int64)
-    weights = np.array([w for v in vectors for w in v.values()], float)
+    vectors = [index.vector(*c) for c in counts]
+    holders = np.repeat(np.arange(len(ids)), [len(at) for at, _ in vectors])
+    term = np.concatenate([nothing, *(at for at, _ in vectors)])
+    weights = np.concatenate([empty, *(weight for _, weight in vectors)])
     frequent = held > FREQUENT_SHARE * len(ids)
     row_of = np.where(frequent, np.cumsum(frequent) - 1, -1)
     rows = np.zeros((int(frequent.sum()), len(ids)), np.float32)
@@ -302,9 +324,8 @@ def train_toxicity_index(
     examples = [found[i] for i in kept]
     toxic_of, texts = [r["toxic"] for r in examples], [r["text"] for r in examples]
     counter = TermCounter(marking_terms(texts, toxic_of))
-    terms = (counter.with_words(counter(t), t) for t in texts)
-    counts = [dict(zip(t.tolist(), n.tolist(), strict=True)) for t, n in terms]
-    index = build_index(
+    counts = [counter.with_words(counter(t), t) for t in texts]
+    index = index_arrays(
         [r["doc_id"] for r in examples], toxic_of, counts, counter.numbers.values()
     )
     return counter, index

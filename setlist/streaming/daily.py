stream_daily_refresh: check the history once instead of in every batch

Symptom: every batch read the file names and the playlist keys of the whole history again, so a backlog cost a multiple of the history.
Evidence: over 1.06 million history rows in four batches, 10 of the plan's scans went over the history, and each batch shuffled all its keys to look up its own.
Fix: the first batch stores the history's file names and how often each key occurs with the build; later batches look there. The report stays the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1252 -> 1031 s, shuffle 2.21 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.65 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 377 -> 280 MB; at 6 GB of input CPU 5731 -> 4503 s, shuffle 23.45 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 29.89 -> 21.83 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 380 -> 357 MB; with hot keys, at 1 GB of input CPU 1339 -> 1180 s, shuffle 2.19 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.63 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 377 -> 280 MB.

@@ -1,9 +1,10 @@
 """The daily build as one stream: arriving files are loaded, checked and gated batch by batch.
 
 Row checks are counted over the rows that a batch adds, and the counts are summed. The
-uniqueness check looks up only the values that a batch brings among the rows before. The work of
-a batch so follows the batch and one column of the history, yet its report equals that of the
-batch job over the whole source.
+uniqueness check looks up only the values that a batch brings among those before. Only the first
+batch checks the history; it keeps the history's file names and how often each value occurs, and
+later batches read those. The work of a batch so follows the batch and the number of different
+values, yet its report equals that of the batch job over the whole source.
 
 Each version of the report names the runs of the source table that it has counted. A batch that
 is repeated after a stop finds its files loaded, counts what no report has counted yet, and
@@ -12,13 +13,13 @@ changes nothing otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from setlist.layout import PREMIUM_COLUMNS
+from setlist.layout import LOAD_ID, PREMIUM_COLUMNS
 from setlist.operators.contracts import ContractColumn, enforce_contract
 from setlist.operators.quality import Rule, check_report, in_scope
 from setlist.plans.derived import playlist_ratios
@@ -26,40 +27,47 @@ from setlist.plans.landing import ingest_landed_files
 from setlist.plans.ledger import with_appended
 from setlist.plans.staging import stage_playlists
 from setlist.sources.delimited import FileLayout
-from setlist.sources.tables import complete_runs, latest_version, publish_table
+from setlist.sources.tables import append_rows, complete_runs, latest_version, publish_table, read_appended
 from setlist.streaming.jobs import start_stream
 
 
-def newly_repeated(added: DataFrame, before: DataFrame, rule: Rule) -> DataFrame:
-    """One row, ``failures``: the values that occur more than once with the ``added`` rows but
-    didn't ``before``."""
+def checked_values(df: DataFrame, rule: Rule) -> DataFrame:
+    """Every ``value`` that a uniqueness rule counts, with ``n`` = 1."""
     c = F.col(rule.column_name)
+    return df.where(c.isNotNull() & in_scope(rule)).select(c.alias("value"), F.lit(1).cast("bigint").alias("n"))
 
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(c.alias("value")).agg(F.count("*").alias(name))
 
-    new = counted(added.where(c.isNotNull() & in_scope(rule)), "n")
-    known = before.where(c.isNotNull() & in_scope(rule)).join(
-        new.select(F.col("value").alias(rule.column_name)), rule.column_name, "left_semi"
-    )
-    both = new.join(counted(known, "m"), "value", "left").na.fill(0, ["m"])
+def value_counts(values: DataFrame) -> DataFrame:
+    """``n``, how often each ``value`` occurs."""
+    return values.groupBy("value").agg(F.sum("n").alias("n"))
+
+
+def newly_repeated(new: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row, ``failures``: the values that occur more than once with the ``new`` value counts
+    but didn't in the ``known`` rows of value and n."""
+    if known is None:
+        return new.agg(F.count_if(F.col("n") > 1).alias("failures"))
+    before = known.join(new.select("value"), "value", "left_semi").groupBy("value").agg(F.sum("n").alias("m"))
+    both = new.join(before, "value", "left").na.fill(0, ["m"])
     return both.agg(F.count_if((F.col("m") <= 1) & (F.col("m") + F.col("n") > 1)).alias("failures"))
 
 
-def added_failures(added: DataFrame, before: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """check_id and failures that ``added`` rows bring to a source that held ``before``."""
+def added_failures(
+    added: DataFrame, rules: Sequence[Rule], repeated: Callable[[Rule], DataFrame]
+) -> DataFrame:
+    """check_id and failures that ``added`` rows bring to a source; ``repeated`` gives those of a
+    uniqueness rule."""
     counts = check_report(added, [r for r in rules if r.row_level]).select("check_id", "failures")
     for rule in rules:
         if not rule.row_level:
-            repeated = newly_repeated(added, before, rule)
-            counts = counts.unionByName(
-                repeated.select(F.lit(rule.check_id).cast("bigint").alias("check_id"), "failures")
-            )
+            check_id = F.lit(rule.check_id).cast("bigint").alias("check_id")
+            counts = counts.unionByName(repeated(rule).select(check_id, "failures"))
     return counts
 
 
 class DailyBuild:
-    """The source table, the newest report on it and the gated ratio table, kept in ``folder``."""
+    """The source table, the newest report on it and the gated ratio table, kept in ``folder``.
+    ``history`` is what the source starts with; it doesn't change later."""
 
     def __init__(
         self, history: DataFrame, layout: FileLayout, rules: Sequence[Rule],
@@ -76,11 +84,13 @@ class DailyBuild:
 
     def load(self, lines: DataFrame, batch_id: int = 0) -> None:
         """Appends the loadable files of a batch and brings the report up to date."""
+        spark = lines.sparkSession
+        files = self._of_history(spark, "files", lambda: self.history.select(LOAD_ID).distinct())
         ingest_landed_files(
-            lines.sparkSession, lines, self.layout, self.history.columns, self.source_path,
-            existing=with_appended(lines.sparkSession, self.history, self.source_path),
+            spark, lines, self.layout, self.history.columns, self.source_path,
+            existing=with_appended(spark, files, self.source_path),
         )
-        self.update(lines.sparkSession)
+        self.update(spark)
 
     def update(self, spark: SparkSession) -> None:
         """Counts the runs that no report has counted, and replaces the ratio table when no
@@ -88,17 +98,25 @@ class DailyBuild:
         newest = latest_version(spark, f"{self.folder}/report", "version=")
         runs = complete_runs(spark, self.source_path)
         if newest is None:
-            counted, base, version = [], check_report(self.history, self.rules), 0
+            counted, version = [], 0
+            base = added_failures(
+                self.history, self.rules, lambda rule: newly_repeated(self._history_values(spark, rule))
+            )
         else:
             base, version = spark.read.parquet(newest), int(newest.rsplit("=", 1)[1]) + 1
             counted = base.first()["runs"]
         fresh = sorted(set(runs) - set(counted))
         failures = base.select("check_id", "failures")
         if fresh:
-            before = self.history
-            if counted:
-                before = before.unionByName(self._runs(spark, counted))
-            failures = failures.unionByName(added_failures(self._runs(spark, fresh), before, self.rules))
+            added = self._runs(spark, fresh)
+
+            def repeated(rule: Rule) -> DataFrame:
+                known = self._history_values(spark, rule)
+                if counted:
+                    known = known.unionByName(checked_values(self._runs(spark, counted), rule))
+                return newly_repeated(value_counts(checked_values(added, rule)), known)
+
+            failures = failures.unionByName(added_failures(added, self.rules, repeated))
         elif newest is not None:
             return
         totals = dict(failures.groupBy("check_id").agg(F.sum("failures")).collect())
@@ -118,6 +136,20 @@ class DailyBuild:
             "status string, published boolean, runs array<string>",
         ).coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/report/version={version}")
 
+    def _history_values(self, spark: SparkSession, rule: Rule) -> DataFrame:
+        return self._of_history(
+            spark, f"values-{rule.check_id}", lambda: value_counts(checked_values(self.history, rule))
+        )
+
+    def _of_history(self, spark: SparkSession, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """Rows derived from the history, stored when they are first needed."""
+        path = f"{self.folder}/history/{name}"
+        stored = read_appended(spark, path)
+        if stored is None:
+            append_rows(derive(), path)
+            stored = read_appended(spark, path)
+        return stored
+
     def _runs(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         paths = [f"{self.source_path}/{name}" for name in names]
         return spark.read.parquet(*paths).select(*self.history.columns)

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from setlist.layout import KEY, LOAD_ID, LOADED_AT
 from setlist.operators.contracts import contract_from_table
-from setlist.operators.quality import rules_from_table, with_failed_checks
+from setlist.operators.quality import Rule, rules_from_table, with_failed_checks
 from setlist.plans import jobs
 from setlist.plans.landing import file_layout
 from setlist.plans.staging import stage_playlists, staged_expressions
-from setlist.streaming.daily import DailyBuild, daily_build_stream
+from setlist.streaming.daily import (
+    DailyBuild,
+    checked_values,
+    daily_build_stream,
+    newly_repeated,
+    value_counts,
+)
 from setlist.sources.tables import publish_view
 
 
@@ -120,6 +126,30 @@ def test_streamed_build_resumes_and_equals_the_batch_build(spark, sf01, tmp_path
     assert rows_of(build.report(spark).drop("runs")) == rows_of(jobs.daily_refresh(spark, sf01))
 
 
+def test_later_batches_do_not_read_the_history_again(spark, sf001, tmp_path):
+    build = _build(spark, sf001, str(tmp_path / "build"))
+    lines = spark.read.parquet(f"{sf001}/landed_lines.parquet")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    build.load(lines.where(F.col("file_name") == names[0]))
+    build.history = build.history.where("raise_error('read again') is null")
+    for name in names[1:]:
+        build.load(lines.where(F.col("file_name") == name))
+    assert rows_of(build.report(spark).drop("runs")) == rows_of(jobs.daily_refresh(spark, sf001))
+
+
+def test_values_repeated_across_batches_count_once(spark):
+    def values(*found):
+        return checked_values(spark.createDataFrame([(v,) for v in found], "playlist_uri string"), rule)
+
+    rule = Rule(1, "playlist_uri", "unique", scope="playlist_uri <> 'out of scope'")
+    first = value_counts(values("a", "a", "b", "c", None, None, "out of scope", "out of scope"))
+    assert newly_repeated(first).first().failures == 1
+    known = first.unionByName(values("d", "d", "e"))
+    new = value_counts(values("a", "b", "b", "e", "f", "f", "g", None, None, "out of scope"))
+    assert newly_repeated(new, known).first().failures == 3
+    assert newly_repeated(value_counts(values()), known).first().failures == 0
+
+
 def test_streamed_build_publishes_when_nothing_fails(spark, sf001, tmp_path):
     build = _build(spark, sf001, str(tmp_path / "build"))
     build.history, build.rules = build.history.limit(50), [r for r in build.rules if r.severity == "warn"]

@@ -9,7 +9,13 @@ import pytest
 
 from setlist.plans.landing import file_layout, ingest_delimited_files
 from setlist.operators.contracts import ContractColumn
-from setlist.sources.delimited import file_status, join_quoted_lines, parse_lines, read_delimited_files
+from setlist.sources.delimited import (
+    file_status,
+    headers,
+    join_quoted_lines,
+    parse_lines,
+    read_delimited_files,
+)
 from setlist.sources.tables import read_appended
 
 LINES = "file_name string, line_no bigint, line string"
@@ -65,6 +71,31 @@ def test_parsed_fields_hold_line_breaks(spark):
     ]
 
 
+def test_headers_are_found_without_reading_all_lines(spark, tmp_path):
+    rows = [("a", 1, "playlist_uri"), ("a", 2, "x")]
+    spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "lines"))
+    parsed = parse_lines(spark.read.parquet(str(tmp_path / "lines")))
+    head = headers(parsed, file_layout([ContractColumn(1, "playlist_uri", "string")]))
+    assert not [f for f in head.inputFiles() if str(tmp_path) in f]
+    assert sorted((r.file_name, r.header) for r in head.collect()) == [("a", ["playlist_uri"])]
+
+
+def test_odd_lines_are_parsed_as_they_are(spark):
+    rows = [
+        ("long header", 1, '"x'), ("long header", 2, 'y"\tz'), ("long header", 3, "1\t2"),
+        ("open header", 1, '"x'), ("open header", 2, "1"), ("no header", 2, "1"), ("no header", 3, '"2'),
+        ("no header", 4, '3"'), ("empty", 1, ""), ("empty", 2, "1"), ("no text", 1, None), ("no text", 2, None),
+        (None, 1, "x"), (None, 2, "1"), ("twice", 1, "x"), ("twice", 1, "x"), ("twice", 2, "1"), ("twice", 2, "1"),
+    ]
+    parsed = parse_lines(spark.createDataFrame(rows, LINES)).select("file_name", "line_no", "text", "unclosed")
+    assert sorted(map(tuple, parsed.collect()), key=str) == sorted([
+        ("long header", 1, '"x\ny"\tz', False), ("long header", 3, "1\t2", False), ("open header", 1, '"x', True),
+        ("no header", 2, "1", False), ("no header", 3, '"2\n3"', False), ("empty", 1, "", False), ("empty", 2, "1", False),
+        ("no text", 1, None, False), ("no text", 2, None, False), (None, 1, "x", False), (None, 2, "1", False),
+        *[("twice", 1, "x", False)] * 2, *[("twice", 2, "1", False)] * 2,
+    ], key=str)
+
+
 COLUMNS = [
     ContractColumn(1, "playlist_uri", "string"), ContractColumn(2, "streams", "bigint"),
     ContractColumn(3, "price", "double"), ContractColumn(4, "day", "date"),

ingest_multiline_fields: shuffle texts once to join their lines

Symptom: loading files whose quoted fields span lines ran out of disk on 0.51 GB of documents.
Evidence: the texts were shuffled whole twice (629 and 623 MB), once to find where records start and once to join them, then stored joined and read again.
Fix: a first pass without texts finds where records start in each chunk of lines. The texts then go straight to the chunk in which their record starts and are joined there, and are no longer stored in between.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1048 -> 717 s, shuffle 2.49 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 18.95 -> 12.74 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3488 -> 3079 s, shuffle 15.25 -> 7.81 GB, spill 0.33 -> 0.33 GB, read 114.60 -> 77.48 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 426 -> 337 s, shuffle 0.48 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.66 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -133,48 +133,60 @@ def join_quoted_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataF
     Whether a line starts inside a quoted field depends on all lines before it. Every chunk of
     lines is therefore examined for both cases at once; one row per chunk then tells which case
     holds, so a file of any size is spread over many tasks. A quote that is never closed gives
-    one record of its first line, marked ``unclosed``, and hides the lines after it."""
-    chunk = F.expr(f"(line_no - 1) div {chunk_lines}")
-    marked = lines.select(
-        "file_name", "line_no", "line", chunk.alias("chunk"),
-        opens_quote(F.col("line")).alias("from_0"), opens_quote(F.col("line"), True).alias("from_1"),
+    one record of its first line, marked ``unclosed``, and hides the lines after it.
+
+    The texts are shuffled once: lines that end a record of an earlier chunk go to that chunk."""
+
+    def chunk_of(line_no: str) -> Column:
+        return F.expr(f"({line_no} - 1) div {chunk_lines}")
+
+    quotes = [opens_quote(F.col("line")).alias("from_0"), opens_quote(F.col("line"), True).alias("from_1")]
+    folder = new_run_dir(lines.sparkSession, "line-chunks")
+    # Stored, so that its small size is known and the lines needn't be shuffled to meet it.
+    _line_chunks(lines.select("file_name", "line_no", chunk_of("line_no").alias("chunk"), *quotes)).write.parquet(folder)
+    chunks = lines.sparkSession.read.parquet(folder)
+    continues = F.col("first").isNull() | (F.col("line_no") < F.col("first"))
+    placed = lines.withColumn("chunk", chunk_of("line_no")).join(chunks, ["file_name", "chunk"]).where(
+        "broken is null or line_no <= broken"
+    ).select(
+        "file_name", F.when(continues, chunk_of("carried")).otherwise(F.col("chunk")).alias("chunk"),
+        "line_no", "line", "broken", *quotes,
     )
+    upto = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.last(F.when(_state(0) == 0, F.col("line_no")), ignorenulls=True).over(upto)
+    started = _with_state(placed, ("file_name", "chunk"), "line_no").withColumn("start", start)
+    unclosed = F.coalesce(F.col("start") == F.col("broken"), F.lit(False))
+    joined = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return started.groupBy("file_name", "chunk", F.col("start").alias("line_no"), unclosed.alias("unclosed")).agg(
+        F.array_join(F.transform(joined, lambda x: x["line"]), "\n").alias("line")
+    ).select("file_name", "line_no", "line", "unclosed")
+
+
+def _line_chunks(marked: DataFrame) -> DataFrame:
+    """One row per chunk of lines: ``first``, the first line in it that starts a record, ``carried``,
+    the start of the record that goes on from earlier chunks, and ``broken``, the start of the
+    file's record whose quotes stay open."""
     marked = _with_state(marked, ("file_name", "chunk"), "line_no")
-    after, start_of = [], []
+    found = []
     for start in (0, 1):
         state = _state(start)
-        after.append(F.when(state == 0, F.col("from_0")).otherwise(F.col("from_1")))
-        start_of.append(F.max(F.when(state == 0, F.col("line_no"))))
-    chunks = marked.groupBy("file_name", "chunk").agg(
-        F.max_by(after[0], "line_no").alias("from_0"), F.max_by(after[1], "line_no").alias("from_1"),
-        start_of[0].alias("start_0"), start_of[1].alias("start_1"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy("file_name")
-    chunks = _with_state(chunks, ("file_name",), "chunk").withColumn("state", _state(0)).withColumns(
-        {
-            "start": F.when(F.col("state") == 0, F.col("start_0")).otherwise(F.col("start_1")),
-            "open": F.when(F.col("state") == 0, F.col("from_0")).otherwise(F.col("from_1")),
-        }
-    )
+        after = F.when(state == 0, F.col("from_0")).otherwise(F.col("from_1"))
+        starts = F.when(state == 0, F.col("line_no"))
+        found += [
+            F.max_by(after, "line_no").alias(f"from_{start}"), F.min(starts).alias(f"first_{start}"),
+            F.max(starts).alias(f"last_{start}"),
+        ]
+    chunks = _with_state(marked.groupBy("file_name", "chunk").agg(*found), ("file_name",), "chunk")
+    outside = _state(0) == 0
     chunks = chunks.select(
-        "file_name", "chunk", "state",
-        F.last("start", ignorenulls=True).over(earlier).alias("carried"),
-        F.when(F.max_by("open", "chunk").over(everything) == 1, F.max("start").over(everything)).alias("broken"),
+        "file_name", "chunk",
+        *[F.when(outside, F.col(f"{c}_0")).otherwise(F.col(f"{c}_1")).alias(c) for c in ("from", "first", "last")],
     )
-    upto = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    placed = marked.join(chunks, ["file_name", "chunk"]).select(
-        "file_name", "chunk", "line_no", "line", "carried", "broken", _state(F.col("state")).alias("inside"),
-    ).withColumn(
-        "start", F.coalesce(F.last(F.when(F.col("inside") == 0, F.col("line_no")), ignorenulls=True).over(upto), "carried")
-    )
-    unclosed = F.coalesce(F.col("start") == F.col("broken"), F.lit(False))
-    joined = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    return placed.where(~unclosed | (F.col("line_no") == F.col("start"))).groupBy(
-        "file_name", F.col("start").alias("line_no"), unclosed.alias("unclosed")
-    ).agg(F.array_join(F.transform(joined, lambda x: x["line"]), "\n").alias("line")).select(
-        "file_name", "line_no", "line", "unclosed"
+    everything = Window.partitionBy("file_name")
+    earlier = everything.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return chunks.select(
+        "file_name", "chunk", "first", F.last("last", ignorenulls=True).over(earlier).alias("carried"),
+        F.when(F.max_by("from", "chunk").over(everything) == 1, F.max("last").over(everything)).alias("broken"),
     )
 
 

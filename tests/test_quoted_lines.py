@@ -71,13 +71,19 @@ def test_parsed_fields_hold_line_breaks(spark):
     ]
 
 
+def test_texts_are_shuffled_once_to_join_their_lines(spark):
+    df = spark.createDataFrame([("a", 1, 'x\t"one'), ("a", 2, 'two"')], LINES)
+    plan = join_quoted_lines(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
+
+
 def test_headers_are_found_without_reading_all_lines(spark, tmp_path):
-    rows = [("a", 1, "playlist_uri"), ("a", 2, "x")]
+    rows = [("a", 1, "playlist_uri"), ("a", 2, "x"), ("b", 1, "playlist_uri"), ("b", 2, '"y'), ("b", 3, 'z"')]
     spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "lines"))
     parsed = parse_lines(spark.read.parquet(str(tmp_path / "lines")))
     head = headers(parsed, file_layout([ContractColumn(1, "playlist_uri", "string")]))
     assert not [f for f in head.inputFiles() if str(tmp_path) in f]
-    assert sorted((r.file_name, r.header) for r in head.collect()) == [("a", ["playlist_uri"])]
+    assert sorted((r.file_name, r.header) for r in head.collect()) == [("a", ["playlist_uri"]), ("b", ["playlist_uri"])]
 
 
 def test_odd_lines_are_parsed_as_they_are(spark):
